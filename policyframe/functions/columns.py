@@ -63,3 +63,22 @@ def text_cell(c: Column, data_type: str) -> Column:
     if data_type == "boolean":
         return F.when(c.isNull(), F.lit("")).when(c, F.lit("True")).otherwise(F.lit("False"))
     return F.coalesce(c.cast("string"), F.lit(""))
+
+
+def union_uids(v: Column, path: str) -> Column:
+    """UIDs named by a field that may be text, an object or a list (read from a VARIANT).
+
+    Objects give their ``uid``; text elements are taken as bare UIDs.
+    """
+    field = F.try_variant_get(v, path, "variant")
+    as_list = F.try_variant_get(v, path, "array<variant>")
+    kind = F.schema_of_variant(field)
+
+    def uid_of(e: Column) -> Column:
+        return F.coalesce(F.try_variant_get(e, "$.uid", "string"),
+                          F.when(F.schema_of_variant(e) == "STRING",
+                                 F.try_variant_get(e, "$", "string")))
+
+    return (F.when(field.isNull() | (kind == "NULL"), F.array().cast("array<string>"))
+            .when(kind.startswith("ARRAY"), F.transform(as_list, uid_of))
+            .otherwise(F.array(uid_of(field))))

@@ -43,20 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     private folder; on a cluster a missing setting is an error, since a
     machine-local folder is not visible to every executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         if configured.startswith("file:"):
             configured = configured[len("file:"):]
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="policyframe-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().replace("file:", "", 1).rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
