@@ -70,6 +70,7 @@ def object_pages(responses: DataFrame) -> DataFrame:
         "snapshot_id", "command", "req_name", page_offset().alias("req_offset"),
         "fetched_at", "response_id",
         F.from_json("body", schemas.LISTING_PAGE).alias("page"))
+    parsed = parsed.filter(F.col("page.objects").isNotNull())
     return one_copy_per_request(
         parsed, ["snapshot_id", "command", "req_name", "req_offset"], ["page"])
 

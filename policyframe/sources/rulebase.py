@@ -25,7 +25,8 @@ def rulebase_pages(responses: DataFrame) -> DataFrame:
     parsed = ok.select(
         "snapshot_id", F.col("req_name").alias("layer"), page_offset().alias("offset"),
         "fetched_at", "response_id", F.from_json("body", schemas.RULEBASE_PAGE).alias("page"))
-    parsed = parsed.filter(F.col("page").isNotNull())
+    parsed = parsed.filter(F.col("page.rulebase").isNotNull()
+                           | F.col("page.objects-dictionary").isNotNull())
     pages = one_copy_per_request(parsed, ["snapshot_id", "layer", "offset"], ["page"])
     return pages.select("snapshot_id", "layer", F.col("page.uid").alias("layer_uid"),
                         "offset", "page")
