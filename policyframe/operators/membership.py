@@ -12,7 +12,8 @@ from policyframe.operators.resolve import LIST_FIELDS
 from policyframe.operators.sections import RULE
 from policyframe.sources.objects import with_fields
 
-EMPTY = F.array().cast("array<string>")
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def member_elements(objects: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def resolve_members(objects: DataFrame, known: DataFrame | None = None) -> DataF
         agg, ["snapshot_id", "group_uid"], "left")
     return out.select(
         "snapshot_id", F.col("group_uid").alias("uid"), "name",
-        F.coalesce(F.transform("ms", lambda x: x["m"]), EMPTY).alias("members"),
+        F.coalesce(F.transform("ms", lambda x: x["m"]), _empty()).alias("members"),
         F.coalesce("n_dangling", F.lit(0)).cast("int").alias("n_dangling"),
         F.coalesce("n_elements", F.lit(0)).cast("int").alias("n_elements"))
 
@@ -83,7 +84,7 @@ def group_membership(objects: DataFrame) -> DataFrame:
     return j.select(
         "snapshot_id", "uid",
         F.when(stored, element_names(F.col("stored")))
-        .otherwise(F.coalesce(F.transform("gs", lambda g: g["group_name"]), EMPTY))
+        .otherwise(F.coalesce(F.transform("gs", lambda g: g["group_name"]), _empty()))
         .alias("groups"),
         (~stored).alias("derived"))
 
