@@ -1,8 +1,12 @@
 """The shared intermediate tables of one set of stored responses.
 
-``Inputs`` builds each intermediate DataFrame once per job (as a lazy plan),
-so a report that needs the node tree and the dictionary reuses one scan and
-one parse of the rulebase pages. Nothing is collected or cached here.
+``Inputs`` builds each intermediate table at most once per job. The tables
+that several branches of a report read (the parsed and de-duplicated pages,
+the layer nodes, the ranked policy tree, the objects and the packages) are
+written once with a reliable ``checkpoint()`` to the session's checkpoint
+folder: each later branch reads the written rows instead of parsing the JSON
+bodies again, the lineage stays short, and a lost executor never forces a
+re-parse of the responses. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from policyframe.operators import report, resolve, sections, tree
 from policyframe.sources import objects as obj
 from policyframe.sources import packages as pk
 from policyframe.sources import rulebase as rb
+from policyframe.session import checkpoint_dir
 from policyframe.sources.responses import read_table
 
 
@@ -31,6 +36,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` once to the checkpoint folder and returns the written table."""
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # Responses and parsed sources.
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -38,15 +48,15 @@ class Inputs:
 
     @cached_property
     def objects(self) -> DataFrame:
-        return obj.ingest_object_pages(self.table("object_responses"))
+        return self.keep(obj.ingest_object_pages(self.table("object_responses")))
 
     @cached_property
     def packages(self) -> DataFrame:
-        return pk.ingest_packages(self.table("package_responses"))
+        return self.keep(pk.ingest_packages(self.table("package_responses")))
 
     @cached_property
     def pages(self) -> DataFrame:
-        return rb.rulebase_pages(self.table("rulebase_responses"))
+        return self.keep(rb.rulebase_pages(self.table("rulebase_responses")))
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -62,7 +72,7 @@ class Inputs:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        return sections.layer_nodes(self.entries)
+        return self.keep(sections.layer_nodes(self.entries))
 
     # Policies.
     @cached_property
@@ -75,7 +85,7 @@ class Inputs:
 
     @cached_property
     def tree(self) -> DataFrame:
-        return tree.with_positions(self.expanded[0])
+        return self.keep(tree.with_positions(self.expanded[0]))
 
     @cached_property
     def occurrences(self) -> DataFrame:
