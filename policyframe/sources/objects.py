@@ -7,7 +7,7 @@ row when no listing of its snapshot already has its uid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyframe import schemas
@@ -94,9 +94,12 @@ def ingest_object_pages(responses: DataFrame) -> DataFrame:
         "snapshot_id", "kind", "protocol", F.col("id.uid").alias("uid"),
         F.col("id.name").alias("name"), F.col("id.type").alias("type"),
         "offset", "pos", "doc", "command").filter(F.col("uid").isNotNull())
-    first = Window.partitionBy("snapshot_id", "uid").orderBy("offset", "pos", "command")
-    listed = (listed.withColumn("_n", F.row_number().over(first))
-              .filter(F.col("_n") == 1).drop("_n", "command"))
+    # An object listed twice keeps its first place: a per-key min_by, combined
+    # map-side, so a uid repeated on many pages never gathers in one task.
+    kept = ["kind", "protocol", "name", "type", "offset", "pos", "doc"]
+    listed = (listed.groupBy("snapshot_id", "uid")
+              .agg(F.min_by(F.struct(*kept), F.struct("offset", "pos", "command")).alias("_k"))
+              .select("snapshot_id", "uid", *[F.col(f"_k.{c}").alias(c) for c in kept]))
 
     lookups = responses.filter(
         (F.col("status") == 200) & F.col("command").isin(*LOOKUP_KINDS))
