@@ -111,8 +111,8 @@ def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paged requests of all three tables with their cursors, one row per request.
 
-    ``ok`` tells whether the request has a 200 answer with cursors; ``to`` and
-    ``total`` are those of its newest such answer.
+    ``ok`` tells whether the request has a 200 answer with cursors; ``to`` is
+    that of its newest such answer and ``total`` the largest any answer gave.
     """
     resp = (all_responses(spark, tables_dir)
             .filter(~F.col("command").isin(*LOOKUP_COMMANDS))
@@ -126,7 +126,7 @@ def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("snapshot_id", "command", "req_name", "req_offset")
             .agg(F.max(has_cursor).alias("ok"),
                  F.max_by(F.col("page.to"), ordering).alias("to"),
-                 F.max_by(F.col("page.total"), ordering).alias("total")))
+                 F.max(F.when(has_cursor, F.col("page.total"))).alias("total")))
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from policyframe.plans import fleet_jobs, object_jobs, object_sql, policy_jobs, policy_sql
+from policyframe.plans import (fleet_jobs, object_jobs, object_sql, package_jobs, package_sql,
+                               policy_jobs, policy_sql)
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import scale_dir
 
@@ -33,6 +34,14 @@ CASES = {
     "policy_stats": (policy_jobs.policy_stats, policy_sql.POLICY_STATS_SQL),
     "section_sizes": (policy_jobs.section_sizes, policy_sql.SECTION_SIZES_SQL),
     "flatten_sections": (policy_jobs.flatten_sections, policy_sql.FLATTEN_SECTIONS_SQL),
+    "ingest_packages": (package_jobs.ingest_packages, package_sql.INGEST_PACKAGES_SQL),
+    "package_targets": (package_jobs.package_targets, package_sql.PACKAGE_TARGETS_SQL),
+    "package_layers": (package_jobs.package_layers, package_sql.PACKAGE_LAYERS_SQL),
+    "package_summary": (package_jobs.package_summary, package_sql.PACKAGE_SUMMARY_SQL),
+    "error_responses": (fleet_jobs.error_responses, package_sql.ERROR_RESPONSES_SQL),
+    "duplicate_responses": (fleet_jobs.duplicate_responses,
+                            package_sql.DUPLICATE_RESPONSES_SQL),
+    "page_coverage": (fleet_jobs.page_coverage, package_sql.PAGE_COVERAGE_SQL),
 }
 
 
