@@ -7,9 +7,11 @@ the bounds, so a group larger than a partition is cut into consecutive
 pieces, each numbered in its own task. A piece's offset is the number of the
 group's rows in earlier pieces: a running sum over one row per piece, which
 is at most (groups + partitions) rows and is joined back (broadcast by
-adaptive execution when it measures small). Both uses of the pieces read one
-shuffle (Spark reuses the identical exchange), so they agree on the pieces,
-and a lost executor's map output is recomputed with the same bounds.
+adaptive execution when it measures small). The range bounds come from a
+sample of rows whose order may differ between two evaluations, so the
+numbered rows are written once with a reliable ``checkpoint()`` to the
+session's checkpoint folder and both uses read the same pieces; the write
+also cuts the lineage, so a lost executor never recomputes the shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyframe.session import checkpoint_dir
+
 _ROW = "_rank_row"
 _PIECE = "_rank_piece"
 _BASE = "_rank_base"
@@ -38,10 +42,12 @@ def document_rank(df: DataFrame, group: list[str], order: list[str], out: str) -
     the rows of its group in earlier partitions, plus its distance from the
     first row of its run, plus one.
     """
+    checkpoint_dir(df.sparkSession)
     rows = (df.repartitionByRange(*group, *order)
             .sortWithinPartitions(*group, *order)
             .withColumn(_ROW, F.monotonically_increasing_id())
-            .withColumn(_PIECE, F.shiftright(F.col(_ROW), 33)))
+            .withColumn(_PIECE, F.shiftright(F.col(_ROW), 33))
+            .checkpoint(eager=True))
     runs = rows.groupBy(*group, _PIECE).agg(F.min(_ROW).alias("_first"),
                                             F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy(_PIECE).rowsBetween(

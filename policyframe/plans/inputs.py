@@ -85,7 +85,8 @@ class Inputs:
 
     @cached_property
     def tree(self) -> DataFrame:
-        return self.keep(tree.with_positions(self.expanded[0]))
+        # Ranking already writes the numbered rows once; the tree reads them.
+        return tree.with_positions(self.expanded[0])
 
     @cached_property
     def occurrences(self) -> DataFrame:

@@ -291,3 +291,110 @@ SELECT snapshot_id, layer,
        CAST(rule_number AS INTEGER) AS rule_number
 FROM nodes n
 """
+
+INGEST_RULEBASE_PAGES_SQL = POLICY_CTE + """
+SELECT rb.snapshot_id, rb.layer, rb.body ->> '$.uid' AS layer_uid, 'entry' AS part,
+       rb.off AS "offset", CAST(e.key AS INTEGER) AS pos, e.value ->> '$.type' AS node_type,
+       e.value ->> '$.uid' AS uid, e.value ->> '$.name' AS name,
+       CASE WHEN e.value ->> '$.type' = 'access-section'
+            THEN CAST(coalesce(json_array_length(e.value, '$.rulebase'), 0) AS INTEGER)
+       END AS n_rules
+FROM rb, json_each(rb.body, '$.rulebase') e
+UNION ALL
+SELECT rb.snapshot_id, rb.layer, rb.body ->> '$.uid', 'dictionary', rb.off,
+       CAST(d.key AS INTEGER), d.value ->> '$.type', d.value ->> '$.uid',
+       d.value ->> '$.name', CAST(NULL AS INTEGER)
+FROM rb, json_each(rb.body, '$."objects-dictionary"') d
+"""
+
+DICTIONARY_NAME_CONFLICTS_SQL = POLICY_CTE + """
+SELECT snapshot_id, policy, uid, arg_min(name, seq) AS kept_name,
+       list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names
+FROM merged
+WHERE uid IS NOT NULL
+GROUP BY snapshot_id, policy, uid
+HAVING count(DISTINCT name) >= 2
+"""
+
+INLINE_LAYER_GRAPH_SQL = POLICY_CTE + """
+SELECT n.snapshot_id, n.layer, n.r ->> '$."inline-layer"' AS child_uid, l.layer AS child_layer,
+       count(*) AS n_rules,
+       count(*) FILTER (WHERE NOT coalesce(CAST(n.r ->> '$.enabled' AS BOOLEAN), false))
+         AS n_disabled
+FROM nodes n
+LEFT JOIN layers l
+  ON l.snapshot_id = n.snapshot_id AND l.layer_uid = n.r ->> '$."inline-layer"'
+WHERE n.node_type = 'access-rule' AND n.r ->> '$."inline-layer"' IS NOT NULL
+GROUP BY ALL
+"""
+
+# References of rule rows that no dictionary item of the policy names: list
+# elements, action and track type, and inline layers that are neither in the
+# dictionary nor a stored layer of the snapshot.
+UNRESOLVED_REFERENCES_SQL = POLICY_CTE + """, singles AS (
+  SELECT snapshot_id, policy, position, 'action' AS field, r ->> '$.action' AS uid
+  FROM tree WHERE node_type = 'access-rule' AND r ->> '$.action' IS NOT NULL
+  UNION ALL
+  SELECT snapshot_id, policy, position, 'track', r ->> '$.track.type'
+  FROM tree WHERE node_type = 'access-rule' AND r ->> '$.track.type' IS NOT NULL
+),
+inline_refs AS (
+  SELECT snapshot_id, policy, position, 'inline-layer' AS field,
+         r ->> '$."inline-layer"' AS uid
+  FROM tree WHERE node_type = 'access-rule' AND r ->> '$."inline-layer"' IS NOT NULL
+)
+SELECT snapshot_id, policy, position, field, list_pos, uid FROM named WHERE name IS NULL
+UNION ALL
+SELECT s.snapshot_id, s.policy, s.position, s.field, 0, s.uid FROM singles s
+WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.snapshot_id = s.snapshot_id
+                  AND n.policy = s.policy AND n.uid = s.uid)
+UNION ALL
+SELECT i.snapshot_id, i.policy, i.position, i.field, 0, i.uid FROM inline_refs i
+WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.snapshot_id = i.snapshot_id
+                  AND n.policy = i.policy AND n.uid = i.uid)
+  AND NOT EXISTS (SELECT 1 FROM layers l WHERE l.snapshot_id = i.snapshot_id
+                  AND l.layer_uid = i.uid)
+"""
+
+# Rule rows last modified before 2023-01-01 00:00 UTC; times carry their own
+# +hhmm offset.
+STALE_RULES_SQL = POLICY_CTE + """, timed AS (
+  SELECT snapshot_id, policy, position, uid AS rule_uid,
+         CAST(timezone('UTC', try_strptime(r ->> '$."meta-info"."last-modify-time"."iso-8601"',
+                                           '%Y-%m-%dT%H:%M%z')) AS TIMESTAMP) AS last_modified,
+         r ->> '$."meta-info"."last-modifier"' AS last_modifier
+  FROM tree WHERE node_type = 'access-rule'
+)
+SELECT * FROM timed WHERE last_modified < TIMESTAMP '2023-01-01 00:00:00'
+"""
+
+PACKAGE_RULE_COUNTS_SQL = POLICY_CTE + """, per_policy AS (
+  SELECT snapshot_id, policy,
+         count(*) FILTER (WHERE node_type = 'access-rule') AS r,
+         count(*) FILTER (WHERE node_type = 'access-section') AS s
+  FROM tree GROUP BY ALL
+),
+stored AS (
+  SELECT DISTINCT l.snapshot_id, l.layer_uid, p.policy
+  FROM pol p JOIN layers l ON l.snapshot_id = p.snapshot_id AND l.layer = p.layer
+),
+pkg_layers AS (
+  SELECT p.snapshot_id, p.uid, a.value ->> '$.uid' AS l_uid
+  FROM packages p, json_each(p.doc, '$."access-layers"') a
+  WHERE json_type(p.doc, '$."access-layers"') = 'ARRAY'
+),
+counted AS (
+  SELECT k.snapshot_id, k.uid, count(*) AS n_layers,
+         count(*) FILTER (WHERE st.policy IS NULL) AS n_missing,
+         sum(pp.r) AS r, sum(pp.s) AS s
+  FROM pkg_layers k
+  LEFT JOIN stored st ON st.snapshot_id = k.snapshot_id AND st.layer_uid = k.l_uid
+  LEFT JOIN per_policy pp ON pp.snapshot_id = k.snapshot_id AND pp.policy = st.policy
+  GROUP BY ALL
+)
+SELECT p.snapshot_id, p.uid AS package_uid, p.doc ->> '$.name' AS package_name,
+       CAST(coalesce(c.n_layers, 0) AS INTEGER) AS n_layers,
+       CAST(coalesce(c.n_missing, 0) AS INTEGER) AS n_missing_layers,
+       CAST(coalesce(c.r, 0) AS BIGINT) AS n_rules, CAST(coalesce(c.s, 0) AS BIGINT) AS n_sections
+FROM packages p LEFT JOIN counted c ON c.snapshot_id = p.snapshot_id AND c.uid = p.uid
+"""

@@ -42,6 +42,15 @@ CASES = {
     "duplicate_responses": (fleet_jobs.duplicate_responses,
                             package_sql.DUPLICATE_RESPONSES_SQL),
     "page_coverage": (fleet_jobs.page_coverage, package_sql.PAGE_COVERAGE_SQL),
+    "ingest_rulebase_pages": (policy_jobs.ingest_rulebase_pages,
+                              policy_sql.INGEST_RULEBASE_PAGES_SQL),
+    "dictionary_name_conflicts": (policy_jobs.dictionary_name_conflicts,
+                                  policy_sql.DICTIONARY_NAME_CONFLICTS_SQL),
+    "inline_layer_graph": (policy_jobs.inline_layer_graph, policy_sql.INLINE_LAYER_GRAPH_SQL),
+    "unresolved_references": (policy_jobs.unresolved_references,
+                              policy_sql.UNRESOLVED_REFERENCES_SQL),
+    "stale_rules": (policy_jobs.stale_rules, policy_sql.STALE_RULES_SQL),
+    "package_rule_counts": (policy_jobs.package_rule_counts, policy_sql.PACKAGE_RULE_COUNTS_SQL),
 }
 
 
