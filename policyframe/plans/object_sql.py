@@ -167,3 +167,121 @@ SELECT snapshot_id, name_key, CAST(count(*) AS INTEGER) AS n_objects,
        list(uid ORDER BY uid) AS uids, list(name ORDER BY uid) AS names
 FROM keyed GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def _names_of(path: str) -> str:
+    """Names of the elements of a JSON list at ``path`` of ``doc``: an embedded
+    object's name, a bare text element as itself; [] when the list is absent."""
+    return f"""list_filter(list_transform(
+      CASE WHEN json_type(doc, '{path}') = 'ARRAY' THEN CAST(doc -> '{path}' AS JSON[])
+           ELSE CAST([] AS JSON[]) END,
+      lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN x ->> '$.name' ELSE x ->> '$' END),
+      lambda n: n IS NOT NULL)"""
+
+
+NAME_LISTS_SQL = OBJECTS_CTE + f"""
+SELECT snapshot_id, uid, {_names_of('$.groups')} AS groups, {_names_of('$.tags')} AS tags,
+       {_names_of('$.members')} AS members
+FROM objects
+"""
+
+# Objects whose name, tag names or comments contain 'audit', ignoring case.
+SEARCH_OBJECTS_SQL = OBJECTS_CTE + f""", matched AS (
+  SELECT snapshot_id, uid, name,
+         CASE WHEN contains(lower(name), 'audit') THEN 'name'
+              WHEN coalesce(list_bool_or(list_transform({_names_of('$.tags')},
+                                                        lambda t: contains(lower(t), 'audit'))),
+                            false) THEN 'tags'
+              WHEN contains(lower(doc ->> '$.comments'), 'audit') THEN 'comments'
+         END AS matched_in
+  FROM objects
+)
+SELECT * FROM matched WHERE matched_in IS NOT NULL
+"""
+
+
+def _feed_field(field: str) -> str:
+    return f"""CASE WHEN json_exists(doc, '$."{field}"') THEN doc ->> '$."{field}"'
+            WHEN json_exists(doc, '$."additional-properties"."{field}"')
+              THEN doc ->> '$."additional-properties"."{field}"'
+            ELSE 'N/A' END"""
+
+
+UPDATABLE_CONTENT_SQL = OBJECTS_CTE + f"""
+SELECT snapshot_id, uid,
+       doc ->> '$."name-in-updatable-objects-repository"' AS repo_name,
+       doc ->> '$."uid-in-updatable-objects-repository"' AS repo_uid,
+       {_feed_field('uri')} AS uri, {_feed_field('info-text')} AS info_text,
+       {_feed_field('description')} AS description, {_feed_field('info-url')} AS info_url
+FROM objects
+WHERE kind = 'updatable-object' AND "offset" IS NOT NULL
+"""
+
+# Members of listed groups: an embedded member's name, or a bare uid named from
+# the snapshot's objects (dropped and counted when unknown).
+MEMBERS_CTE = OBJECTS_CTE + """,
+grp AS (
+  SELECT * FROM objects WHERE kind = 'group' AND "offset" IS NOT NULL
+),
+member_elems AS (
+  SELECT g.snapshot_id, g.uid AS group_uid, CAST(e.key AS INTEGER) AS idx,
+         json_type(e.value) <> 'OBJECT' AS bare,
+         CASE WHEN json_type(e.value) = 'OBJECT' THEN e.value ->> '$.name' END AS embedded,
+         CASE WHEN json_type(e.value) <> 'OBJECT' THEN e.value ->> '$' END AS ref
+  FROM grp g, json_each(g.doc, '$.members') e
+  WHERE json_type(g.doc, '$.members') = 'ARRAY'
+),
+named AS (
+  SELECT e.*, o.name AS known,
+         CASE WHEN e.bare THEN o.name ELSE e.embedded END AS m
+  FROM member_elems e
+  LEFT JOIN objects o ON o.snapshot_id = e.snapshot_id AND o.uid = e.ref
+),
+resolved AS (
+  SELECT g.snapshot_id, g.uid, g.name,
+         coalesce(list(n.m ORDER BY n.idx) FILTER (WHERE n.m IS NOT NULL), []) AS members,
+         CAST(count(*) FILTER (WHERE n.bare AND n.known IS NULL) AS INTEGER) AS n_dangling,
+         CAST(count(n.idx) AS INTEGER) AS n_elements
+  FROM grp g
+  LEFT JOIN named n ON n.snapshot_id = g.snapshot_id AND n.group_uid = g.uid
+  GROUP BY g.snapshot_id, g.uid, g.name
+)
+"""
+
+RESOLVE_MEMBERS_SQL = MEMBERS_CTE + """
+SELECT snapshot_id, uid, name, members, n_dangling FROM resolved
+"""
+
+EMPTY_GROUPS_SQL = MEMBERS_CTE + """
+SELECT snapshot_id, uid, name,
+       CASE WHEN n_elements = 0 THEN 'no members' ELSE 'dangling only' END AS reason
+FROM resolved
+WHERE len(members) = 0 AND (n_elements = 0 OR n_dangling = n_elements)
+"""
+
+# Objects and packages named exactly 'Standard'.
+LOOKUP_BY_NAME_SQL = OBJECTS_CTE + """,
+pk_ok AS (
+  SELECT * FROM package_responses WHERE status = 200 AND json_valid(body)
+),
+pk_items AS (
+  SELECT snapshot_id, CAST(e.value AS VARCHAR) AS doc, false AS from_lookup, fetched_at,
+         response_id
+  FROM pk_ok, json_each(pk_ok.body, '$.packages') e
+  WHERE command = 'show-packages' AND json_type(pk_ok.body, '$.packages') = 'ARRAY'
+  UNION ALL
+  SELECT snapshot_id, body, true, fetched_at, response_id FROM pk_ok
+  WHERE command = 'show-package'
+),
+packages AS (
+  SELECT snapshot_id, doc ->> '$.uid' AS uid, doc ->> '$.name' AS name,
+         doc ->> '$.type' AS type
+  FROM pk_items WHERE doc ->> '$.uid' IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id, doc ->> '$.uid'
+    ORDER BY from_lookup DESC, fetched_at IS NOT NULL DESC, fetched_at DESC,
+             response_id DESC) = 1
+)
+SELECT snapshot_id, uid, kind, name, type FROM objects WHERE name = 'Standard'
+UNION ALL
+SELECT snapshot_id, uid, 'package', name, type FROM packages WHERE name = 'Standard'
+"""

@@ -51,6 +51,12 @@ CASES = {
                               policy_sql.UNRESOLVED_REFERENCES_SQL),
     "stale_rules": (policy_jobs.stale_rules, policy_sql.STALE_RULES_SQL),
     "package_rule_counts": (policy_jobs.package_rule_counts, policy_sql.PACKAGE_RULE_COUNTS_SQL),
+    "name_lists": (object_jobs.name_lists, object_sql.NAME_LISTS_SQL),
+    "search_objects": (object_jobs.search_objects, object_sql.SEARCH_OBJECTS_SQL),
+    "updatable_content": (object_jobs.updatable_content, object_sql.UPDATABLE_CONTENT_SQL),
+    "resolve_members": (object_jobs.resolve_members, object_sql.RESOLVE_MEMBERS_SQL),
+    "empty_groups": (object_jobs.empty_groups, object_sql.EMPTY_GROUPS_SQL),
+    "lookup_by_name": (object_jobs.lookup_by_name, object_sql.LOOKUP_BY_NAME_SQL),
 }
 
 
