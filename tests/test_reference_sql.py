@@ -2,8 +2,8 @@
 
 import pytest
 
-from policyframe.plans import (fleet_jobs, object_jobs, object_sql, package_jobs, package_sql,
-                               policy_jobs, policy_sql)
+from policyframe.plans import (fleet_jobs, fleet_sql, object_jobs, object_sql, package_jobs,
+                               package_sql, policy_jobs, policy_sql)
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import scale_dir
 
@@ -57,6 +57,16 @@ CASES = {
     "resolve_members": (object_jobs.resolve_members, object_sql.RESOLVE_MEMBERS_SQL),
     "empty_groups": (object_jobs.empty_groups, object_sql.EMPTY_GROUPS_SQL),
     "lookup_by_name": (object_jobs.lookup_by_name, object_sql.LOOKUP_BY_NAME_SQL),
+    "object_history": (fleet_jobs.object_history, fleet_sql.OBJECT_HISTORY_SQL),
+    "cross_server_conflicts": (fleet_jobs.cross_server_conflicts,
+                               fleet_sql.CROSS_SERVER_CONFLICTS_SQL),
+    "snapshot_summary": (fleet_jobs.snapshot_summary, fleet_sql.SNAPSHOT_SUMMARY_SQL),
+    "rule_changes": (fleet_jobs.rule_changes, fleet_sql.RULE_CHANGES_SQL),
+    "rule_content_changes": (fleet_jobs.rule_content_changes, fleet_sql.RULE_CONTENT_CHANGES_SQL),
+    "admin_activity": (fleet_jobs.admin_activity, fleet_sql.ADMIN_ACTIVITY_SQL),
+    "objects_by_tag": (fleet_jobs.objects_by_tag, fleet_sql.OBJECTS_BY_TAG_SQL),
+    "rules_per_target": (fleet_jobs.rules_per_target, fleet_sql.RULES_PER_TARGET_SQL),
+    "group_membership": (object_jobs.group_membership, fleet_sql.GROUP_MEMBERSHIP_SQL),
 }
 
 
