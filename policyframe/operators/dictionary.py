@@ -23,21 +23,26 @@ def merge_dictionaries(occurrences: DataFrame, dictionary: DataFrame) -> DataFra
     return document_rank(merged, TREE_KEY, SEEN, "seq")
 
 
-def first_items(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
+def first_items(occurrences: DataFrame, dictionary: DataFrame,
+                with_doc: bool = False) -> DataFrame:
     """One item per uid per policy: the first seen, with its ``seen`` order key.
 
     Only a layer's first occurrence in a policy can hold a uid's first item,
     so later occurrences are dropped before the join, and the choice is a
     per-key ``min_by`` aggregation (combined map-side) rather than a ranking.
+    The item's JSON text (``doc``) is carried only when ``with_doc`` is set:
+    name resolution needs just the names, and leaving the texts out keeps
+    them out of the shuffle.
     """
     first_occ = occurrences.groupBy(*TREE_KEY, "layer").agg(F.min("occ").alias("occ"))
     items = first_occ.join(dictionary.drop("layer_uid"), ["snapshot_id", "layer"]).filter(
         F.col("uid").isNotNull())
     seen = F.struct(*SEEN)
+    kept = ["name", "type", "layer", *(["doc"] if with_doc else [])]
     return (items.groupBy(*TREE_KEY, "uid")
-            .agg(F.min_by(F.struct("name", "type", "doc", "layer"), seen).alias("i"),
+            .agg(F.min_by(F.struct(*kept), seen).alias("i"),
                  F.min(seen).alias("seen"))
-            .select(*TREE_KEY, "uid", "i.name", "i.type", "i.doc", "i.layer", "seen"))
+            .select(*TREE_KEY, "uid", *[F.col(f"i.{c}").alias(c) for c in kept], "seen"))
 
 
 def dedup_dictionary(merged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.operators.resolve import LIST_FIELDS, ROW_KEY
+from policyframe.operators.resolve import LIST_FIELDS, ROW_KEY, named_columns
 from policyframe.operators.sections import SECTION
 
 NOT_PREFIX = "NOT! - "
@@ -36,14 +36,17 @@ def negated_text(field: str) -> Column:
     return F.when(flag, F.concat(F.lit(NOT_PREFIX), joined)).otherwise(joined)
 
 
-def policy_table(tree: DataFrame, resolved: DataFrame) -> DataFrame:
+def policy_table(tree: DataFrame, gathered: DataFrame) -> DataFrame:
     """Every row of every policy with all report fields.
 
-    ``tree`` is the ranked node tree (with ``position``), ``resolved`` the
-    per-rule names. Lists stay arrays here; sinks render them as text.
+    ``tree`` is the ranked node tree (with ``position``), ``gathered`` the
+    per-rule references with their names (``resolve.gather``), joined once.
+    Headers have no reference lists. Lists stay arrays here; sinks render
+    them as text.
     """
-    t = tree.join(resolved, ROW_KEY, "left")
     header = is_header()
+    named = [F.when(~header, c).alias(n) for n, c in named_columns(gathered).items()]
+    t = tree.join(gathered, ROW_KEY, "left").select(*tree.columns, *named)
     enabled = F.when(header, F.lit(None).cast("boolean")).otherwise(
         F.coalesce(F.col("rule.enabled"), F.lit(False)))
     nr = F.when(header, F.lit("section")).otherwise(

@@ -47,29 +47,45 @@ def references(rules: DataFrame) -> DataFrame:
                          F.posexplode("f.uids").alias("list_pos", "uid"))
 
 
-def resolve(rules: DataFrame, names: DataFrame) -> DataFrame:
-    """Per rule row: each list field as names in order (unknown UIDs dropped), and the
-    action and track names (null when empty or unknown).
+def gather(rules: DataFrame, names: DataFrame) -> DataFrame:
+    """Per rule row with at least one reference: ``refs``, its references as
+    (field, list position, name) in order; ``name`` is null for an unknown uid.
 
-    ``names`` has snapshot_id, policy, uid, name. Rows with no reference at
-    all still get a row, with empty lists.
+    ``names`` has snapshot_id, policy, uid, name.
     """
     refs = references(rules).join(names.select(*TREE_KEY, "uid", "name"),
                                   [*TREE_KEY, "uid"], "left")
-    gathered = refs.groupBy(*ROW_KEY).agg(
+    return refs.groupBy(*ROW_KEY).agg(
         F.array_sort(F.collect_list(F.struct("field", "list_pos", "name"))).alias("refs"))
-    out = rules.select(*ROW_KEY).join(gathered, ROW_KEY, "left")
+
+
+def named_columns(gathered: DataFrame) -> dict[str, Column]:
+    """The eight name lists (unknown UIDs dropped) and the action and track names,
+    read from a row joined to ``gathered``; a row without references gets empty
+    lists and null names."""
+    refs = F.coalesce("refs", F.array().cast(gathered.schema["refs"].dataType))
 
     def names_of(field: str) -> Column:
-        kept = F.filter(F.coalesce("refs", F.array().cast(gathered.schema["refs"].dataType)),
-                        lambda x: (x["field"] == field) & x["name"].isNotNull())
+        kept = F.filter(refs, lambda x: (x["field"] == field) & x["name"].isNotNull())
         return F.transform(kept, lambda x: x["name"])
 
     def single(field: str) -> Column:
         return F.try_element_at(names_of(field), F.lit(1))
 
-    return out.select(*ROW_KEY, *[names_of(f).alias(f) for f in LIST_FIELDS],
-                      single("action").alias("action"), single("track").alias("track"))
+    return {**{f: names_of(f) for f in LIST_FIELDS},
+            "action": single("action"), "track": single("track")}
+
+
+def resolve(rules: DataFrame, names: DataFrame) -> DataFrame:
+    """Per rule row: each list field as names in order (unknown UIDs dropped), and the
+    action and track names (null when empty or unknown).
+
+    ``names`` has snapshot_id, policy, uid, name. Rows with no reference at
+    all still get a row, with empty lists.
+    """
+    gathered = gather(rules, names)
+    out = rules.select(*ROW_KEY).join(gathered, ROW_KEY, "left")
+    return out.select(*ROW_KEY, *[c.alias(n) for n, c in named_columns(gathered).items()])
 
 
 def unresolved(rules: DataFrame, names: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from policyframe.plans.inputs import Inputs
 
 
 def catalog_of(inp: Inputs) -> DataFrame:
-    return catalog.object_catalog(inp.names)
+    return catalog.object_catalog(inp.catalog_items)
 
 
 def object_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def export_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     path = output_dir(spark, "export_bundle", tables_dir, out_dir)
     inp = Inputs(spark, tables_dir)
-    cat = catalog.object_catalog(inp.names).select(*catalog.CATALOG_COLUMNS)
+    cat = catalog.object_catalog(inp.catalog_items).select(*catalog.CATALOG_COLUMNS)
     cat = cat.persist()
     pol = report.policy_report(inp.table_rows).withColumn("dataset", F.lit("policy"))
     allo = cat.withColumn("dataset", F.lit("all_objects"))

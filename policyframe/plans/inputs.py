@@ -64,7 +64,8 @@ class Inputs:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return rb.dictionary(self.pages)
+        # Every branch reads the items' uid, name and type: parse them once.
+        return self.keep(rb.dictionary(self.pages))
 
     @cached_property
     def layers(self) -> DataFrame:
@@ -85,8 +86,7 @@ class Inputs:
 
     @cached_property
     def tree(self) -> DataFrame:
-        # Ranking already writes the numbered rows once; the tree reads them.
-        return tree.with_positions(self.expanded[0])
+        return self.keep(tree.with_positions(self.expanded[0]))
 
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -94,9 +94,14 @@ class Inputs:
 
     @cached_property
     def names(self) -> DataFrame:
-        """The first dictionary item of every uid of every policy."""
+        """The first dictionary item of every uid of every policy (name, type, layer)."""
         return dic.first_items(self.occurrences, self.dictionary)
 
+    @cached_property
+    def catalog_items(self) -> DataFrame:
+        """The first dictionary item of every uid of every policy, with its JSON text."""
+        return dic.first_items(self.occurrences, self.dictionary, with_doc=True)
+
     @cached_property
     def rule_rows(self) -> DataFrame:
         return self.tree.filter(F.col("node_type") == sections.RULE)
@@ -108,7 +113,7 @@ class Inputs:
     @cached_property
     def table_rows(self) -> DataFrame:
         """The full policy table, every report field."""
-        return report.policy_table(self.tree, self.resolved)
+        return report.policy_table(self.tree, resolve.gather(self.rule_rows, self.names))
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -18,6 +18,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.shuffle.partitions": "8",
+    # Response rows are JSON texts that compress about tenfold and are parsed
+    # field by field, so input splits are kept small: a split of 32 MB of
+    # Parquet is about 300 MB of JSON for one task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -106,7 +106,7 @@ def test_dictionary_merge_and_dedup(spark, tables):
 
 def test_object_types_first_seen(spark, tables):
     inp = Inputs(spark, golden(tables))
-    types = cat.object_types(cat.object_catalog(inp.names)).orderBy("rank").collect()
+    types = cat.object_types(cat.object_catalog(inp.catalog_items)).orderBy("rank").collect()
     assert [r["type"] for r in types] == ["builtin", "layer", "host", "tag"]
 
 
