@@ -6,7 +6,7 @@ Each statement reuses the object or policy CTEs inside its own subqueries, so
 their helper names never clash.
 """
 
-from policyframe.plans.object_sql import OBJECTS_CTE
+from policyframe.plans.object_sql import OBJECTS_CTE, element_names_sql
 from policyframe.plans.package_sql import PACKAGES_CTE, PAGE_COVERAGE_CTE
 from policyframe.plans.policy_sql import POLICY_CTE
 
@@ -270,3 +270,115 @@ SELECT o.snapshot_id, o.uid,
        json_type(o.doc, '$.groups') IS DISTINCT FROM 'ARRAY' AS derived
 FROM objs o LEFT JOIN derived d ON d.snapshot_id = o.snapshot_id AND d.uid = o.uid
 """
+
+# The common report of listed hosts: members named from the snapshot's listings.
+OBJECT_REPORT_SQL = f"""
+WITH objs AS {_OBJECTS},
+lst AS (SELECT * FROM objs WHERE "offset" IS NOT NULL),
+hosts AS (SELECT * FROM lst WHERE kind = 'host'),
+member_elems AS (
+  SELECT h.snapshot_id, h.uid, CAST(e.key AS INTEGER) AS idx,
+         CASE WHEN json_type(e.value) = 'OBJECT' THEN e.value ->> '$.name' END AS embedded,
+         CASE WHEN json_type(e.value) <> 'OBJECT' THEN e.value ->> '$' END AS ref
+  FROM hosts h, json_each(h.doc, '$.members') e
+  WHERE json_type(h.doc, '$.members') = 'ARRAY'
+),
+member_names AS (
+  SELECT m.snapshot_id, m.uid,
+         list(coalesce(m.embedded, k.name) ORDER BY m.idx)
+           FILTER (WHERE coalesce(m.embedded, k.name) IS NOT NULL) AS members
+  FROM member_elems m
+  LEFT JOIN lst k ON k.snapshot_id = m.snapshot_id AND k.uid = m.ref
+  GROUP BY m.snapshot_id, m.uid
+)
+SELECT h.snapshot_id, h.uid, h.name, h.type, h.doc ->> '$.comments' AS comments,
+       h.doc ->> '$.color' AS color,
+       {element_names_sql('$.groups').replace('doc', 'h.doc')} AS groups,
+       {element_names_sql('$.tags').replace('doc', 'h.doc')} AS tags,
+       coalesce(n.members, []) AS members,
+       h.doc ->> '$."ipv4-address"' AS ipv4_address,
+       coalesce(h.doc ->> '$.subnet4', h.doc ->> '$.subnet6') AS subnet,
+       CAST(coalesce(h.doc ->> '$."mask-length4"', h.doc ->> '$."mask-length6"') AS INTEGER)
+         AS mask_length,
+       h.doc ->> '$."meta-info".creator' AS creator,
+       h.doc ->> '$."meta-info"."last-modifier"' AS last_modifier
+FROM hosts h LEFT JOIN member_names n ON n.snapshot_id = h.snapshot_id AND n.uid = h.uid
+"""
+
+# UIDs that the eight reference lists of every stored rule name, per layer and rule.
+_RULE_REFS = f"""({POLICY_CTE}
+  SELECT n.snapshot_id, n.layer, n.uid AS rule_uid, j.value ->> '$' AS ref
+  FROM nodes n,
+       (VALUES ('source'), ('destination'), ('service'), ('content'), ('vpn'), ('time'),
+               ('install-on'), ('tags')) f(field),
+       json_each(n.r, '$."' || f.field || '"') j
+  WHERE n.node_type = 'access-rule' AND j.value ->> '$' IS NOT NULL)"""
+
+# Dictionary items that can name other objects, with their JSON text.
+_REFERRING_ITEMS = f"""({POLICY_CTE}
+  SELECT DISTINCT rb.snapshot_id, CAST(d.value AS VARCHAR) AS doc
+  FROM rb, json_each(rb.body, '$."objects-dictionary"') d
+  WHERE d.value ->> '$.type' IN ('group-with-exclusion', 'access-role', 'group'))"""
+
+
+def _union_refs(source: str, fields: list[str]) -> str:
+    """UIDs named by union-typed fields (text, one object, or a list) of ``doc``."""
+    values = ", ".join(f"('{f}')" for f in fields)
+    return f"""
+  SELECT x.snapshot_id,
+         CASE WHEN json_type(e.value) = 'OBJECT' THEN e.value ->> '$.uid'
+              WHEN json_type(e.value) = 'VARCHAR' THEN e.value ->> '$' END AS ref
+  FROM {source} x, (VALUES {values}) f(field), json_each(x.doc, '$."' || f.field || '"') e
+  WHERE json_type(x.doc, '$."' || f.field || '"') = 'ARRAY'
+  UNION ALL
+  SELECT x.snapshot_id,
+         CASE json_type(x.doc, '$."' || f.field || '"')
+           WHEN 'OBJECT' THEN x.doc ->> ('$."' || f.field || '".uid')
+           ELSE x.doc ->> ('$."' || f.field || '"') END
+  FROM {source} x, (VALUES {values}) f(field)
+  WHERE json_type(x.doc, '$."' || f.field || '"') IN ('OBJECT', 'VARCHAR')"""
+
+
+UNUSED_OBJECTS_SQL = f"""
+WITH objs AS {_OBJECTS},
+items AS {_REFERRING_ITEMS},
+pkgs AS ({PACKAGES_CTE} SELECT snapshot_id, doc FROM packages),
+used AS (
+  SELECT snapshot_id, ref FROM {_RULE_REFS}
+  UNION ALL
+  SELECT g.snapshot_id,
+         CASE WHEN json_type(m.value) = 'OBJECT' THEN m.value ->> '$.uid'
+              ELSE m.value ->> '$' END
+  FROM objs g, json_each(g.doc, '$.members') m
+  WHERE g.kind = 'group' AND json_type(g.doc, '$.members') = 'ARRAY'
+  UNION ALL
+  {_union_refs('items', ['include', 'except', 'networks', 'users', 'machines',
+                         'remote-access-client', 'members'])}
+  UNION ALL
+  {_union_refs('pkgs', ['installation-targets'])}
+)
+SELECT o.snapshot_id, o.uid, o.name, o.kind
+FROM objs o
+WHERE o."offset" IS NOT NULL AND o.kind IN ('host', 'network', 'group', 'service')
+  AND NOT EXISTS (SELECT 1 FROM used u WHERE u.snapshot_id = o.snapshot_id AND u.ref = o.uid)
+"""
+
+OBJECT_RULE_USAGE_SQL = f"""
+WITH objs AS {_OBJECTS},
+refs AS (SELECT DISTINCT snapshot_id, layer, rule_uid, ref AS uid FROM {_RULE_REFS}),
+shown AS ({POLICY_CTE}
+  SELECT DISTINCT snapshot_id, policy, layer, uid AS rule_uid FROM tree
+  WHERE node_type = 'access-rule'),
+n_rules AS (SELECT snapshot_id, uid, count(*) AS n FROM refs GROUP BY ALL),
+n_pol AS (
+  SELECT r.snapshot_id, r.uid, count(DISTINCT s.policy) AS n
+  FROM refs r JOIN shown s
+    ON s.snapshot_id = r.snapshot_id AND s.layer = r.layer AND s.rule_uid = r.rule_uid
+  GROUP BY ALL
+)
+SELECT o.snapshot_id, o.uid, o.name, CAST(coalesce(a.n, 0) AS BIGINT) AS n_rules,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS n_policies
+FROM objs o
+LEFT JOIN n_rules a ON a.snapshot_id = o.snapshot_id AND a.uid = o.uid
+LEFT JOIN n_pol b ON b.snapshot_id = o.snapshot_id AND b.uid = o.uid
+"""

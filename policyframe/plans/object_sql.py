@@ -169,7 +169,7 @@ FROM keyed GROUP BY ALL HAVING count(*) >= 2
 """
 
 
-def _names_of(path: str) -> str:
+def element_names_sql(path: str) -> str:
     """Names of the elements of a JSON list at ``path`` of ``doc``: an embedded
     object's name, a bare text element as itself; [] when the list is absent."""
     return f"""list_filter(list_transform(
@@ -180,8 +180,8 @@ def _names_of(path: str) -> str:
 
 
 NAME_LISTS_SQL = OBJECTS_CTE + f"""
-SELECT snapshot_id, uid, {_names_of('$.groups')} AS groups, {_names_of('$.tags')} AS tags,
-       {_names_of('$.members')} AS members
+SELECT snapshot_id, uid, {element_names_sql('$.groups')} AS groups, {element_names_sql('$.tags')} AS tags,
+       {element_names_sql('$.members')} AS members
 FROM objects
 """
 
@@ -189,7 +189,7 @@ FROM objects
 SEARCH_OBJECTS_SQL = OBJECTS_CTE + f""", matched AS (
   SELECT snapshot_id, uid, name,
          CASE WHEN contains(lower(name), 'audit') THEN 'name'
-              WHEN coalesce(list_bool_or(list_transform({_names_of('$.tags')},
+              WHEN coalesce(list_bool_or(list_transform({element_names_sql('$.tags')},
                                                         lambda t: contains(lower(t), 'audit'))),
                             false) THEN 'tags'
               WHEN contains(lower(doc ->> '$.comments'), 'audit') THEN 'comments'

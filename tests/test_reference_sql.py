@@ -67,6 +67,9 @@ CASES = {
     "objects_by_tag": (fleet_jobs.objects_by_tag, fleet_sql.OBJECTS_BY_TAG_SQL),
     "rules_per_target": (fleet_jobs.rules_per_target, fleet_sql.RULES_PER_TARGET_SQL),
     "group_membership": (object_jobs.group_membership, fleet_sql.GROUP_MEMBERSHIP_SQL),
+    "object_report": (object_jobs.object_report, fleet_sql.OBJECT_REPORT_SQL),
+    "unused_objects": (object_jobs.unused_objects, fleet_sql.UNUSED_OBJECTS_SQL),
+    "object_rule_usage": (object_jobs.object_rule_usage, fleet_sql.OBJECT_RULE_USAGE_SQL),
 }
 
 
