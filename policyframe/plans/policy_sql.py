@@ -398,3 +398,68 @@ SELECT p.snapshot_id, p.uid AS package_uid, p.doc ->> '$.name' AS package_name,
        CAST(coalesce(c.r, 0) AS BIGINT) AS n_rules, CAST(coalesce(c.s, 0) AS BIGINT) AS n_sections
 FROM packages p LEFT JOIN counted c ON c.snapshot_id = p.snapshot_id AND c.uid = p.uid
 """
+
+# The catalog: the first item of each uid of a policy with its JSON text, name
+# lists from embedded names or from the catalog item a bare uid names.
+OBJECT_CATALOG_CTE = POLICY_CTE + """, ditems AS (
+  SELECT rb.snapshot_id, rb.layer, rb.off, CAST(d.key AS BIGINT) AS pos,
+         CAST(d.value AS VARCHAR) AS doc
+  FROM rb, json_each(rb.body, '$."objects-dictionary"') d
+),
+firsts AS (
+  SELECT m.snapshot_id, m.policy, m.uid, m.seq, m.name, m.type, d.doc
+  FROM merged m
+  JOIN names n ON n.snapshot_id = m.snapshot_id AND n.policy = m.policy AND n.uid = m.uid
+              AND n.seq = m.seq
+  JOIN ditems d ON d.snapshot_id = m.snapshot_id AND d.layer = m.layer AND d.off = m.off
+               AND d.pos = m.pos
+),
+cat AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, policy ORDER BY seq) AS cseq
+  FROM firsts
+),
+cat_elems AS (
+  SELECT c.snapshot_id, c.policy, c.uid, f.field, CAST(e.key AS INTEGER) AS idx,
+         CASE WHEN json_type(e.value) = 'OBJECT' THEN e.value ->> '$.name' END AS embedded,
+         CASE WHEN json_type(e.value) <> 'OBJECT' THEN e.value ->> '$' END AS ref
+  FROM cat c, (VALUES ('members'), ('tags'), ('groups')) f(field),
+       json_each(c.doc, '$.' || f.field) e
+  WHERE json_type(c.doc, '$.' || f.field) = 'ARRAY'
+),
+cat_elem_names AS (
+  SELECT e.snapshot_id, e.policy, e.uid, e.field, e.idx,
+         coalesce(e.embedded, k.name) AS n
+  FROM cat_elems e
+  LEFT JOIN cat k ON k.snapshot_id = e.snapshot_id AND k.policy = e.policy AND k.uid = e.ref
+),
+cat_lists AS (
+  SELECT snapshot_id, policy, uid,
+         list(n ORDER BY idx) FILTER (WHERE field = 'members' AND n IS NOT NULL) AS members,
+         list(n ORDER BY idx) FILTER (WHERE field = 'tags' AND n IS NOT NULL) AS tags,
+         list(n ORDER BY idx) FILTER (WHERE field = 'groups' AND n IS NOT NULL) AS groups
+  FROM cat_elem_names GROUP BY ALL
+),
+catalog AS (
+  SELECT c.snapshot_id, c.policy, c.uid, c.cseq AS seq, c.name, c.type,
+         coalesce(l.members, []) AS members, coalesce(l.tags, []) AS tags,
+         coalesce(l.groups, []) AS groups,
+         c.doc ->> '$."meta-info".creator' AS creator,
+         c.doc ->> '$."meta-info"."creation-time"."iso-8601"' AS creation_time,
+         c.doc ->> '$."meta-info"."last-modifier"' AS last_modifier,
+         c.doc ->> '$."meta-info"."last-modify-time"."iso-8601"' AS last_modify_time,
+         c.doc ->> '$."meta-info"."validation-state"' AS validation_state
+  FROM cat c LEFT JOIN cat_lists l USING (snapshot_id, policy, uid)
+)
+"""
+
+OBJECT_CATALOG_SQL = OBJECT_CATALOG_CTE + """
+SELECT * FROM catalog
+"""
+
+OBJECT_TYPES_SQL = OBJECT_CATALOG_CTE + """
+SELECT snapshot_id, policy, type,
+       CAST(row_number() OVER (PARTITION BY snapshot_id, policy ORDER BY min(seq)) AS INTEGER)
+         AS rank,
+       count(*) AS n_objects
+FROM catalog GROUP BY snapshot_id, policy, type
+"""

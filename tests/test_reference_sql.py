@@ -2,7 +2,7 @@
 
 import pytest
 
-from policyframe.plans import (fleet_jobs, fleet_sql, object_jobs, object_sql, package_jobs,
+from policyframe.plans import (catalog_jobs, fleet_jobs, fleet_sql, object_jobs, object_sql, package_jobs,
                                package_sql, policy_jobs, policy_sql)
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import scale_dir
@@ -70,6 +70,8 @@ CASES = {
     "object_report": (object_jobs.object_report, fleet_sql.OBJECT_REPORT_SQL),
     "unused_objects": (object_jobs.unused_objects, fleet_sql.UNUSED_OBJECTS_SQL),
     "object_rule_usage": (object_jobs.object_rule_usage, fleet_sql.OBJECT_RULE_USAGE_SQL),
+    "object_catalog": (catalog_jobs.object_catalog, policy_sql.OBJECT_CATALOG_SQL),
+    "object_types": (catalog_jobs.object_types, policy_sql.OBJECT_TYPES_SQL),
 }
 
 
