@@ -2,8 +2,8 @@
 
 import pytest
 
-from policyframe.plans import (catalog_jobs, fleet_jobs, fleet_sql, object_jobs, object_sql, package_jobs,
-                               package_sql, policy_jobs, policy_sql)
+from policyframe.plans import (catalog_jobs, fleet_jobs, fleet_sql, object_jobs, object_sql,
+                               package_jobs, package_sql, policy_jobs, policy_sql)
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import scale_dir
 
