@@ -159,9 +159,17 @@ def policy_fingerprints(inp: Inputs) -> DataFrame:
         "snapshot_id", "response_id", "fetched_at")
     pk_used = inp.policies.select(*TREE_KEY).distinct().join(pk, "snapshot_id")
     both = used.unionByName(pk_used).distinct()
-    return both.groupBy(*TREE_KEY).agg(F.sha2(F.array_join(F.array_sort(F.collect_list(
-        F.concat_ws("@", F.col("response_id").cast("string"),
-                    F.col("fetched_at").cast("string")))), ","), 256).alias("fingerprint"))
+    # An order-free digest built from per-row hashes with sums and xors, so it
+    # is combined map-side and a policy with very many pages never gathers its
+    # response list in one task.
+    wide = F.xxhash64("response_id", "fetched_at").cast("decimal(38,0)")
+    narrow = F.hash("response_id", "fetched_at")
+    digest = both.groupBy(*TREE_KEY).agg(F.count(F.lit(1)).alias("_n"),
+                                          F.sum(wide).alias("_s"),
+                                          F.bit_xor(narrow).alias("_x"))
+    return digest.select(*TREE_KEY, F.concat_ws(":", *[F.col(c).cast("string")
+                                                       for c in ("_n", "_s", "_x")])
+                         .alias("fingerprint"))
 
 
 MANIFEST_SCHEMA = ("snapshot_id STRING, policy STRING, fingerprint STRING, records BIGINT, "
