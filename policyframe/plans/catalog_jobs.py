@@ -19,7 +19,7 @@ def object_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def object_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct object types of each policy's catalog in first-seen order."""
-    return catalog.object_types(catalog_of(Inputs(spark, tables_dir)))
+    return catalog.object_types(Inputs(spark, tables_dir).catalog_items)
 
 
 def populated_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,14 +29,14 @@ def populated_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_access_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access roles' networks, users, machines and remote-access clients as names."""
-    return catalog.flatten_access_roles(catalog_of(Inputs(spark, tables_dir)))
+    return catalog.flatten_access_roles(Inputs(spark, tables_dir).catalog_items)
 
 
 def flatten_exclusion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups with exclusion: include and except as name lists."""
-    return catalog.flatten_exclusion_groups(catalog_of(Inputs(spark, tables_dir)))
+    return catalog.flatten_exclusion_groups(Inputs(spark, tables_dir).catalog_items)
 
 
 def flatten_data_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data-center queries: their data centers as a name list."""
-    return catalog.flatten_data_centers(catalog_of(Inputs(spark, tables_dir)))
+    return catalog.flatten_data_centers(Inputs(spark, tables_dir).catalog_items)

@@ -106,8 +106,12 @@ def test_dictionary_merge_and_dedup(spark, tables):
 
 def test_object_types_first_seen(spark, tables):
     inp = Inputs(spark, golden(tables))
-    types = cat.object_types(cat.object_catalog(inp.catalog_items)).orderBy("rank").collect()
+    types = cat.object_types(cat.object_catalog(inp.catalog_items), order="seq")
+    types = types.orderBy("rank").collect()
     assert [r["type"] for r in types] == ["builtin", "layer", "host", "tag"]
+    # Ranking the first items directly gives the same types, ranks and counts.
+    direct = cat.object_types(inp.catalog_items).orderBy("rank").collect()
+    assert list(map(tuple, direct)) == list(map(tuple, types))
 
 
 def test_search_rules_keeps_header_with_recount(spark, tables):
