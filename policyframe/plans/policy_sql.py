@@ -463,3 +463,51 @@ SELECT snapshot_id, policy, type,
        count(*) AS n_objects
 FROM catalog GROUP BY snapshot_id, policy, type
 """
+
+
+def _union_names(path: str) -> str:
+    """A union-typed field of ``doc`` (text, one object or a list) as a name list."""
+    return f"""CASE json_type(doc, '{path}')
+      WHEN 'ARRAY' THEN list_transform(CAST(doc -> '{path}' AS JSON[]),
+        lambda x: coalesce(x ->> '$.name',
+                           CASE WHEN json_type(x) = 'VARCHAR' THEN x ->> '$' END))
+      WHEN 'OBJECT' THEN [doc ->> '{path}.name']
+      WHEN 'NULL' THEN NULL
+      ELSE [doc ->> '{path}'] END"""
+
+
+FLATTEN_EXCLUSION_GROUPS_SQL = OBJECT_CATALOG_CTE + f"""
+SELECT snapshot_id, policy, uid, name, {_union_names('$.include')} AS include,
+       {_union_names('$.except')} AS "except"
+FROM cat WHERE type = 'group-with-exclusion'
+"""
+
+FLATTEN_ACCESS_ROLES_SQL = OBJECT_CATALOG_CTE + f"""
+SELECT snapshot_id, policy, uid, {_union_names('$.networks')} AS networks,
+       {_union_names('$.users')} AS users, {_union_names('$.machines')} AS machines,
+       {_union_names('$."remote-access-client"')} AS remote_access_client
+FROM cat WHERE type = 'access-role'
+"""
+
+FLATTEN_DATA_CENTERS_SQL = OBJECT_CATALOG_CTE + f"""
+SELECT snapshot_id, policy, uid, name, {_union_names('$."data-centers"')} AS data_centers
+FROM cat WHERE type = 'data-center-query'
+"""
+
+POPULATED_COLUMNS_SQL = OBJECT_CATALOG_CTE + """, counts AS (
+  SELECT snapshot_id, policy, type,
+         count(uid) AS c_uid, count(seq) AS c_seq, count(name) AS c_name,
+         count(type) AS c_type, count(members) AS c_members, count(tags) AS c_tags,
+         count(groups) AS c_groups, count(creator) AS c_creator,
+         count(creation_time) AS c_creation_time, count(last_modifier) AS c_last_modifier,
+         count(last_modify_time) AS c_last_modify_time,
+         count(validation_state) AS c_validation_state
+  FROM catalog GROUP BY snapshot_id, policy, type
+),
+long AS (
+  UNPIVOT counts ON COLUMNS('^c_') INTO NAME column_name VALUE n_values
+)
+SELECT snapshot_id, policy, type, substr(column_name, 3) AS column_name,
+       CAST(n_values AS BIGINT) AS n_values
+FROM long WHERE n_values > 0
+"""

@@ -72,6 +72,13 @@ CASES = {
     "object_rule_usage": (object_jobs.object_rule_usage, fleet_sql.OBJECT_RULE_USAGE_SQL),
     "object_catalog": (catalog_jobs.object_catalog, policy_sql.OBJECT_CATALOG_SQL),
     "object_types": (catalog_jobs.object_types, policy_sql.OBJECT_TYPES_SQL),
+    "flatten_exclusion_groups": (catalog_jobs.flatten_exclusion_groups,
+                                 policy_sql.FLATTEN_EXCLUSION_GROUPS_SQL),
+    "flatten_access_roles": (catalog_jobs.flatten_access_roles,
+                             policy_sql.FLATTEN_ACCESS_ROLES_SQL),
+    "flatten_data_centers": (catalog_jobs.flatten_data_centers,
+                             policy_sql.FLATTEN_DATA_CENTERS_SQL),
+    "populated_columns": (catalog_jobs.populated_columns, policy_sql.POPULATED_COLUMNS_SQL),
 }
 
 
