@@ -382,3 +382,28 @@ FROM objs o
 LEFT JOIN n_rules a ON a.snapshot_id = o.snapshot_id AND a.uid = o.uid
 LEFT JOIN n_pol b ON b.snapshot_id = o.snapshot_id AND b.uid = o.uid
 """
+
+# Nested membership by a depth-bounded recursive walk: a shortest path never
+# repeats a group, so the number of listed groups of the snapshot bounds it.
+TRANSITIVE_GROUP_MEMBERS_SQL = f"""
+WITH RECURSIVE objs AS {_OBJECTS},
+grp AS (SELECT * FROM objs WHERE kind = 'group' AND "offset" IS NOT NULL),
+edges AS (
+  SELECT g.snapshot_id, g.uid AS src,
+         CASE WHEN json_type(m.value) = 'OBJECT' THEN m.value ->> '$.uid'
+              ELSE m.value ->> '$' END AS dst
+  FROM grp g, json_each(g.doc, '$.members') m
+  WHERE json_type(g.doc, '$.members') = 'ARRAY'
+),
+bound AS (SELECT count(*) + 1 AS n FROM grp),
+reach(snapshot_id, start, node, depth) AS (
+  SELECT snapshot_id, src, dst, 1 FROM edges WHERE dst IS NOT NULL
+  UNION
+  SELECT r.snapshot_id, r.start, e.dst, r.depth + 1
+  FROM reach r JOIN edges e ON e.snapshot_id = r.snapshot_id AND e.src = r.node
+  WHERE e.dst IS NOT NULL AND r.depth < (SELECT n FROM bound)
+)
+SELECT snapshot_id, start AS group_uid, node AS member_uid, CAST(min(depth) AS INTEGER) AS depth
+FROM reach WHERE start <> node
+GROUP BY snapshot_id, start, node
+"""

@@ -511,3 +511,24 @@ SELECT snapshot_id, policy, type, substr(column_name, 3) AS column_name,
        CAST(n_values AS BIGINT) AS n_values
 FROM long WHERE n_values > 0
 """
+
+# Layers that reach themselves through inline-layer links, by a depth-bounded
+# recursive walk over the edges whose child layer is stored.
+INLINE_LAYER_CYCLES_SQL = POLICY_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """, edges AS (
+  SELECT DISTINCT n.snapshot_id, n.layer AS src, l.layer AS dst
+  FROM nodes n
+  JOIN layers l ON l.snapshot_id = n.snapshot_id AND l.layer_uid = n.r ->> '$."inline-layer"'
+  WHERE n.node_type = 'access-rule'
+),
+bound AS (SELECT count(*) + 1 AS n FROM layers),
+reach(snapshot_id, start, node, depth) AS (
+  SELECT snapshot_id, src, dst, 1 FROM edges
+  UNION
+  SELECT r.snapshot_id, r.start, e.dst, r.depth + 1
+  FROM reach r JOIN edges e ON e.snapshot_id = r.snapshot_id AND e.src = r.node
+  WHERE r.depth < (SELECT n FROM bound) AND r.start <> r.node
+)
+SELECT snapshot_id, start AS layer, CAST(min(depth) AS INTEGER) AS cycle_length
+FROM reach WHERE start = node
+GROUP BY snapshot_id, start
+"""

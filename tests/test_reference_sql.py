@@ -79,6 +79,9 @@ CASES = {
     "flatten_data_centers": (catalog_jobs.flatten_data_centers,
                              policy_sql.FLATTEN_DATA_CENTERS_SQL),
     "populated_columns": (catalog_jobs.populated_columns, policy_sql.POPULATED_COLUMNS_SQL),
+    "transitive_group_members": (object_jobs.transitive_group_members,
+                                 fleet_sql.TRANSITIVE_GROUP_MEMBERS_SQL),
+    "inline_layer_cycles": (policy_jobs.inline_layer_cycles, policy_sql.INLINE_LAYER_CYCLES_SQL),
 }
 
 
