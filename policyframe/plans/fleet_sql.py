@@ -271,16 +271,18 @@ SELECT o.snapshot_id, o.uid,
 FROM objs o LEFT JOIN derived d ON d.snapshot_id = o.snapshot_id AND d.uid = o.uid
 """
 
-# The common report of listed hosts: members named from the snapshot's listings.
-OBJECT_REPORT_SQL = f"""
+def object_report_sql(kind: str) -> str:
+    """The common report of listed objects of ``kind``: members named from the
+    snapshot's listings."""
+    return f"""
 WITH objs AS {_OBJECTS},
 lst AS (SELECT * FROM objs WHERE "offset" IS NOT NULL),
-hosts AS (SELECT * FROM lst WHERE kind = 'host'),
+rows AS (SELECT * FROM lst WHERE kind = '{kind}'),
 member_elems AS (
   SELECT h.snapshot_id, h.uid, CAST(e.key AS INTEGER) AS idx,
          CASE WHEN json_type(e.value) = 'OBJECT' THEN e.value ->> '$.name' END AS embedded,
          CASE WHEN json_type(e.value) <> 'OBJECT' THEN e.value ->> '$' END AS ref
-  FROM hosts h, json_each(h.doc, '$.members') e
+  FROM rows h, json_each(h.doc, '$.members') e
   WHERE json_type(h.doc, '$.members') = 'ARRAY'
 ),
 member_names AS (
@@ -302,7 +304,19 @@ SELECT h.snapshot_id, h.uid, h.name, h.type, h.doc ->> '$.comments' AS comments,
          AS mask_length,
        h.doc ->> '$."meta-info".creator' AS creator,
        h.doc ->> '$."meta-info"."last-modifier"' AS last_modifier
-FROM hosts h LEFT JOIN member_names n ON n.snapshot_id = h.snapshot_id AND n.uid = h.uid
+FROM rows h LEFT JOIN member_names n ON n.snapshot_id = h.snapshot_id AND n.uid = h.uid
+"""
+
+
+OBJECT_REPORT_SQL = object_report_sql('host')
+
+# The group report as CSV text cells: lists joined by newline, null as ''.
+RENDER_CELLS_SQL = f"""
+SELECT coalesce(snapshot_id, '') AS snapshot_id, coalesce(uid, '') AS uid,
+       coalesce(name, '') AS name, array_to_string(groups, chr(10)) AS groups,
+       array_to_string(tags, chr(10)) AS tags, array_to_string(members, chr(10)) AS members,
+       coalesce(CAST(mask_length AS VARCHAR), '') AS mask_length
+FROM ({object_report_sql('group')})
 """
 
 # UIDs that the eight reference lists of every stored rule name, per layer and rule.

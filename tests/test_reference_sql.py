@@ -82,6 +82,7 @@ CASES = {
     "transitive_group_members": (object_jobs.transitive_group_members,
                                  fleet_sql.TRANSITIVE_GROUP_MEMBERS_SQL),
     "inline_layer_cycles": (policy_jobs.inline_layer_cycles, policy_sql.INLINE_LAYER_CYCLES_SQL),
+    "render_cells": (object_jobs.render_cells, fleet_sql.RENDER_CELLS_SQL),
 }
 
 
