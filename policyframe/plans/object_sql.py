@@ -285,3 +285,44 @@ SELECT snapshot_id, uid, kind, name, type FROM objects WHERE name = 'Standard'
 UNION ALL
 SELECT snapshot_id, uid, 'package', name, type FROM packages WHERE name = 'Standard'
 """
+
+# The selectable fields of each listing: top-level keys by first appearance
+# (listing order, then key order), then the four audit fields not yet seen.
+DISCOVER_FIELDS_SQL = OBJECTS_CTE + """, listed AS (
+  SELECT *, CASE kind WHEN 'host' THEN 'show-hosts' WHEN 'network' THEN 'show-networks'
+                      WHEN 'group' THEN 'show-groups'
+                      WHEN 'simple-gateway' THEN 'show-simple-gateways'
+                      WHEN 'simple-cluster' THEN 'show-simple-clusters'
+                      WHEN 'updatable-object' THEN 'show-updatable-objects-repository-content'
+                      WHEN 'service' THEN 'show-services-' || protocol END AS command
+  FROM objects WHERE "offset" IS NOT NULL
+),
+keys AS (
+  SELECT snapshot_id, command, "offset", pos, unnest(json_keys(doc)) AS field,
+         generate_subscripts(json_keys(doc), 1) AS kpos
+  FROM listed
+),
+firsts_seen AS (
+  SELECT snapshot_id, command, field, min(("offset", pos, kpos)) AS seen
+  FROM keys GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, command ORDER BY seen) AS rank
+  FROM firsts_seen
+),
+tops AS (SELECT snapshot_id, command, max(rank) AS top FROM ranked GROUP BY ALL),
+audit AS (
+  SELECT * FROM (VALUES (0, 'last-modify-time'), (1, 'last-modifier'), (2, 'creation-time'),
+                        (3, 'creator')) a(i, field)
+),
+extra AS (
+  SELECT t.snapshot_id, t.command, a.field,
+         t.top + row_number() OVER (PARTITION BY t.snapshot_id, t.command ORDER BY a.i) AS rank
+  FROM tops t CROSS JOIN audit a
+  WHERE NOT EXISTS (SELECT 1 FROM firsts_seen f WHERE f.snapshot_id = t.snapshot_id
+                    AND f.command = t.command AND f.field = a.field)
+)
+SELECT snapshot_id, command, field, CAST(rank AS INTEGER) AS rank FROM ranked
+UNION ALL
+SELECT snapshot_id, command, field, CAST(rank AS INTEGER) FROM extra
+"""

@@ -532,3 +532,37 @@ SELECT snapshot_id, start AS layer, CAST(min(depth) AS INTEGER) AS cycle_length
 FROM reach WHERE start = node
 GROUP BY snapshot_id, start
 """
+
+# Policy rows whose root rules mention 'audit' in name, comments or tag names,
+# with the inline layers under them and their root headers, sizes recounted.
+SEARCH_RULES_SQL = POLICY_CTE + """, located AS (
+  SELECT rp.*, t.path, t.skey
+  FROM report rp JOIN tree t USING (snapshot_id, policy, position)
+),
+hits AS (
+  SELECT * FROM located
+  WHERE depth = 0 AND node_type = 'access-rule'
+    AND (contains(lower(rule_name), 'audit')
+         OR coalesce(contains(lower(r ->> '$.comments'), 'audit'), false)
+         OR coalesce(list_bool_or(list_transform(tags, lambda t: contains(lower(t), 'audit'))),
+                     false))
+),
+under AS (
+  SELECT l.* FROM located l
+  WHERE l.depth > 0 AND EXISTS (SELECT 1 FROM hits h WHERE h.snapshot_id = l.snapshot_id
+                                AND h.policy = l.policy AND h.path = l.path[1:3])
+),
+kept_sizes AS (
+  SELECT snapshot_id, policy, skey, count(*) AS n FROM hits WHERE skey IS NOT NULL GROUP BY ALL
+),
+kept_heads AS (
+  SELECT l.snapshot_id, l.policy, l.position, l.nr, l.rule_name, CAST(k.n AS INTEGER) AS size
+  FROM located l JOIN kept_sizes k USING (snapshot_id, policy, skey)
+  WHERE l.depth = 0 AND l.node_type = 'access-section'
+)
+SELECT snapshot_id, policy, position, nr, rule_name, section_size FROM hits
+UNION ALL
+SELECT snapshot_id, policy, position, nr, rule_name, section_size FROM under
+UNION ALL
+SELECT snapshot_id, policy, position, nr, rule_name, size FROM kept_heads
+"""

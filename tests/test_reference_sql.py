@@ -83,6 +83,8 @@ CASES = {
                                  fleet_sql.TRANSITIVE_GROUP_MEMBERS_SQL),
     "inline_layer_cycles": (policy_jobs.inline_layer_cycles, policy_sql.INLINE_LAYER_CYCLES_SQL),
     "render_cells": (object_jobs.render_cells, fleet_sql.RENDER_CELLS_SQL),
+    "search_rules": (policy_jobs.search_rules, policy_sql.SEARCH_RULES_SQL),
+    "discover_fields": (object_jobs.discover_fields, object_sql.DISCOVER_FIELDS_SQL),
 }
 
 
