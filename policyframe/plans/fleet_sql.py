@@ -421,3 +421,37 @@ SELECT snapshot_id, start AS group_uid, node AS member_uid, CAST(min(depth) AS I
 FROM reach WHERE start <> node
 GROUP BY snapshot_id, start, node
 """
+
+# What the writers report: records per written policy file, per written
+# snapshot file of the host report, objects per loaded snapshot.
+EXPORT_POLICY_CSV_SQL = POLICY_CTE + """
+SELECT snapshot_id, policy, count(*) AS records FROM report GROUP BY snapshot_id, policy
+"""
+
+EXPORT_OBJECTS_CSV_SQL = f"""
+SELECT snapshot_id, count(*) AS records FROM ({object_report_sql('host')}) GROUP BY snapshot_id
+"""
+
+SNAPSHOT_UPSERT_SQL = f"""
+SELECT snapshot_id, count(*) AS objects FROM {_OBJECTS}
+WHERE snapshot_id IN (SELECT snapshot_id FROM fw_snapshots)
+GROUP BY snapshot_id
+"""
+
+# The bounded preview of the host report: every row up to 100, else the first
+# 50 and the last 50 by snapshot, listing offset and position.
+PREVIEW_SQL = f"""
+WITH rows AS (
+  SELECT r.snapshot_id, r.uid, r.name, o."offset", o.pos
+  FROM ({object_report_sql('host')}) r
+  JOIN {_OBJECTS} o ON o.snapshot_id = r.snapshot_id AND o.uid = r.uid
+),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY snapshot_id, "offset", pos, uid) AS row_number,
+         count(*) OVER () AS total
+  FROM rows
+)
+SELECT row_number, snapshot_id, uid, name, total, total > 100 AS truncated
+FROM numbered
+WHERE total <= 100 OR row_number <= 50 OR row_number > total - 50
+"""

@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     # Parquet is about 300 MB of JSON for one task.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
+    # Checkpointed intermediate tables are removed once no DataFrame refers
+    # to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
