@@ -78,7 +78,7 @@ def policy_table(tree: DataFrame, gathered: DataFrame) -> DataFrame:
 
 
 def policy_report(table: DataFrame) -> DataFrame:
-    """The contract columns of the policy report."""
+    """The columns of the policy report: position, number, class, rule, matching cells, action, size."""
     return table.select(
         *ROW_KEY, "nr", "row_class", "rule_uid", "rule_name", "enabled",
         F.col("source_text").alias("source"), F.col("destination_text").alias("destination"),
