@@ -77,7 +77,7 @@ def policy_table(tree: DataFrame, gathered: DataFrame) -> DataFrame:
         "section_size", "rule")
 
 
-def policy_report(table: DataFrame) -> DataFrame:
+    """The policy report's columns: position, number, class, rule, cells, action, size."""
     """The columns of the policy report: position, number, class, rule, matching cells, action, size."""
     return table.select(
         *ROW_KEY, "nr", "row_class", "rule_uid", "rule_name", "enabled",
