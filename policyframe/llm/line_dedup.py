@@ -8,6 +8,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from policyframe.llm.common import blocks, kept
 
@@ -77,7 +78,7 @@ def _merged(runs: Sequence[DataFrame]) -> DataFrame:
 
 
 def dedup_lines(batches: Sequence[DataFrame], min_docs: int = 5, min_chars: int = 40,
-                runs: LineRuns | None = None) -> DataFrame:
+                runs: LineRuns | None = None, counts: bool = True) -> DataFrame:
     """The documents of all ``batches`` without the lines that many documents share.
 
     Lines are compared stripped of outer ASCII white space and lower-cased in
@@ -85,10 +86,10 @@ def dedup_lines(batches: Sequence[DataFrame], min_docs: int = 5, min_chars: int
     documents stays only in the largest ``doc_id`` that holds it. ``runs`` may
     bring the lines of earlier batches, which then count as well.
 
-    Returns ``doc_id``, ``text``, ``n_lines`` (before) and ``n_dropped``. A
-    null text is an empty one, which has one empty line. A row without
-    ``doc_id`` is neither counted nor changed. Rows of equal ``doc_id`` lose
-    and keep the same lines. Other columns are left out.
+    Returns ``doc_id``, ``text``, ``n_lines`` (before) and ``n_dropped``; or, without
+    ``counts``, the columns of ``batches``. A null text is an empty one, which
+    has one empty line. A row without ``doc_id`` is neither counted nor changed.
+    Rows of equal ``doc_id`` lose and keep the same lines.
     """
     runs = runs or LineRuns()
     keys = []
@@ -96,10 +97,13 @@ def dedup_lines(batches: Sequence[DataFrame], min_docs: int = 5, min_chars: int
         keys.append(kept(line_keys(batch, min_chars)))
         runs.add(keys[-1])
     repeated = runs.repeated(min_docs)
-    texts = batches[0].select("doc_id", "text")
-    held = keys[0]
+    docs, held = batches[0], keys[0]
     for batch, more in zip(batches[1:], keys[1:]):
-        texts, held = texts.union(batch.select("doc_id", "text")), held.union(more)
+        docs, held = docs.unionByName(batch), held.union(more)
+    names = ["doc_id"] if counts else docs.columns
+    # In a struct, columns of any name can't clash with those made here.
+    row = F.struct(*(name for name in names if name != "text"))
+    texts = docs.select("doc_id", "text", row.alias("row"))
     drops = (held.join(repeated, "key").where("doc_id < last")
              .groupBy("doc_id").agg(F.collect_set("key").alias("drops")))
 
@@ -116,13 +120,17 @@ def dedup_lines(batches: Sequence[DataFrame], min_docs: int = 5, min_chars: int
                 out.append(text)
                 dropped.append(before[-1] - len(lines))
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(out, pa.binary()).cast(pa.string()),
+                [batch.column("row"), pa.array(out, pa.binary()).cast(pa.string()),
                  pa.array(before, pa.int64()), pa.array(dropped, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_dropped"])
-
-    doc_id = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(drops, "doc_id", "left").mapInArrow(
-        run, f"doc_id {doc_id}, text string, n_lines bigint, n_dropped bigint")
+                ["row", "text", "n_lines", "n_dropped"])
+
+    kind = StructType([texts.schema["row"], StructField("text", StringType()),
+                       StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    cleaned = texts.join(drops, "doc_id", "left").mapInArrow(run, kind)
+    if counts:
+        return cleaned.select("row.doc_id", "text", "n_lines", "n_dropped")
+    return cleaned.select(*("text" if name == "text" else F.col("row")[name].alias(name)
+                            for name in names))
 
 
 def file_batches(spark: SparkSession, path: str, n: int = 4) -> list[DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ _SEGMENT = 1 << 20
 _FORMS = 500_000
 # Marks that may follow a word and are tokens of their own there.
 _MARKS = b".,;:!?"
-_STOPS = (b".", b"!", b"?", b'."', b'!"', b'?"', ".”".encode(), "。".encode(), "！".encode(),
-          "？".encode(), "…".encode())
+_STOPS = (b'."', b'!"', b'?"', ".”".encode(), "。".encode(), "！".encode(), "？".encode(),
+          "…".encode())
 # Stands between the words that are encoded in one call.
 _BETWEEN = "\x01"
 
@@ -41,50 +42,71 @@ class Forms(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.between = self._encoded([_BETWEEN])[0]
+        self.model = self.tokenizer.model
+        self.between = self._encoded(_BETWEEN)[0]
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
         self.words = {b"": 0}  # word 0 has no ids
         self.new_forms: list[tuple[int, int, bool]] = []
-        self.new_words: list[str] = []
+        self.new_words: list[bytes] = []
         self.forms = np.empty((0, 3), np.int64)  # word, mark, whether a sentence ends
-        self.ids, self.counts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.ids = np.empty(0, np.uint32)
+        self.places = np.zeros((1, 2), np.int64)  # of each word's ids: start, number
 
     def __missing__(self, form: bytes) -> int:
         self[form] = code = len(self)
-        stop = form.endswith(_STOPS)
-        if form[-1] in _MARKS and form[-2:-1].isalpha():
+        last = form[-1]
+        stop = last in b".!?" or (last > 127 or last == 34) and form.endswith(_STOPS)
+        if last in _MARKS and form[-2:-1].isalpha():
             self.new_forms.append((self._word(form[:-1]), self._word(form[-1:]), stop))
         else:
             self.new_forms.append((self._word(form), 0, stop))
         return code
 
     def _word(self, word: bytes) -> int:
-        code = self.words.setdefault(word, len(self.words))
-        if code == len(self.counts) + len(self.new_words):
-            self.new_words.append(word.decode())
+        code = self.words.get(word)
+        if code is None:
+            self.words[word] = code = len(self.words)
+            self.new_words.append(word)
         return code
 
-    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+    def _encoded(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, np.uint32)
+
+    def _file(self, words: list[int], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Notes where the ids of ``words`` lie in ``ids``, with ``gap`` ids between them."""
+        start = np.append(0, ends[:-1] + gap)
+        self.places[words] = np.stack((len(self.ids) + start, ends - start), 1)
+        self.ids = np.append(self.ids, ids)
 
     def _learn(self) -> None:
-        """Encodes the new words, many in a call, and files the new forms."""
-        for start in range(0, len(self.new_words), 512):
-            words = self.new_words[start:start + 512]
-            ids = self._encoded([f" {_BETWEEN} ".join(words)])[0]
-            ends = np.append(np.flatnonzero(ids == self.between[0]), len(ids))
+        """Encodes the new words and files the new forms."""
+        known = len(self.places)
+        self.places = np.append(self.places, np.zeros((len(self.new_words), 2), np.int64), 0)
+        plain, mixed, found = [], [], []
+        for i, word in enumerate(self.new_words, known):
+            if word.isalpha() and word.islower():  # ASCII letters need no preparation
+                plain.append(i)
+                found.append([token.id for token in self.model.tokenize(word.decode())])
+            else:
+                mixed.append(i)
+        if plain:
+            self._file(plain, np.fromiter(chain.from_iterable(found), np.uint32),
+                       np.cumsum(np.fromiter(map(len, found), np.int64, len(found))), 0)
+        for start in range(0, len(mixed), 512):  # many in a call
+            part = mixed[start:start + 512]
+            words = [self.new_words[i - known].decode() for i in part]
+            ids = self._encoded(f" {_BETWEEN} ".join(words))
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids))
             if len(ends) == len(words):
-                counts = np.diff(ends, prepend=-1) - 1
-                ids = np.delete(ids, ends[:-1])
+                self._file(part, ids, ends, 1)
             else:  # a word holds the character between words
-                each = self._encoded(words)
-                ids, counts = np.concatenate(each), [len(x) for x in each]
-            self.ids = np.append(self.ids, ids)
-            self.counts = np.append(self.counts, counts)
+                for i, word in zip(part, words):
+                    ids = self._encoded(word)
+                    self._file([i], ids, np.array([len(ids)]), 0)
         self.forms = np.append(self.forms, np.array(self.new_forms, np.int64).reshape(-1, 3), 0)
         self.new_words, self.new_forms = [], []
 
@@ -98,15 +120,14 @@ class Forms(dict):
             forms = (text if b"<|" in text else text.lower()).split()
             codes.append(np.fromiter(map(self.__getitem__, forms), np.int64, len(forms)))
         self._learn()
-        first = np.cumsum(self.counts) - self.counts
         for of in codes:
             forms = self.forms[of]
             words = forms[:, :2].ravel()
-            n = self.counts[words]
+            first, n = self.places[words].T
             ends = np.cumsum(n)
             total = int(ends[-1]) if len(ends) else 0
-            places = np.arange(total) + np.repeat(first[words] - ends + n, n)
-            yield self.ids[places], ends[1::2][forms[:, 2] > 0]
+            at = np.arange(total) + np.repeat(first - ends + n, n)
+            yield self.ids[at], ends[1::2][forms[:, 2] > 0]
 
 
 @dataclass

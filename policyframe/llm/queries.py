@@ -7,10 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyframe.llm.backoff import score_documents
 from policyframe.llm.decontaminate import contaminated, find_contamination
 from policyframe.llm.line_dedup import dedup_lines, file_batches
+from policyframe.llm.neighbours import nearest
 from policyframe.llm.packing import pack
+from policyframe.llm.quality import held_out, learn, score_quality
 from policyframe.llm.simhash import near_duplicates
+from policyframe.llm.span_dedup import dedup_spans
+from policyframe.llm.surrogates import replace_personal_data
+from policyframe.llm.url_filter import judge
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +55,39 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         contaminated().alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a bigram model of all documents."""
+    return score_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return dedup_spans(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that saw two thirds of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, learn(docs, _table(spark, tables_dir, "labels")))
+    score = F.col("quality_score")
+    return scored.select("doc_id", held_out().alias("held_out"), score.alias("score"),
+                         (score >= 0.5).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule of ``URL_RULES``."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge(_table(spark, tables_dir, "pages"), rules)
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "policyframe") -> DataFrame:
+    """Every document with personal data replaced; give a ``key`` of your own to keep it private."""
+    return replace_personal_data(_table(spark, tables_dir, "documents"), key)
