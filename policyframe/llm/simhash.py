@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.llm.common import blocks, kept, shuffle_partitions, spans
@@ -102,8 +102,9 @@ class GrayTree:
             every, some = np.bitwise_and.reduceat(every, first), np.bitwise_or.reduceat(some, first)
             self.levels.append((every, ~(every ^ some)))
 
-    def search(self, queries: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, lowest node) that differ in at most ``limit`` shared bits."""
+    def search(self, queries: np.ndarray, limit: int, equal: np.uint64
+               ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query, lowest node) that differ in at most ``limit`` shared bits, none in ``equal``."""
         pattern, shared = self.levels[-1]
         query = np.repeat(np.arange(len(queries)), len(pattern))
         node = np.tile(np.arange(len(pattern)), len(queries))
@@ -111,9 +112,9 @@ class GrayTree:
         above = np.zeros(len(node), np.uint64)
         for depth in range(len(self.levels) - 1, -1, -1):
             pattern, shared = self.levels[depth]
-            differ = differ + np.bitwise_count(
-                (queries[query] ^ pattern[node]) & shared[node] & ~above)
-            near = differ <= limit
+            new = (queries[query] ^ pattern[node]) & shared[node] & ~above
+            differ = differ + np.bitwise_count(new)
+            near = (differ <= limit) & (new & equal == 0)
             query, node, differ = query[near], node[near], differ[near]
             if depth:
                 below = len(self.levels[depth - 1][0])
@@ -140,25 +141,36 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
-def _in_groups(prints: DataFrame) -> DataFrame:
-    """``(grp, bits)``: distinct fingerprints in Gray order, cut into groups."""
+def _rotated(bits: Column, left: Column) -> Column:
+    return F.call_function("shiftleft", bits, left).bitwiseOR(
+        F.call_function("shiftrightunsigned", bits, 64 - left))
+
+
+def _in_groups(prints: DataFrame, width: int, turns: int) -> DataFrame:
+    """``(grp, bits)``: fingerprints, rotated by 0, 1.. times ``width`` bits, in Gray order, cut into groups.
+
+    The upper 8 bits of ``grp`` count the rotations.
+    """
     spark = prints.sparkSession
-    rank = F.col("bits")
-    for shift in (1, 2, 4, 8, 16, 32):
-        rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
-    size = max(GROUP_SIZE, -(-prints.count() // (MAX_GROUPS // 2)))
+    size = max(GROUP_SIZE, -(-turns * prints.count() // (MAX_GROUPS // 2)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        group, seen = TaskContext.get().partitionId() << 32, 0
+        part, seen = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            of = group + (seen + np.arange(batch.num_rows)) // size
+            of = part + (seen + np.arange(batch.num_rows)) // size
             seen += batch.num_rows
-            yield pa.record_batch([pa.array(of), batch.column("bits")], ["grp", "bits"])
+            turn = batch.column("turn").to_numpy().astype(np.int64)
+            yield pa.record_batch([pa.array((turn << 56) + of), batch.column("bits")], ["grp", "bits"])
 
-    ranked = prints.select("bits", rank.alias("rank"))
-    return kept(ranked.repartitionByRange(min(shuffle_partitions(spark), MAX_GROUPS // 2), "rank")
-                .sortWithinPartitions("rank").select("bits")
+    turned = (prints.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+              .select("turn", _rotated(F.col("bits"), F.col("turn") * width).alias("bits")))
+    rank = F.col("bits")
+    for shift in (1, 2, 4, 8, 16, 32):
+        rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
+    return kept(turned.withColumn("rank", rank)
+                .repartitionByRange(min(shuffle_partitions(spark), MAX_GROUPS // 4), "turn", "rank")
+                .sortWithinPartitions("turn", "rank").select("turn", "bits")
                 .mapInArrow(run, "grp bigint, bits bigint"))
 
 
@@ -166,32 +178,42 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
     """``(a, b)``: links that join all of ``prints(bits)`` at most ``distance`` bits apart.
 
     ``bits`` must be distinct. Not every close pair is listed, but a chain of
-    close pairs joins two fingerprints exactly if a chain of links does. Each
-    fingerprint goes only to the groups whose shared bits it nearly has.
+    close pairs joins two fingerprints exactly if a chain of links does.
+
+    Of ``distance`` + 1 blocks of bits, close fingerprints have one in common.
+    So there is an index for each block, rotated to the front, where they share
+    an upper node. Each fingerprint goes to the groups with its first block
+    whose other shared bits it nearly has: mostly to its own.
     """
-    grouped = _in_groups(prints)
+    turns = distance + 1
+    width = 64 // turns
+    equal = np.uint64(((1 << width) - 1) << (64 - width))
+    grouped = _in_groups(prints, width, turns)
     nodes = (grouped.groupBy("grp")
              .agg(F.bit_and("bits").alias("every"), F.bit_or("bits").alias("some"))
              .orderBy("grp").toArrow())  # MAX_GROUPS rows at most
-    groups = nodes["grp"].to_numpy()
-    if not len(groups):
-        return grouped.select(F.col("bits").alias("a"), F.col("bits").alias("b"))
     top = prints.sparkSession.sparkContext.broadcast(
-        (groups, *(nodes[c].to_numpy().view(np.uint64) for c in ("every", "some"))))
+        [nodes[c].to_numpy() for c in ("grp", "every", "some")])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, every, some = top.value
-        tree = GrayTree(every, some)
+        trees = {}
+        for turn in np.unique(groups >> 56):
+            own = groups >> 56 == turn
+            trees[turn] = groups[own], GrayTree(every[own].view(np.uint64), some[own].view(np.uint64))
         for batch in batches:
-            bits = batch.column("bits").to_numpy()
-            home = np.searchsorted(groups, batch.column("grp").to_numpy())
-            query, node = tree.search(bits.view(np.uint64), distance)
-            ahead = node >= home[query]  # of two groups, the earlier one's members travel
-            query, node = query[ahead], node[ahead]
-            yield pa.record_batch([pa.array(groups[node]), pa.array(bits[query]),
-                                   pa.array(node == home[query])], ["grp", "bits", "member"])
-
-    def link(table: pa.Table) -> pa.Table:
+            all_bits, of = batch.column("bits").to_numpy(), batch.column("grp").to_numpy()
+            for turn in np.unique(of >> 56):
+                own = of >> 56 == turn
+                bits, (groups, tree) = all_bits[own], trees[turn]
+                home = np.searchsorted(groups, of[own])
+                query, node = tree.search(bits.view(np.uint64), distance, equal)
+                ahead = node >= home[query]  # of two groups, the earlier one's members travel
+                query, node = query[ahead], node[ahead]
+                yield pa.record_batch([pa.array(groups[node]), pa.array(bits[query]),
+                                       pa.array(node == home[query])], ["grp", "bits", "member"])
+
+    def link(key: tuple, table: pa.Table) -> pa.Table:
         bits = table["bits"].to_numpy().view(np.uint64)
         member = table["member"].to_numpy()
         inside = bits[member]
@@ -199,13 +221,14 @@ def links(prints: DataFrame, distance: int = 2) -> DataFrame:
         every = np.concatenate((inside, bits[~member]))
         tree, a, b = GrayTree(inside, inside), [], []
         for start in range(0, len(every), 16_384):
-            query, node = tree.search(every[start:start + 16_384], distance)
+            query, node = tree.search(every[start:start + 16_384], distance, equal)
             other = query + start != node
             a.append(query[other] + start)
             b.append(node[other])
-        a, b = np.concatenate(a), np.concatenate(b)
-        root = _forest(a, b, len(every))
+        root = _forest(np.concatenate(a), np.concatenate(b), len(every))
         low = np.flatnonzero(root != np.arange(len(every)))
+        if back := width * (key[0].as_py() >> 56):
+            every = every >> np.uint64(back) | every << np.uint64(64 - back)
         every = every.view(np.int64)
         return pa.table({"a": every[low], "b": every[root[low]]})
 
