@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.llm.common import blocks, shared_folder, shuffle_partitions
+from policyframe.llm.common import blocks, map_texts, shared_folder, shuffle_partitions
 
 # Bytes of text whose n-grams are counted, sent and looked up together.
 BATCH_BYTES = 8 << 20
@@ -68,7 +68,7 @@ def _size(docs: DataFrame) -> tuple[int, int]:
             yield pa.record_batch([pa.array([sum(len(text.split()) for text in texts)]),
                                    pa.array([sum(map(len, texts))])], ["words", "size"])
 
-    total = docs.select("text").mapInArrow(run, "words bigint, size bigint").agg(
+    total = map_texts(docs.select("text"), run, "words bigint, size bigint").agg(
         F.sum("words"), F.sum("size")).first()
     return total[0] or 0, total[1] or 0
 

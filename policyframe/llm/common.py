@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Bytes of text that a task turns into Python words at once.
 BLOCK_BYTES = 4 << 20
+# Rows of an Arrow batch; Spark's own 10,000 may be hundreds of megabytes of text.
+BATCH_ROWS = 1000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +67,12 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def map_texts(rows: DataFrame, run: Callable, schema: str | StructType) -> DataFrame:
+    """``rows.mapInArrow``, with so few rows in a batch that long texts fit the memory of a task."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return rows.mapInArrow(run, schema)
+
+
 def spans(counts: np.ndarray) -> np.ndarray:
     """``0..counts[0]-1, 0..counts[1]-1, ...`` as one array."""
     total = int(counts.sum())

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.llm.common import blocks, shared_folder, spans
+from policyframe.llm.common import blocks, map_texts, shared_folder, spans
 
 # Benchmark text whose windows go to every task at once. A larger benchmark is
 # searched in as many passes as it takes.
@@ -104,7 +104,7 @@ def _word_counts(docs: DataFrame, codes: dict[bytes, int]) -> np.ndarray:
         held = np.flatnonzero(counts[:-1])
         yield pa.record_batch([pa.array(held), pa.array(counts[held])], ["code", "n"])
 
-    table = (docs.select("text").mapInArrow(run, "code bigint, n bigint")
+    table = (map_texts(docs.select("text"), run, "code bigint, n bigint")
              .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(len(codes) + 1, np.int64)
     counts[table["code"].to_numpy()] = table["n"].to_numpy()
@@ -149,8 +149,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13)
         if index.items:
             index.order(_word_counts(docs, index.codes))
         shared = docs.sparkSession.sparkContext.broadcast(vars(index))
-        rows = rows.mapInArrow(_search(shared, after is not None),
-                               f"doc_id {doc_id}, text string, {state}")
+        rows = map_texts(rows, _search(shared, after is not None),
+                         f"doc_id {doc_id}, text string, {state}")
         if after is not None:
             rows = rows.checkpoint()
         part = after

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from policyframe.llm.common import blocks, kept
+from policyframe.llm.common import blocks, kept, map_texts
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
@@ -37,7 +37,7 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
                 ["key", "doc_id"])
 
     doc_id = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key binary, doc_id {doc_id}")
+    return map_texts(rows, run, f"key binary, doc_id {doc_id}")
 
 
 class LineRuns:
@@ -126,7 +126,7 @@ def dedup_lines(batches: Sequence[DataFrame], min_docs: int = 5, min_chars: int
 
     kind = StructType([texts.schema["row"], StructField("text", StringType()),
                        StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    cleaned = texts.join(drops, "doc_id", "left").mapInArrow(run, kind)
+    cleaned = map_texts(texts.join(drops, "doc_id", "left"), run, kind)
     if counts:
         return cleaned.select("row.doc_id", "text", "n_lines", "n_dropped")
     return cleaned.select(*("text" if name == "text" else F.col("row")[name].alias(name)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from policyframe.llm.common import blocks, spans
+from policyframe.llm.common import blocks, map_texts, spans
 
 # What a cut costs, in tokens of padding: none between documents.
 SENTENCE_CUT = 8
@@ -266,7 +266,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2) ->
             yield _pieces(out, kind)
 
     doc_id = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {doc_id}, start bigint, length bigint, ids binary, "
+    return map_texts(rows, run, f"doc_id {doc_id}, start bigint, length bigint, ids binary, "
                                 "doc_tokens bigint, sequence_id bigint, offset bigint")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from policyframe.llm.common import blocks
+from policyframe.llm.common import blocks, map_texts
 
 # Documents that the model learns from: so many good ones and so many unlabelled ones at most.
 SAMPLE = 8000
@@ -107,7 +107,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
     # Twice ``sample`` ids are few enough to be broadcast.
     read = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text")
-    table = read.mapInArrow(run, "good boolean, row binary").toArrow()
+    table = map_texts(read, run, "good boolean, row binary").toArrow()
     rows = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32).reshape(-1, 256 + _OTHERS)
     good = table["good"].to_numpy()
     if not good.any() or good.all():
@@ -130,4 +130,4 @@ def score_quality(docs: DataFrame, model: Model, column: str = "quality_score")
             scores = pa.array(model.score(features(texts)), pa.float64())
             yield pa.record_batch([*batch.columns, scores], [*batch.schema.names, column])
 
-    return docs.mapInArrow(run, kind)
+    return map_texts(docs, run, kind)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.llm.common import blocks, kept, shuffle_partitions, spans
+from policyframe.llm.common import blocks, kept, map_texts, shuffle_partitions, spans
 from policyframe.llm.components import components
 
 # Fingerprints of a group of the index, at least; and groups at most, whose
@@ -75,7 +75,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
                                   ["doc_id", "bits"])
 
     doc_id = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {doc_id}, bits bigint")
+    return map_texts(rows, run, f"doc_id {doc_id}, bits bigint")
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:

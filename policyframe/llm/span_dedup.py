@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.llm.common import blocks, kept
+from policyframe.llm.common import blocks, kept, map_texts
 
 # Ends of sentences, with the white space after them; every line is one at least.
 _END = re.compile(rb"[.!?][\"')\]]*\s+|\n\s*|" + "。|！|？".encode())
@@ -75,7 +75,7 @@ def dedup_spans(docs: DataFrame) -> DataFrame:
                                    batch.column("doc_id").take(pa.array(of, pa.int64()))],
                                   ["key", "doc_id"])
 
-    held = kept(rows.where("doc_id is not null").mapInArrow(keys, f"key binary, doc_id {doc_id}"))
+    held = kept(map_texts(rows.where("doc_id is not null"), keys, f"key binary, doc_id {doc_id}"))
     repeated = (held.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                 .where("first < last").select("key", "first"))
     drops = (held.join(repeated, "key").where("doc_id > first")
@@ -101,5 +101,5 @@ def dedup_spans(docs: DataFrame) -> DataFrame:
                  pa.array(before, pa.int64()), pa.array(removed, pa.int64())],
                 ["doc_id", "text", "n_sentences", "n_removed"])
 
-    return rows.join(drops, "doc_id", "left").mapInArrow(
-        cut, f"doc_id {doc_id}, text string, n_sentences bigint, n_removed bigint")
+    return map_texts(
+        rows.join(drops, "doc_id", "left"), cut, f"doc_id {doc_id}, text string, n_sentences bigint, n_removed bigint")
