@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def list_len(c: Column) -> Column:
-    """Length of an array column, 0 when it is null."""
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
+def folded(c: Column) -> Column:
+    """Text without case, for comparisons: ``ß`` equals ``SS``, and all forms of sigma are one."""
+    return F.translate(F.replace(F.lower(F.upper(c)), F.lit("ß"), F.lit("ss")), "ς", "σ")
 
 
 def element_names(c: Column) -> Column:
@@ -49,7 +49,7 @@ def union_names(v: Column, path: str) -> Column:
                              F.when(F.schema_of_variant(e) == "STRING",
                                     F.try_variant_get(e, "$", "string"))))
     kind = F.schema_of_variant(field)
-    return (F.when(field.isNull() | (kind == "NULL"), F.lit(None).cast("array<string>"))
+    return (F.when(field.isNull() | (kind == "VOID"), F.lit(None).cast("array<string>"))
             .when(kind.startswith("ARRAY"), listed)
             .when(kind.startswith("OBJECT"), F.array(obj_name))
             .otherwise(F.array(as_text)))
@@ -79,6 +79,6 @@ def union_uids(v: Column, path: str) -> Column:
                           F.when(F.schema_of_variant(e) == "STRING",
                                  F.try_variant_get(e, "$", "string")))
 
-    return (F.when(field.isNull() | (kind == "NULL"), F.array().cast("array<string>"))
+    return (F.when(field.isNull() | (kind == "VOID"), F.array().cast("array<string>"))
             .when(kind.startswith("ARRAY"), F.transform(as_list, uid_of))
             .otherwise(F.array(uid_of(field))))

@@ -45,7 +45,7 @@ def fleet_inventory(objects: DataFrame, snapshots: DataFrame) -> DataFrame:
     o = objects.withColumn("_c", F.get_json_object("doc", "$.comments"))
     counts = o.groupBy("snapshot_id", "type").agg(
         F.count(F.lit(1)).alias("n_objects"),
-        F.count_if(F.col("_c").isNotNull() & (F.length(F.trim(F.col("_c"))) > 0))
+        F.count_if(F.col("_c").rlike(r"(?U)\S"))
         .alias("n_commented"))
     return counts.join(snapshots.select("snapshot_id", "server_name", "taken_at"),
                        "snapshot_id", "left").select(

@@ -10,13 +10,15 @@ longest shortest path, however large the graph.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.session import checkpoint_dir
 
 
-def shortest_paths(edges: DataFrame, group: list[str], max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, group: list[str]) -> DataFrame:
     """All pairs ``(start, node)`` joined by a path of one or more edges, with ``depth``:
     the fewest edges of such a path.
 
@@ -32,7 +34,7 @@ def shortest_paths(edges: DataFrame, group: list[str], max_rounds: int = 10_000)
     seen = frontier.checkpoint()
     frontier = seen
     hops = e.select(*group, F.col("src").alias("node"), F.col("dst").alias("next"))
-    for depth in range(2, max_rounds + 1):
+    for depth in itertools.count(2):
         step = (frontier.select(*group, "start", "node").join(hops, [*group, "node"])
                 .select(*group, "start", F.col("next").alias("node"))
                 .distinct())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.functions.columns import element_names, element_uid, is_bare_uid, union_uids
+from policyframe.functions.columns import (element_names, element_uid, folded, is_bare_uid,
+                                           union_uids)
 from policyframe.operators import graph
 from policyframe.operators.objects import listed
 from policyframe.operators.resolve import LIST_FIELDS
@@ -114,7 +115,7 @@ def rule_references(nodes: DataFrame) -> DataFrame:
 def dictionary_references(dictionary: DataFrame) -> DataFrame:
     """UIDs named by dictionary items: exclusion groups' include and except, access
     roles' networks, users, machines and remote-access clients, group members."""
-    v = F.parse_json("doc")
+    v = F.try_parse_json("doc")
     paths = ["$.include", "$.except", "$.networks", "$.users", "$.machines",
              "$.remote-access-client", "$.members"]
     uids = F.flatten(F.array(*[union_uids(F.col("_v"), p) for p in paths]))
@@ -127,7 +128,7 @@ def dictionary_references(dictionary: DataFrame) -> DataFrame:
 
 def package_references(packages: DataFrame) -> DataFrame:
     return (packages.select("snapshot_id",
-                            F.explode(union_uids(F.parse_json("doc"), "$.installation-targets"))
+                            F.explode(union_uids(F.try_parse_json("doc"), "$.installation-targets"))
                             .alias("ref"))
             .filter(F.col("ref").isNotNull()))
 
@@ -184,7 +185,7 @@ def duplicate_addresses(objects: DataFrame) -> DataFrame:
 
 def name_key() -> "F.Column":
     """A name compared ignoring case and outer white space."""
-    return F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""))
+    return folded(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""))
 
 
 def name_collisions(objects: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policyframe.functions.columns import element_names
+from policyframe.functions.columns import element_names, folded
 from policyframe.sources.objects import LISTING_KINDS, SERVICE_PROTOCOLS, with_fields
 
 KINDS = ("host", "network", "group", "service", "simple-gateway", "simple-cluster",
@@ -53,7 +53,7 @@ def lookup_by_name(objects: DataFrame, packages: DataFrame, name: str,
 
 
 def _contains_ci(c: Column, needle: str) -> Column:
-    return F.coalesce(F.contains(F.lower(c), F.lit(needle.lower())), F.lit(False))
+    return F.coalesce(F.contains(folded(c), folded(F.lit(needle))), F.lit(False))
 
 
 def search_objects(objects: DataFrame, text: str | None) -> DataFrame:

@@ -11,7 +11,7 @@ from policyframe.sources.packages import with_fields
 
 def package_targets(packages: DataFrame) -> DataFrame:
     """Each package's name, type, domain name and installation target names."""
-    p = with_fields(packages).withColumn("_v", F.parse_json("doc"))
+    p = with_fields(packages).withColumn("_v", F.try_parse_json("doc"))
     return p.select("snapshot_id", "uid", "name", "type",
                     F.col("p.domain.name").alias("domain_name"),
                     union_names(F.col("_v"), "$.installation-targets").alias("targets"))

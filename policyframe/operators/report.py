@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policyframe.functions.columns import folded
 from policyframe.operators.resolve import LIST_FIELDS, ROW_KEY, named_columns
 from policyframe.operators.sections import SECTION
 
@@ -105,10 +106,10 @@ def search_rules(table: DataFrame, text: str | None) -> DataFrame:
     """
     if not text:
         return table
-    needle = F.lit(text.lower())
+    needle = folded(F.lit(text))
 
     def has(c: Column) -> Column:
-        return F.coalesce(F.contains(F.lower(c), needle), F.lit(False))
+        return F.coalesce(F.contains(folded(c), needle), F.lit(False))
 
     root_rule = (F.col("depth") == 0) & ~is_header()
     hit = root_rule & (has(F.col("rule_name")) | has(F.col("rule.comments"))

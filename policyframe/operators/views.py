@@ -79,9 +79,9 @@ def report_value(field: str) -> Column:
     """One report field of an object as text; ``_m`` is its field map, ``o`` its parsed
     fields. Lists of embedded objects give their names, one per line."""
     if field in ("groups", "tags", "members"):
-        return F.when(F.map_contains_key("_m", F.lit(field)),
-                      F.array_join(element_names(F.col(f"o.{field}")), "\n")) \
-            .otherwise(F.lit(NOT_AVAILABLE))
+        names = F.array_join(element_names(F.col(f"o.{field}")), "\n")
+        return F.when(~F.map_contains_key("_m", F.lit(field)), F.lit(NOT_AVAILABLE)) \
+            .when(F.col(f"o.{field}").isNotNull(), names)
     if field == "subnet":
         return subnet()
     if field == "subnet-mask":

@@ -19,7 +19,7 @@ from policyframe.operators.tree import TREE_KEY
 from policyframe.plans.inputs import Inputs
 from policyframe.session import job_dir
 from policyframe.sinks import csv as csv_sink
-from policyframe.sinks.tables import read_if_exists, replace_partitions
+from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots
 from policyframe.sources import objects as obj
 from policyframe.sources.responses import read_table
 
@@ -30,7 +30,8 @@ POLICY_COLUMNS = ["position", "nr", "row_class", "rule_uid", "rule_name", "enabl
 def output_dir(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{job_dir(spark, job)}/{tag}"
 
 
@@ -58,7 +59,8 @@ def policy_text(inp: Inputs) -> DataFrame:
 def write_policy_csv(text: DataFrame, path: str) -> DataFrame:
     """Writes one CSV folder per snapshot and policy, checks the round trip and returns
     the records per policy read back from the files."""
-    csv_sink.write_partitioned_csv(text, path, TREE_KEY, ["position"])
+    # Positions are numbers written as text: shorter ones come first.
+    csv_sink.write_partitioned_csv(text, path, TREE_KEY, [F.length("position"), "position"])
     back = csv_sink.read_partitioned_csv(text.sparkSession, path, POLICY_COLUMNS, TREE_KEY)
     _round_trip(back, text.select(*TREE_KEY, *POLICY_COLUMNS))
     return back.groupBy(*TREE_KEY).agg(F.count(F.lit(1)).alias("records"))
@@ -119,7 +121,9 @@ def export_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     allo = cat.withColumn("dataset", F.lit("all_objects"))
 
     def write(df: DataFrame, mode: str) -> None:
-        df.write.mode(mode).partitionBy(*BUNDLE_KEY).format(fmt).save(path)
+        if fmt == "csv":
+            df = as_text(df, [c for c in df.columns if c not in BUNDLE_KEY])
+        df.repartition(*BUNDLE_KEY).write.mode(mode).partitionBy(*BUNDLE_KEY).format(fmt).save(path)
 
     write(pol, "overwrite")
     write(allo, "append")
@@ -188,7 +192,7 @@ def incremental_policy_export(spark: SparkSession, tables_dir: str,
     """
     base = output_dir(spark, "incremental_policy_export", tables_dir, out_dir)
     inp = Inputs(spark, tables_dir)
-    manifests = read_if_exists(spark, f"{base}/manifest")
+    manifests = read_if_exists(spark, f"{base}/manifest", MANIFEST_SCHEMA)
     if manifests is not None:
         last = manifests.agg(F.max("run")).first()[0]
         prev = manifests.filter(F.col("run") == last).drop("run")
@@ -208,7 +212,7 @@ def incremental_policy_export(spark: SparkSession, tables_dir: str,
                      "left_semi")
     manifest = kept.unionByName(fresh).withColumn("run", F.lit(run))
     manifest.write.mode("append").partitionBy("run").parquet(f"{base}/manifest")
-    done = spark.read.parquet(f"{base}/manifest").filter(F.col("run") == run)
+    done = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/manifest").filter(F.col("run") == run)
     return done.select(*TREE_KEY, "records", (F.col("export_run") == run).alias("written"))
 
 
@@ -234,8 +238,9 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
     touched = new.select("snapshot_id").distinct()
     if not touched.isEmpty():
         batch = responses.join(touched, "snapshot_id", "left_semi")
-        replace_partitions(obj.ingest_object_pages(batch), f"{base}/objects", ["snapshot_id"])
+        replace_snapshots(obj.ingest_object_pages(batch), touched, f"{base}/objects")
         new.write.mode("append").parquet(f"{base}/loaded")
     new.unpersist()
-    table = spark.read.parquet(f"{base}/objects")
+    table = read_snapshots(spark, f"{base}/objects", obj.OBJECT_SCHEMA).join(
+        listed_snaps, "snapshot_id", "left_semi")
     return table.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("objects"))

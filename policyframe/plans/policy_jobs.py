@@ -168,7 +168,7 @@ def stale_rules(spark: SparkSession, tables_dir: str,
     t = Inputs(spark, tables_dir).table_rows.filter(F.col("node_type") == sections.RULE)
     when = F.try_to_timestamp(F.col("last_modified"), F.lit("yyyy-MM-dd'T'HH:mmXX"))
     return (t.withColumn("last_modified_at", when)
-            .filter(F.col("last_modified_at") < F.to_timestamp(F.lit(cutoff)))
+            .filter(F.col("last_modified_at") < F.to_timestamp(F.lit(f"{cutoff} UTC")))
             .select(*KEY, "rule_uid", F.col("last_modified_at").alias("last_modified"),
                     "last_modifier"))
 
@@ -208,8 +208,8 @@ def rule_count_quantiles(spark: SparkSession, tables_dir: str,
                          quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of the number of rules per stored layer across the fleet."""
     inp = Inputs(spark, tables_dir)
-    sizes = (inp.nodes.filter(F.col("node_type") == sections.RULE)
-             .groupBy("snapshot_id", "layer").agg(F.count(F.lit(1)).alias("n")))
+    sizes = inp.nodes.groupBy("snapshot_id", "layer").agg(
+        F.count_if(F.col("node_type") == sections.RULE).alias("n"))
     qs = F.array(*[F.lit(q) for q in quantiles])
     agg = sizes.agg(F.percentile_approx("n", qs, 10000).alias("v"),
                     F.count(F.lit(1)).alias("n_layers"))

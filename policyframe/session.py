@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -17,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.shuffle.partitions": "8",
     # Response rows are JSON texts that compress about tenfold and are parsed
     # field by field, so input splits are kept small: a split of 32 MB of
     # Parquet is about 300 MB of JSON for one task.
@@ -55,17 +53,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="policyframe-ckpt-")
     sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().replace("file:", "", 1).rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for the state of one named job under the checkpoint folder."""
-    path = os.path.join(checkpoint_dir(spark), name)
-    return path
+    """A folder for the state of one named job, the same for every session.
+
+    Spark makes a new folder for the checkpoints of each context inside the
+    configured one, so state that must outlive a session lies beside it.
+    """
+    own = checkpoint_dir(spark)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or own.rpartition('/')[0]).rstrip('/')}/{name}"

@@ -15,11 +15,24 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrites only the partitions present in ``df`` (dynamic partition overwrite).
+def replace_snapshots(objects: DataFrame, touched: DataFrame, path: str) -> None:
+    """Replaces the objects of every snapshot in ``touched(snapshot_id)``.
 
-    Rewriting a snapshot is idempotent, so a run stopped midway is repaired
-    by running it again.
+    Dynamic overwrite only replaces partitions that get a row, so each touched
+    snapshot also gets one without ``uid``: one that has lost its last object is
+    emptied too. :func:`read_snapshots` leaves these rows out. Rewriting a
+    snapshot is idempotent, so a run stopped midway is repaired by running it
+    again.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    marks = touched.select("snapshot_id").distinct()
+    rows = objects.unionByName(marks, allowMissingColumns=True)
+    (rows.repartition("snapshot_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path))
+
+
+def read_snapshots(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The objects that :func:`replace_snapshots` keeps at ``path``; none if it never ran."""
+    stored = read_if_exists(spark, path, schema)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored.where("uid is not null")

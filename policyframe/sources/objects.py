@@ -63,6 +63,11 @@ def service_protocol() -> Column:
                   F.expr("substring(command, 15)"))
 
 
+# The rows of ``ingest_object_pages``, for tables that keep them.
+OBJECT_SCHEMA = ("snapshot_id STRING, kind STRING, protocol STRING, uid STRING, name STRING, "
+                 "type STRING, offset BIGINT, pos INT, doc STRING")
+
+
 def object_pages(responses: DataFrame) -> DataFrame:
     """200 listing pages, one copy per request, with their objects as JSON texts."""
     listing = responses.filter((F.col("status") == 200) & listing_kind().isNotNull())

@@ -111,8 +111,9 @@ def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paged requests of all three tables with their cursors, one row per request.
 
-    ``ok`` tells whether the request has a 200 answer with cursors; ``to`` is
-    that of its newest such answer and ``total`` the largest any answer gave.
+    ``ok`` tells whether the request has a 200 answer with cursors, ``failed``
+    that it has no 200 answer at all; ``to`` is that of its newest answer with
+    cursors and ``total`` the largest any answer gave.
     """
     resp = (all_responses(spark, tables_dir)
             .filter(~F.col("command").isin(*LOOKUP_COMMANDS))
@@ -120,13 +121,14 @@ def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "status", "fetched_at", "response_id",
                     F.from_json("body", schemas.CURSOR).alias("page")))
     has_cursor = (F.col("status") == 200) & F.col("page.total").isNotNull()
-    considered = resp.filter((F.col("status") != 200) | F.col("page.total").isNotNull())
     ordering = F.when(has_cursor, newest_order())
-    return (considered
+    return (resp
             .groupBy("snapshot_id", "command", "req_name", "req_offset")
-            .agg(F.max(has_cursor).alias("ok"),
+            .agg(F.max(has_cursor).alias("ok"), (F.max(F.col("status") == 200) == F.lit(False)).alias("failed"),
+                 F.max((F.col("status") != 200) | F.col("page.total").isNotNull()).alias("paged"),
                  F.max_by(F.col("page.to"), ordering).alias("to"),
-                 F.max(F.when(has_cursor, F.col("page.total"))).alias("total")))
+                 F.max(F.when(has_cursor, F.col("page.total"))).alias("total"))
+            .filter("paged").drop("paged"))
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,14 +155,14 @@ def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         how="left",
     ).select(good["*"], F.coalesce(starts["has_next"], F.lit(False)).alias("has_next"))
     per_page = linked.select(
-        *listing, "req_offset", "to", "total", "has_next", F.lit(True).alias("ok"))
-    failed = pages.filter(~F.col("ok")).select(
+        *listing, "req_offset", "to", "total", "has_next", "ok", "failed")
+    without = pages.filter(~F.col("ok")).select(
         *listing, "req_offset", F.lit(None).cast("bigint").alias("to"),
         F.lit(None).cast("bigint").alias("total"), F.lit(False).alias("has_next"),
-        F.lit(False).alias("ok"))
-    rows = per_page.unionByName(failed)
+        "ok", "failed")
+    rows = per_page.unionByName(without)
     agg = rows.groupBy(*listing).agg(
-        F.max(~F.col("ok")).alias("failed"),
+        F.max("failed").alias("failed"),
         F.count_if("ok").cast("int").alias("n_pages"),
         F.sum(F.when(F.col("ok"), F.col("to") - F.col("req_offset"))).alias("n_items"),
         F.max("total").alias("total"),

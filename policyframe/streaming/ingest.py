@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyframe.plans.exports import output_dir
-from policyframe.sinks.tables import replace_partitions
+from policyframe.sinks.tables import read_snapshots, replace_snapshots
 from policyframe.sources import objects as obj
 
 RESPONSE_SCHEMA = ("response_id BIGINT, snapshot_id STRING, command STRING, req_name STRING, "
@@ -24,7 +24,7 @@ RESPONSE_SCHEMA = ("response_id BIGINT, snapshot_id STRING, command STRING, req_
                    "body STRING")
 
 
-def start_ingest(spark: SparkSession, source: str, base: str, max_files: int = 1,
+def start_ingest(spark: SparkSession, source: str, base: str, max_files: int = 1000,
                  source_root: str | None = None):
     """Starts the stream from the response files at ``source`` (a folder, a file or a
     glob); state lives under ``base``. ``source_root`` is the folder that holds them
@@ -40,7 +40,7 @@ def start_ingest(spark: SparkSession, source: str, base: str, max_files: int = 1
         stored = (spark.read.schema(RESPONSE_SCHEMA).parquet(store)
                   .join(touched, "snapshot_id", "left_semi")
                   .dropDuplicates(["response_id"]))
-        replace_partitions(obj.ingest_object_pages(stored), target, ["snapshot_id"])
+        replace_snapshots(obj.ingest_object_pages(stored), touched, target)
 
     reader = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", max_files)
     if source_root:
@@ -59,4 +59,4 @@ def response_stream_ingest(spark: SparkSession, tables_dir: str,
     root = tables_dir.rstrip("/")
     query = start_ingest(spark, f"{root}/object_responses*.parquet", base, source_root=root)
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/objects").select(*obj.OBJECT_COLUMNS)
+    return read_snapshots(spark, f"{base}/objects", obj.OBJECT_SCHEMA).select(*obj.OBJECT_COLUMNS)

@@ -1,6 +1,8 @@
 """Writers: CSV round trips, bundles, and the incremental jobs across reruns."""
 
+import datetime as dt
 import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -20,10 +22,8 @@ def test_csv_round_trip_of_awkward_cells(spark, tmp_path):
     back = csv_sink.read_partitioned_csv(spark, path, ["n", "a", "b", "c", "d", "e"], ["g"])
     got = sorted(tuple(r) for r in back.fillna("").select("g", "n", "a", "b", "c", "d", "e").collect())
     assert got == sorted(cells_as_text(cells))
-    files = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/g=k/*.csv"))]
-    assert all(t.startswith("n;a;b;c;d;e\n") for t in files)
-    text = "".join(files)
-    assert '"a;b"' in text and '"l1\nl2"' in text and '" ""q"" "' in text
+    files = [open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{path}/g=k/part-*"))]
+    assert files == ['n;a;b;c;d;e\n1;"a;b";" ""q"" ";"l1\nl2";ü;\n2;x;"  ";y;z;w\n']
 
 
 def cells_as_text(cells):
@@ -88,3 +88,56 @@ def test_search_rules_on_real_tables_keeps_headers(spark):
     kept = policy_jobs.search_rules(spark, folder, "audit")
     heads = kept.filter(F.col("nr") == "section").collect()
     assert all(r["section_size"] >= 1 for r in heads)
+
+
+def response(i, uids, snapshot="0012", total=None):
+    return {"response_id": i, "snapshot_id": snapshot, "command": "show-hosts", "req_offset": 0,
+            "body": {"from": 1, "to": len(uids), "total": len(uids) if total is None else total,
+                     "objects": [{"uid": u, "name": u, "type": "host"} for u in uids]}}
+
+
+def test_objects_follow_emptied_and_delisted_snapshots(spark, tables, tmp_path):
+    day = dt.datetime(2025, 1, 1)
+    snaps = [("0012", "fw1", "D", day, None, "c", None), ("s2", "fw2", "D", day, None, "c", None)]
+    out = str(tmp_path / "up")
+
+    def run(objects, snapshots, name):
+        folder = f"{tmp_path}/{name}"
+        os.rename(tables(objects=objects, snapshots=snapshots), folder)
+        return sorted(map(tuple, exports.snapshot_upsert(spark, folder, out).collect()))
+
+    first = [response(1, ["a", "b"]), response(2, ["c"], "s2")]
+    assert run(first, snaps, "one") == [("0012", 2), ("s2", 1)]
+    # A newer answer to the same request finds the snapshot empty; then s2 is no longer listed.
+    later = dict(response(3, []), fetched_at=day)
+    assert run([*first, later], snaps, "two") == [("s2", 1)]
+    assert run([*first, later], snaps[:1], "three") == []
+
+
+def test_job_state_is_found_by_the_next_session(spark):
+    from policyframe.session import checkpoint_dir, job_dir
+    before = job_dir(spark, "upsert")
+    root = checkpoint_dir(spark).rpartition("/")[0]
+    spark.sparkContext.setCheckpointDir(root)  # as a new session with the same setting does
+    assert job_dir(spark, "upsert") == before
+
+
+def test_null_lists_and_repeated_keys(spark):
+    from policyframe.functions.columns import folded, union_names
+    docs = [(1, '{"t": null}'), (2, '{"t": "x"}'), (3, '{"t": [{"name": "y"}, "z"]}'), (4, '{"t": 1, "t": 2}'), (5, "{}")]
+    df = spark.createDataFrame(docs, "i int, doc string")
+    got = {r.i: r.v for r in df.select("i", union_names(F.try_parse_json("doc"), "$.t").alias("v")).collect()}
+    assert got == {1: None, 2: ["x"], 3: ["y", "z"], 4: None, 5: None}
+    words = spark.createDataFrame([("STRASSE", "straße"), ("ΟΔΟΣ", "οδος"), ("ΟΔΟΣ", "οδοσ")], "a string, b string")
+    assert words.where(folded(F.col("a")) == folded(F.col("b"))).count() == 3
+
+
+def test_coverage_fails_only_without_any_answer(spark, tables):
+    from policyframe.sources.responses import page_coverage
+    # One page was answered without cursors after a failure, the other never.
+    folder = tables(objects=[
+        {"command": "show-hosts", "req_offset": 0, "status": 500, "body": {"code": "x"}},
+        {"command": "show-hosts", "req_offset": 0, "body": {}},
+        {"command": "show-groups", "req_offset": 0, "status": 500, "body": {"code": "x"}}])
+    got = {r["command"]: r["status"] for r in page_coverage(spark, folder).collect()}
+    assert got == {"show-hosts": "incomplete", "show-groups": "failed"}
