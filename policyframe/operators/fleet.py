@@ -228,3 +228,13 @@ def rules_per_target(objects: DataFrame, nodes: DataFrame) -> DataFrame:
     return (installs.join(targets, ["snapshot_id", "target_uid"])
             .groupBy("snapshot_id", "target_uid", "target_name", "layer")
             .agg(F.count(F.lit(1)).alias("n_rules"), F.count_if("on").alias("n_enabled")))
+
+
+def host_address_drift(hosts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Hosts in two consecutive snapshots of a server whose IPv4 address differs, absent ones too."""
+    items = hosts.select("snapshot_id", "uid", "name",
+                         F.get_json_object("doc", "$.ipv4-address").alias("address"))
+    both = _compare(items, consecutive(snapshots), ["uid"]).where("n_here and o_here")
+    return both.where(~F.col("n_address").eqNullSafe(F.col("o_address"))).select(
+        "snapshot_id", "previous_snapshot_id", "uid", F.col("n_name").alias("name"),
+        F.col("o_address").alias("old_address"), F.col("n_address").alias("new_address"))

@@ -175,3 +175,14 @@ def kind_command(kind: str) -> str:
         if k == kind:
             return command
     raise ValueError(kind)
+
+
+def service_port_conflicts(objects: DataFrame) -> DataFrame:
+    """Services of one snapshot, protocol and port text that bear two or more names."""
+    services = services_by_protocol(objects, SERVICE_PROTOCOLS).dropna(subset=["port", "name"])
+    same = services.groupBy("snapshot_id", "protocol", "port").agg(
+        F.array_sort(F.collect_set(F.struct("uid", "name"))).alias("s"),
+        F.min("name").alias("first"), F.max("name").alias("last"))
+    return same.where("first != last").select(
+        "snapshot_id", "protocol", "port", F.size("s").cast("bigint").alias("n_services"),
+        F.col("s.uid").alias("uids"), F.col("s.name").alias("names"))

@@ -60,3 +60,30 @@ def package_summary(packages: DataFrame) -> DataFrame:
         "snapshot_id", "package_uid", F.col("name").alias("package_name"),
         F.col("package_domain").alias("domain_name"), "targets", "role", "position",
         "layer_name", "layer_uid")
+
+
+def install_matrix(packages: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per package and gateway or cluster it installs on.
+
+    ``targets`` are the snapshot's listed ones (``snapshot_id``, ``uid``, ``name``);
+    a package for ``all`` installs on each, and others may name unlisted ones.
+    """
+    path, item = "$.installation-targets", "struct<uid:string,name:string>"
+    v = F.try_parse_json("doc")
+    named = F.coalesce(F.try_variant_get(v, path, f"array<{item}>"),
+                       F.array(F.try_variant_get(v, path, item)))
+    rows = packages.select("snapshot_id", F.col("uid").alias("package_uid"), F.col("name").alias("package_name"),
+                           F.coalesce(F.try_variant_get(v, path, "string") == "all", F.lit(False))
+                           .alias("installs_on_all"), named.alias("named"))
+    known = targets.select("snapshot_id", F.col("uid").alias("target_uid"), F.col("name").alias("listed_name"),
+                           F.lit(True).alias("listed"))
+    every = rows.where("installs_on_all").join(known, "snapshot_id").withColumn(
+        "own_name", F.lit(None).cast("string"))
+    some = (rows.where("not installs_on_all").withColumn("t", F.explode("named")).where("t.uid is not null")
+            .groupBy("snapshot_id", "package_uid", "package_name", "installs_on_all",
+                     F.col("t.uid").alias("target_uid")).agg(F.min("t.name").alias("own_name"))
+            .join(known, ["snapshot_id", "target_uid"], "left"))
+    columns = ["snapshot_id", "package_uid", "target_uid", "package_name",
+               F.coalesce("listed_name", "own_name").alias("target_name"),
+               F.coalesce("listed", F.lit(False)).alias("listed"), "installs_on_all"]
+    return every.select(*columns).union(some.select(*columns))

@@ -214,3 +214,30 @@ def preview(report: DataFrame, n: int = 100) -> DataFrame:
     return parts.select(F.col("row_number").cast("bigint"), "snapshot_id", "uid", "name",
                         F.lit(total).cast("bigint").alias("total"),
                         F.lit(total > n).alias("truncated"))
+
+
+def object_fields(objects: DataFrame, rows: DataFrame, fields) -> DataFrame:
+    """``snapshot_id`` and the chosen fields, as text, of the objects in ``rows(snapshot_id, uid)``.
+
+    ``groups``, ``tags`` and ``members`` are names, one per line. An unknown
+    field is an error that lists the allowed ones.
+    """
+    allowed = selectable_fields(objects)
+    chosen = parse_field_list(fields) or allowed
+    if unknown := [f for f in chosen if f not in allowed and f not in ("groups", "tags", "members")]:
+        raise ValueError(f"unknown field(s) {unknown}; allowed: {', '.join(allowed)}")
+    found = _with_maps(objects.join(rows.select("snapshot_id", "uid").distinct(),
+                                    ["snapshot_id", "uid"], "left_semi"))
+    if "members" in chosen:
+        members = membership.resolve_members(found, known=listed(objects)).select(
+            "snapshot_id", "uid", F.array_join("members", "\n").alias("_members"))
+        found = found.join(members, ["snapshot_id", "uid"], "left")
+
+    def value(field: str) -> Column:
+        if field == "members":
+            return F.coalesce("_members", F.lit(""))
+        if field in ("groups", "tags"):
+            return F.array_join(element_names(F.col(f"o.{field}")), "\n")
+        return report_value(field)
+
+    return found.select("snapshot_id", *[value(f).alias(f) for f in chosen])

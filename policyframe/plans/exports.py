@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyframe.functions.columns import text_cell
-from policyframe.operators import catalog, report, views
+from policyframe.operators import catalog, membership, report, views
+from policyframe.operators.objects import listed, normalise_kind, search_objects
 from policyframe.operators.tree import TREE_KEY
 from policyframe.plans.inputs import Inputs
 from policyframe.session import job_dir
 from policyframe.sinks import csv as csv_sink
 from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots
 from policyframe.sources import objects as obj
-from policyframe.sources.responses import read_table
+from policyframe.sources.responses import page_coverage, read_table
 
 POLICY_COLUMNS = ["position", "nr", "row_class", "rule_uid", "rule_name", "enabled", "source",
                   "destination", "service", "action", "section_size"]
@@ -244,3 +245,58 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
     table = read_snapshots(spark, f"{base}/objects", obj.OBJECT_SCHEMA).join(
         listed_snaps, "snapshot_id", "left_semi")
     return table.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("objects"))
+
+
+def incomplete_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layers of each policy, inline ones included, whose stored pages don't cover the whole layer."""
+    return _incomplete(Inputs(spark, tables_dir))
+
+
+def _incomplete(inp: Inputs) -> DataFrame:
+    coverage = page_coverage(inp.spark, inp.tables_dir).where(
+        "command = 'show-access-rulebase' and status in ('failed', 'incomplete')")
+    layers = inp.occurrences.select(*TREE_KEY, "layer").distinct()
+    return layers.join(coverage.withColumnRenamed("req_name", "layer"), ["snapshot_id", "layer"]).select(
+        *TREE_KEY, "layer", "status", "n_items", "total")
+
+
+def full_policy_export(spark: SparkSession, tables_dir: str, text: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Writes whole policies, or only the rules matching ``text``, with all 22 report columns.
+
+    One CSV per snapshot and policy goes to ``policies``, and the layers with
+    missing pages to ``missing_pages``. Returns the written rows.
+    """
+    path = output_dir(spark, "full_policy_export", tables_dir, out_dir)
+    inp = Inputs(spark, tables_dir)
+    rows = report.rule_rows(report.search_rules(inp.table_rows, text)).drop("section_size")
+    rows = rows.withColumn("rule_uid", F.when(F.col("nr") != "section", F.col("rule_uid")))
+    columns = [name for _, name in report.POLICY_HEADERS]
+    cells = inp.keep(as_text(rows, columns).select(*TREE_KEY, "position", *columns))
+    # The position orders the file but is no column of it.
+    csv_sink.write_partitioned_csv(cells, f"{path}/policies", TREE_KEY, ["position"], leave_out=["position"],
+                                   headers={name: header for header, name in report.POLICY_HEADERS})
+    _incomplete(inp).write.mode("overwrite").parquet(f"{path}/missing_pages")
+    return cells.withColumnsRenamed({"install_on": "policy_target", "rule_uid": "rule_id"})
+
+
+def filtered_object_export(spark: SparkSession, tables_dir: str, kind: str = "unused-objects",
+                           text: str | None = None, fields="name,uid,comments",
+                           out_dir: str | None = None) -> DataFrame:
+    """Writes one kind of object, or the unused ones, with chosen fields, as one CSV per snapshot.
+
+    With ``text`` only objects whose name, tags or comments hold it are kept.
+    Returns the written rows.
+    """
+    path = output_dir(spark, f"filtered_object_export_{kind}", tables_dir, out_dir)
+    inp = Inputs(spark, tables_dir)
+    if kind == "unused-objects":
+        rows = membership.unused_objects(inp.objects, inp.nodes, inp.dictionary, inp.packages)
+    else:
+        rows = listed(inp.objects).filter(F.col("kind") == normalise_kind(kind))
+    if text:
+        rows = rows.join(search_objects(inp.objects, text), ["snapshot_id", "uid"], "left_semi")
+    cells = inp.keep(views.object_fields(inp.objects, rows, fields))
+    order = [c for c in cells.columns if c != "snapshot_id"]
+    csv_sink.write_partitioned_csv(cells, path, ["snapshot_id"], order)
+    return cells

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from policyframe.operators import fleet
 from policyframe.plans.inputs import Inputs
+from policyframe.sources import objects as obj
 from policyframe.sources import responses
 
 
@@ -120,3 +121,11 @@ def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("n_responses", "n_failed", "n_incomplete", "n_objects", "n_layers",
                     "n_packages")])
+
+
+def host_address_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts whose IPv4 address changed between consecutive snapshots, audit collections included."""
+    read = lambda name: responses.read_table(spark, tables_dir, name)
+    snapshots = read("fw_snapshots").unionByName(read("audit_snapshots"))
+    stored = read("object_responses").unionByName(read("audit_responses")).where("command = 'show-hosts'")
+    return fleet.host_address_drift(obj.ingest_object_pages(stored), snapshots)

@@ -140,3 +140,6 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return membership.name_collisions(Inputs(spark, tables_dir).objects)
 
 
+def service_port_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services that share snapshot, protocol and port under different names."""
+    return objects.service_port_conflicts(Inputs(spark, tables_dir).objects)

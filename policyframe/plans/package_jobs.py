@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policyframe.operators import packages as pk
+from policyframe.operators.objects import listed
 from policyframe.plans.inputs import Inputs
 from policyframe.sources.packages import PACKAGE_COLUMNS
 
@@ -27,3 +28,10 @@ def package_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def package_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per package layer: the package's domain and targets and the layer's role."""
     return pk.package_summary(Inputs(spark, tables_dir).packages)
+
+
+def package_install_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which packages install on which gateway or cluster, per snapshot."""
+    inp = Inputs(spark, tables_dir)
+    targets = listed(inp.objects).where("kind in ('simple-gateway', 'simple-cluster')")
+    return pk.install_matrix(inp.packages, targets)
