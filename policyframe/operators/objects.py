@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.functions.columns import element_names, folded
-from policyframe.sources.objects import LISTING_KINDS, SERVICE_PROTOCOLS, with_fields
+from policyframe.sources.objects import SERVICE_PROTOCOLS, with_fields
 
 KINDS = ("host", "network", "group", "service", "simple-gateway", "simple-cluster",
          "updatable-object")
@@ -170,13 +170,6 @@ def name_lists(objects: DataFrame) -> DataFrame:
                     element_names(F.col("o.members")).alias("members"))
 
 
-def kind_command(kind: str) -> str:
-    for command, k in LISTING_KINDS.items():
-        if k == kind:
-            return command
-    raise ValueError(kind)
-
-
 def service_port_conflicts(objects: DataFrame) -> DataFrame:
     """Services of one snapshot, protocol and port text that bear two or more names."""
     services = services_by_protocol(objects, SERVICE_PROTOCOLS).dropna(subset=["port", "name"])

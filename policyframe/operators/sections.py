@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe.operators.ordering import document_rank
-from policyframe.sources import rulebase as rb
 
 RULE = "access-rule"
 SECTION = "access-section"
@@ -110,7 +109,3 @@ def section_sizes(entries: DataFrame) -> DataFrame:
     return merged.filter(F.col("section_key").isNotNull()).select(
         "snapshot_id", "layer", "section_key", "name", "size",
         F.col("first_position").cast("int").alias("first_position"))
-
-
-def nodes_from_pages(pages: DataFrame) -> DataFrame:
-    return layer_nodes(rb.entries(pages))

@@ -17,10 +17,16 @@ def fleet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.fleet_inventory(inp.objects, inp.snapshots)
 
 
+def _latest(inp: Inputs) -> DataFrame:
+    """The objects of every server's latest snapshot; no other snapshot's answers are parsed."""
+    latest = fleet.latest_snapshots(inp.snapshots).select("snapshot_id")
+    return obj.ingest_object_pages(inp.table("object_responses").join(latest, "snapshot_id", "left_semi"))
+
+
 def latest_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each server's objects from its most recent snapshot."""
     inp = Inputs(spark, tables_dir)
-    return fleet.latest_objects(inp.objects, inp.snapshots)
+    return fleet.latest_objects(_latest(inp), inp.snapshots)
 
 
 def object_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,20 +43,20 @@ def object_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules added, removed, enabled or disabled between consecutive snapshots."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir, dictionaries=False)
     return fleet.rule_changes(inp.nodes, inp.snapshots)
 
 
 def rule_content_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules whose matching fields, action or inline layer changed between snapshots."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir, dictionaries=False)
     return fleet.rule_content_changes(inp.nodes, inp.snapshots)
 
 
 def cross_server_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host names with different IPv4 addresses on different servers' latest snapshots."""
     inp = Inputs(spark, tables_dir)
-    return fleet.cross_server_conflicts(inp.objects, inp.snapshots)
+    return fleet.cross_server_conflicts(_latest(inp), inp.snapshots)
 
 
 def admin_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,10 +28,12 @@ from policyframe.sources.responses import read_table
 class Inputs:
     """Lazily built tables over the responses stored under ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int = 1):
+    def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int = 1,
+                 dictionaries: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_depth = max_depth
+        self.dictionaries = dictionaries  # False for jobs that only read rules
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -56,7 +58,7 @@ class Inputs:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return self.keep(rb.rulebase_pages(self.table("rulebase_responses")))
+        return self.keep(rb.rulebase_pages(self.table("rulebase_responses"), self.dictionaries))
 
     @cached_property
     def entries(self) -> DataFrame:

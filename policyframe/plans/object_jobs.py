@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from policyframe.operators import membership, objects, views
 from policyframe.plans.inputs import Inputs

@@ -30,12 +30,12 @@ def ingest_rulebase_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each layer's section headers and rules, merged across pages, in order."""
-    return sections.flatten_sections(Inputs(spark, tables_dir).nodes)
+    return sections.flatten_sections(Inputs(spark, tables_dir, dictionaries=False).nodes)
 
 
 def section_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One header per merged section of each layer, with its number of direct rules."""
-    return sections.section_sizes(Inputs(spark, tables_dir).entries)
+    return sections.section_sizes(Inputs(spark, tables_dir, dictionaries=False).entries)
 
 
 def expand_inline_layers(spark: SparkSession, tables_dir: str, max_depth: int = 1) -> DataFrame:
@@ -175,7 +175,7 @@ def stale_rules(spark: SparkSession, tables_dir: str,
 
 def inline_layer_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which layers each layer calls as an inline layer, and how often."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir, dictionaries=False)
     return _inline_edges(inp)
 
 
@@ -194,7 +194,7 @@ def _inline_edges(inp: Inputs) -> DataFrame:
 
 def inline_layer_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layers that reach themselves through inline-layer links, with the shortest cycle."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir, dictionaries=False)
     edges = (_inline_edges(inp).filter(F.col("child_layer").isNotNull())
              .select("snapshot_id", F.col("layer").alias("src"),
                      F.col("child_layer").alias("dst")))
@@ -207,7 +207,7 @@ def inline_layer_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_count_quantiles(spark: SparkSession, tables_dir: str,
                          quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate quantiles of the number of rules per stored layer across the fleet."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir, dictionaries=False)
     sizes = inp.nodes.groupBy("snapshot_id", "layer").agg(
         F.count_if(F.col("node_type") == sections.RULE).alias("n"))
     qs = F.array(*[F.lit(q) for q in quantiles])

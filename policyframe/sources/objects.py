@@ -7,11 +7,11 @@ row when no listing of its snapshot already has its uid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe import schemas
-from policyframe.sources.responses import one_copy_per_request, page_offset, read_table
+from policyframe.sources.responses import one_copy_per_request, page_offset
 
 # Listing command → object kind. Services are listed per protocol with
 # ``show-services-<protocol>``.
@@ -126,11 +126,6 @@ def ingest_object_pages(responses: DataFrame) -> DataFrame:
     return listed.unionByName(lookups.select(*OBJECT_COLUMNS)).select(*OBJECT_COLUMNS)
 
 
-def read_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``ingest_object_pages`` over the stored ``object_responses`` table."""
-    return ingest_object_pages(read_table(spark, tables_dir, "object_responses"))
-
-
 def with_fields(objects: DataFrame) -> DataFrame:
     """Adds ``o``: the object's report fields parsed from ``doc``."""
     return objects.withColumn("o", F.from_json("doc", schemas.OBJECT_FIELDS))

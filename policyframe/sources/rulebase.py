@@ -7,16 +7,19 @@ of a root layer or 50 of an inline layer, the sections holding them, and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyframe import schemas
-from policyframe.sources.responses import one_copy_per_request, page_offset, read_table
+from policyframe.sources.responses import one_copy_per_request, page_offset
 
 
-def rulebase_pages(responses: DataFrame) -> DataFrame:
+def rulebase_pages(responses: DataFrame, dictionaries: bool = True) -> DataFrame:
     """200 rulebase pages, one copy per request, parsed.
 
+    Without ``dictionaries``, the larger part of a page is neither shuffled nor
+    written; jobs that only read rules do without.
+
     Columns: ``snapshot_id``, ``layer`` (the layer name asked for),
     ``layer_uid`` (the body's uid), ``offset`` and the parsed ``page``.
     """
@@ -27,15 +30,13 @@ def rulebase_pages(responses: DataFrame) -> DataFrame:
         "fetched_at", "response_id", F.from_json("body", schemas.RULEBASE_PAGE).alias("page"))
     parsed = parsed.filter(F.col("page.rulebase").isNotNull()
                            | F.col("page.objects-dictionary").isNotNull())
+    if not dictionaries:
+        parsed = parsed.withColumn("page", F.col("page").dropFields("`objects-dictionary`"))
     pages = one_copy_per_request(parsed, ["snapshot_id", "layer", "offset"], ["page"])
     return pages.select("snapshot_id", "layer", F.col("page.uid").alias("layer_uid"),
                         "offset", "page")
 
 
-def read_rulebase_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rulebase_pages(read_table(spark, tables_dir, "rulebase_responses"))
-
-
 def entries(pages: DataFrame) -> DataFrame:
     """Top-level entries (rules and sections) of every page, with ``offset`` and ``pos``."""
     return pages.select("snapshot_id", "layer", "layer_uid", "offset",

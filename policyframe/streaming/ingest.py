@@ -13,7 +13,6 @@ same partitions. Progress is kept in the stream's checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from policyframe.plans.exports import output_dir
 from policyframe.sinks.tables import read_snapshots, replace_snapshots
