@@ -26,6 +26,8 @@ _FORMS = 500_000
 _MARKS = b".,;:!?"
 _STOPS = (b'."', b'!"', b'?"', ".”".encode(), "。".encode(), "！".encode(), "？".encode(),
           "…".encode())
+# Byte-level vocabularies spell bytes that don't print as characters from U+0100 on, in order.
+_SPELT = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 # Stands between the words that are encoded in one call.
 _BETWEEN = "\x01"
 
@@ -34,8 +36,9 @@ class Forms(dict):
     """Numbers the white-space separated forms of texts and keeps the ids of each.
 
     A text's ids are those of its forms in a row, and a form's those of its word
-    and of the mark after it. So the tokenizer must drop white space, ignore
-    case, and never join text across white space or letters with marks.
+    and of the mark after it. So the tokenizer must be a byte-level one that drops
+    white space, ignores case, and never joins text across white space or letters
+    with marks.
     """
 
     def __init__(self, path: str):
@@ -88,9 +91,11 @@ class Forms(dict):
         self.places = np.append(self.places, np.zeros((len(self.new_words), 2), np.int64), 0)
         plain, mixed, found = [], [], []
         for i, word in enumerate(self.new_words, known):
-            if word.isalpha() and word.islower():  # ASCII letters need no preparation
-                plain.append(i)
-                found.append([token.id for token in self.model.tokenize(word.decode())])
+            text = word.decode()
+            if text.isalpha() and text.islower() and max(text) <= "\xff":
+                plain.append(i)  # lower-case Latin letters, composed: only their bytes are spelt
+                spelt = text if text.isascii() else word.decode("latin-1").translate(_SPELT)
+                found.append([token.id for token in self.model.tokenize(spelt)])
             else:
                 mixed.append(i)
         if plain:
