@@ -82,3 +82,25 @@ def union_uids(v: Column, path: str) -> Column:
     return (F.when(field.isNull() | (kind == "VOID"), F.array().cast("array<string>"))
             .when(kind.startswith("ARRAY"), F.transform(as_list, uid_of))
             .otherwise(F.array(uid_of(field))))
+
+
+def union_refs(v: Column, path: str) -> Column:
+    """Objects named by a field that may be text, an object or a list (read from a VARIANT),
+    as structs of ``uid``, ``name`` and ``type``; a bare uid has neither name nor type.
+
+    An absent field or JSON null gives null.
+    """
+    field = F.try_variant_get(v, path, "variant")
+    kind = F.schema_of_variant(field)
+    elements = (F.when(kind.startswith("ARRAY"), F.try_variant_get(v, path, "array<variant>"))
+                .when(kind != "VOID", F.array(field)))
+    return F.transform(elements, lambda e: F.struct(
+        F.coalesce(F.try_variant_get(e, "$.uid", "string"),
+                   F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string"))).alias("uid"),
+        F.try_variant_get(e, "$.name", "string").alias("name"),
+        F.try_variant_get(e, "$.type", "string").alias("type")))
+
+
+def instant(text: Column) -> Column:
+    """A server's time text, such as ``2023-05-02T14:07+0530``, as a timestamp; null if it isn't one."""
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mmXX"))

@@ -87,3 +87,36 @@ def install_matrix(packages: DataFrame, targets: DataFrame) -> DataFrame:
                F.coalesce("listed_name", "own_name").alias("target_name"),
                F.coalesce("listed", F.lit(False)).alias("listed"), "installs_on_all"]
     return every.select(*columns).union(some.select(*columns))
+
+
+def install_status(targets: DataFrame, installs: DataFrame, packages: DataFrame, modified: DataFrame) -> DataFrame:
+    """For each gateway and cluster, what its latest report says of the package it runs.
+
+    ``installs`` are the gateways' reports, ``modified`` has the last change of the rules of
+    each access layer (``snapshot_id``, ``layer_uid``, ``modified_at``). A report without an
+    installation time counts as older than any other, and as outdated.
+    """
+    latest = installs.groupBy("snapshot_id", "target_uid").agg(
+        F.max_by(F.struct("package_uid", "installed_at"), F.struct("installed_at", "install_id")).alias("report"))
+    layers = with_fields(packages).select("snapshot_id", F.col("uid").alias("package_uid"), "name",
+                                          F.explode_outer("p.access-layers.uid").alias("layer_uid"))
+    changed = (layers.join(modified, ["snapshot_id", "layer_uid"], "left")
+               .groupBy("snapshot_id", "package_uid").agg(
+                   F.first("name").alias("package_name"), F.max("modified_at").alias("modified_at"),
+                   F.lit(True).alias("known")))
+    meant = install_matrix(packages, targets).select("snapshot_id", "package_uid", "target_uid",
+                                                     F.lit(True).alias("meant"))
+    rows = (targets.select("snapshot_id", F.col("uid").alias("target_uid"), F.col("name").alias("target_name"))
+            .join(latest, ["snapshot_id", "target_uid"], "left")
+            .withColumn("package_uid", F.col("report.package_uid"))
+            .join(changed, ["snapshot_id", "package_uid"], "left")
+            .join(meant, ["snapshot_id", "package_uid", "target_uid"], "left"))
+    installed_at = F.col("report.installed_at")
+    status = (F.when(F.col("report").isNull(), "unreported")
+              .when(F.col("package_uid").isNull(), "not installed")
+              .when(F.col("known").isNull(), "unknown package")
+              .when(F.col("meant").isNull(), "wrong target")
+              .when(installed_at.isNull() | (installed_at < F.col("modified_at")), "outdated")
+              .otherwise("current"))
+    return rows.select("snapshot_id", "target_uid", "target_name", "package_uid", "package_name",
+                       installed_at.alias("installed_at"), status.alias("status"))

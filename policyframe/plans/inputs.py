@@ -29,11 +29,11 @@ class Inputs:
     """Lazily built tables over the responses stored under ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int = 1,
-                 dictionaries: bool = True):
+                 dictionaries: bool | tuple[str, ...] = True):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_depth = max_depth
-        self.dictionaries = dictionaries  # False for jobs that only read rules
+        self.dictionaries = dictionaries  # False for jobs that only read rules, or the item names a job needs
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from policyframe.operators import membership, objects, views
+from policyframe.operators import exposure, membership, objects, sections, views
 from policyframe.plans.inputs import Inputs
+from policyframe.sources import rulebase as rb
+from policyframe.sources.objects import ingest_object_pages as ingest
 
 
 def ingest_object_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,3 +145,16 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def service_port_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services that share snapshot, protocol and port under different names."""
     return objects.service_port_conflicts(Inputs(spark, tables_dir).objects)
+
+
+def host_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every host, how many accepting rules reach it, and how many from anywhere;
+    audit collections included."""
+    inp = Inputs(spark, tables_dir)
+    audit = inp.table("audit_responses")
+    found = inp.keep(objects.listed(ingest(inp.table("object_responses").unionByName(audit))))
+    pages = inp.keep(rb.rulebase_pages(inp.table("rulebase_responses").unionByName(audit)))
+    hosts = found.where("kind = 'host'").select(
+        "snapshot_id", "uid", "name", F.get_json_object("doc", "$.ipv4-address").alias("ipv4_address"))
+    known = inp.keep(exposure.definitions(found, rb.dictionary(pages)))
+    return exposure.host_exposure(hosts, known, sections.layer_nodes(rb.entries(pages)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from policyframe.functions.columns import instant
 from policyframe.operators import packages as pk
 from policyframe.operators.objects import listed
 from policyframe.plans.inputs import Inputs
@@ -35,3 +37,16 @@ def package_install_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     targets = listed(inp.objects).where("kind in ('simple-gateway', 'simple-cluster')")
     return pk.install_matrix(inp.packages, targets)
+
+
+def gateway_install_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the package each gateway and cluster runs is known, meant for it and up to date."""
+    inp = Inputs(spark, tables_dir, dictionaries=False)
+    targets = listed(inp.objects).where("kind in ('simple-gateway', 'simple-cluster')")
+    # A policy changes with the rules of its own layer and of the inline layers it shows.
+    changes = inp.nodes.groupBy("snapshot_id", "layer").agg(
+        F.max(instant(F.col("rule.meta-info.last-modify-time.iso-8601"))).alias("modified_at"))
+    modified = (inp.occurrences.join(changes, ["snapshot_id", "layer"])
+                .groupBy("snapshot_id", "policy").agg(F.max("modified_at").alias("modified_at"))
+                .join(inp.policies.select("snapshot_id", "policy", "layer_uid"), ["snapshot_id", "policy"]))
+    return pk.install_status(targets, inp.table("gateway_installs"), inp.packages, modified)

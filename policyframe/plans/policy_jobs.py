@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyframe.functions.columns import instant
 from policyframe.operators import dictionary as dic
-from policyframe.operators import graph, report, resolve, sections, tree
+from policyframe.operators import graph, import_order, report, resolve, sections, shadowing, tree
+from policyframe.operators.ordering import document_rank
 from policyframe.plans.inputs import Inputs
 from policyframe.sources import packages as pk
 from policyframe.sources import rulebase as rb
@@ -166,8 +168,7 @@ def stale_rules(spark: SparkSession, tables_dir: str,
                 cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
     """Rule rows last modified before ``cutoff`` (a UTC instant)."""
     t = Inputs(spark, tables_dir).table_rows.filter(F.col("node_type") == sections.RULE)
-    when = F.try_to_timestamp(F.col("last_modified"), F.lit("yyyy-MM-dd'T'HH:mmXX"))
-    return (t.withColumn("last_modified_at", when)
+    return (t.withColumn("last_modified_at", instant(F.col("last_modified")))
             .filter(F.col("last_modified_at") < F.to_timestamp(F.lit(f"{cutoff} UTC")))
             .select(*KEY, "rule_uid", F.col("last_modified_at").alias("last_modified"),
                     "last_modifier"))
@@ -241,3 +242,36 @@ def package_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("n_sections"))
 
 
+
+
+def zero_hit_rules(spark: SparkSession, tables_dir: str, layer: str | None = None) -> DataFrame:
+    """Rules that no gateway has ever matched, of one layer or of all.
+
+    A rule is left out if nothing counted it, or if one of its counts is unknown.
+    """
+    inp = Inputs(spark, tables_dir)
+    stored = inp.table("rulebase_responses")
+    if layer is not None:
+        stored = stored.where(F.col("req_name") == layer)
+    nodes = sections.layer_nodes(rb.entries(inp.keep(rb.rulebase_pages(stored, dictionaries=False))))
+    rules = document_rank(
+        nodes.select("snapshot_id", "layer", "key", "node_type", F.col("uid").alias("rule_uid"),
+                     F.col("name").alias("rule_name"), F.coalesce("rule.enabled", F.lit(False)).alias("enabled")),
+        ["snapshot_id", "layer"], ["key"], "ord").where(F.col("node_type") == sections.RULE)
+    unused = (inp.table("rule_hits").groupBy("snapshot_id", "rule_uid")
+              .agg(F.every(F.coalesce(F.col("hits") == 0, F.lit(False))).alias("never"),
+                   F.count_distinct("target_uid").alias("n_targets")).where("never"))
+    return rules.join(unused, ["snapshot_id", "rule_uid"]).select(
+        "snapshot_id", "layer", "ord", "rule_uid", "rule_name", "enabled", "n_targets")
+
+
+def rule_shadowing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that can never match, as an earlier enabled rule of their layer is at least as wide."""
+    inp = Inputs(spark, tables_dir, dictionaries=(shadowing.ANY, shadowing.ALL_TARGETS))
+    return shadowing.shadowed_rules(sections.layer_nodes(inp.entries), rb.dictionary(inp.pages))
+
+
+def policy_import_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All objects a policy needs on another server, each in a stage after those it refers to."""
+    inp = Inputs(spark, tables_dir)
+    return import_order.import_order(inp.catalog_items, inp.objects)

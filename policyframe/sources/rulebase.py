@@ -14,11 +14,12 @@ from policyframe import schemas
 from policyframe.sources.responses import one_copy_per_request, page_offset
 
 
-def rulebase_pages(responses: DataFrame, dictionaries: bool = True) -> DataFrame:
+def rulebase_pages(responses: DataFrame, dictionaries: bool | tuple[str, ...] = True) -> DataFrame:
     """200 rulebase pages, one copy per request, parsed.
 
     Without ``dictionaries``, the larger part of a page is neither shuffled nor
-    written; jobs that only read rules do without.
+    written; jobs that only read rules do without. Given names keep only the items
+    that have one of them.
 
     Columns: ``snapshot_id``, ``layer`` (the layer name asked for),
     ``layer_uid`` (the body's uid), ``offset`` and the parsed ``page``.
@@ -32,6 +33,9 @@ def rulebase_pages(responses: DataFrame, dictionaries: bool = True) -> DataFrame
                            | F.col("page.objects-dictionary").isNotNull())
     if not dictionaries:
         parsed = parsed.withColumn("page", F.col("page").dropFields("`objects-dictionary`"))
+    elif dictionaries is not True:
+        named = F.filter("page.objects-dictionary", lambda d: F.get_json_object(d, "$.name").isin(*dictionaries))
+        parsed = parsed.withColumn("page", F.col("page").withField("`objects-dictionary`", named))
     pages = one_copy_per_request(parsed, ["snapshot_id", "layer", "offset"], ["page"])
     return pages.select("snapshot_id", "layer", F.col("page.uid").alias("layer_uid"),
                         "offset", "page")
