@@ -1,7 +1,7 @@
 """How many accepting rules reach each host, through groups, networks and exclusions.
 
-Rules are counted by their set of destinations, and a destination that covers every host
-is a number per snapshot, so pairs of rule and host are never listed. Networks find their
+Rules with the same destinations are counted once for all, and those to Any are a number
+per snapshot, so hosts are only paired with the distinct sets that cover them. Networks find their
 hosts by equal address prefixes, not by comparing ranges.
 """
 

@@ -120,7 +120,6 @@ def dictionary_references(dictionary: DataFrame) -> DataFrame:
              "$.remote-access-client", "$.members"]
     uids = F.flatten(F.array(*[union_uids(F.col("_v"), p) for p in paths]))
     return (dictionary.filter(F.col("type").isin("group-with-exclusion", "access-role", "group"))
-            .select("snapshot_id", "doc").distinct()
             .withColumn("_v", v)
             .select("snapshot_id", F.explode(uids).alias("ref"))
             .filter(F.col("ref").isNotNull()))
@@ -152,15 +151,17 @@ def unused_objects(objects: DataFrame, nodes: DataFrame, dictionary: DataFrame,
             .join(used, ["snapshot_id", "uid"], "left_anti"))
 
 
-def object_rule_usage(objects: DataFrame, nodes: DataFrame, tree: DataFrame) -> DataFrame:
-    """For every object: distinct rules naming it directly, and policies showing such a rule."""
+def object_rule_usage(objects: DataFrame, nodes: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """For every object: distinct rules naming it directly, and policies showing such a rule.
+
+    ``occurrences`` tells which layers each policy shows; a shown layer shows all its rules.
+    """
     refs = (rule_references(nodes)
             .select("snapshot_id", "layer", "rule_uid", F.col("ref").alias("uid")).distinct())
     n_rules = refs.groupBy("snapshot_id", "uid").agg(
         F.count(F.lit(1)).alias("n_rules"))
-    shown = (tree.filter(F.col("node_type") == RULE)
-             .select("snapshot_id", "policy", "layer", F.col("uid").alias("rule_uid")).distinct())
-    n_pol = (refs.join(shown, ["snapshot_id", "layer", "rule_uid"])
+    shown = occurrences.select("snapshot_id", "policy", "layer").distinct()
+    n_pol = (refs.select("snapshot_id", "layer", "uid").distinct().join(shown, ["snapshot_id", "layer"])
              .select("snapshot_id", "uid", "policy").distinct()
              .groupBy("snapshot_id", "uid").agg(F.count(F.lit(1)).alias("n_policies")))
     return (objects.select("snapshot_id", "uid", "name")

@@ -5,9 +5,10 @@ large policy or layer would be numbered by a single core. Here the rows are
 range-partitioned on (group, order) instead: Spark samples the keys to choose
 the bounds, so a group larger than a partition is cut into consecutive
 pieces, each numbered in its own task. A piece's offset is the number of the
-group's rows in earlier pieces: a running sum over one row per piece, which
-is at most (groups + partitions) rows and is joined back (broadcast by
-adaptive execution when it measures small). The range bounds come from a
+group's rows in earlier pieces: a running sum over one row per piece, at most
+(groups + partitions) rows. These are counted before they are joined back: a
+small table is broadcast, which spares the ranked rows a second shuffle, and a
+large one is joined by key. The range bounds come from a
 sample of rows whose order may differ between two evaluations, so the
 numbered rows are written once with a reliable ``checkpoint()`` to the
 session's checkpoint folder and both uses read the same pieces; the write
@@ -27,6 +28,9 @@ _ROW = "_rank_row"
 _PIECE = "_rank_piece"
 _BASE = "_rank_base"
 
+# Up to this many running sums (some ten megabytes) are broadcast.
+BROADCAST_ROWS = 100_000
+
 
 def document_rank(df: DataFrame, group: list[str], order: list[str], out: str) -> DataFrame:
     """Adds ``out``: the row's 1-based rank by ``order`` within ``group``.
@@ -54,7 +58,9 @@ def document_rank(df: DataFrame, group: list[str], order: list[str], out: str) -
         Window.unboundedPreceding, -1)
     runs = runs.select(
         *[F.col(c).alias(f"_r_{c}") for c in group], F.col(_PIECE).alias("_r_piece"),
-        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias(_BASE))
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias(_BASE)).checkpoint()
+    if runs.count() <= BROADCAST_ROWS:
+        runs = F.broadcast(runs)
     same = reduce(lambda a, b: a & b,
                   [rows[c].eqNullSafe(runs[f"_r_{c}"]) for c in group],
                   rows[_PIECE] == runs["_r_piece"])

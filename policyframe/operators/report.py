@@ -47,7 +47,7 @@ def policy_table(tree: DataFrame, gathered: DataFrame) -> DataFrame:
     """
     header = is_header()
     named = [F.when(~header, c).alias(n) for n, c in named_columns(gathered).items()]
-    t = tree.join(gathered, ROW_KEY, "left").select(*tree.columns, *named)
+    t = tree.join(gathered, ROW_KEY, "left").select(*tree.columns, *named, "n_unresolved")
     enabled = F.when(header, F.lit(None).cast("boolean")).otherwise(
         F.coalesce(F.col("rule.enabled"), F.lit(False)))
     nr = F.when(header, F.lit("section")).otherwise(
@@ -75,7 +75,7 @@ def policy_table(tree: DataFrame, gathered: DataFrame) -> DataFrame:
         meta["last-modifier"].alias("last_modifier"),
         meta["last-modify-time"]["iso-8601"].alias("last_modified"),
         F.col("rule.inline-layer").alias("inline_layer"),
-        "section_size", "rule")
+        "section_size", "n_unresolved", "rule")
 
 
 def policy_report(table: DataFrame) -> DataFrame:

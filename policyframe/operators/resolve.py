@@ -50,13 +50,15 @@ def references(rules: DataFrame) -> DataFrame:
 def gather(rules: DataFrame, names: DataFrame) -> DataFrame:
     """Per rule row with at least one reference: ``refs``, its references as
     (field, list position, name) in order; ``name`` is null for an unknown uid.
+    ``n_unresolved`` counts the unknown uids of the eight lists.
 
     ``names`` has snapshot_id, policy, uid, name.
     """
-    refs = references(rules).join(names.select(*TREE_KEY, "uid", "name"),
+    refs = references(rules).join(names.select(*TREE_KEY, "uid", "name", F.lit(True).alias("known")),
                                   [*TREE_KEY, "uid"], "left")
     return refs.groupBy(*ROW_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("field", "list_pos", "name"))).alias("refs"))
+        F.array_sort(F.collect_list(F.struct("field", "list_pos", "name"))).alias("refs"),
+        F.count_if(F.col("known").isNull() & F.col("field").isin(*LIST_FIELDS)).alias("n_unresolved"))
 
 
 def named_columns(gathered: DataFrame) -> dict[str, Column]:

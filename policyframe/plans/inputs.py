@@ -88,7 +88,7 @@ class Inputs:
 
     @cached_property
     def tree(self) -> DataFrame:
-        return self.keep(tree.with_positions(self.expanded[0]))
+        return tree.with_positions(self.expanded[0])  # the rank has written its rows
 
     @cached_property
     def occurrences(self) -> DataFrame:

@@ -123,13 +123,13 @@ def empty_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unused_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts, networks, groups and services nothing in their snapshot refers to."""
     inp = Inputs(spark, tables_dir)
-    return membership.unused_objects(inp.objects, inp.nodes, inp.dictionary, inp.packages)
+    return membership.unused_objects(inp.objects, inp.nodes, rb.dictionary(inp.pages), inp.packages)
 
 
 def object_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every object, the rules and policies that refer to it directly."""
-    inp = Inputs(spark, tables_dir)
-    return membership.object_rule_usage(inp.objects, inp.nodes, inp.expanded[0])
+    inp = Inputs(spark, tables_dir, dictionaries=False)
+    return membership.object_rule_usage(inp.objects, inp.nodes, inp.occurrences)
 
 
 def duplicate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:

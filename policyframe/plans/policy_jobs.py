@@ -124,20 +124,13 @@ def permissive_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot and policy: sections, rules, disabled rules, inline parents,
     unresolved references and expansion depth."""
-    inp = Inputs(spark, tables_dir)
-    t = inp.table_rows
-    missing = (resolve.unresolved(inp.rule_rows, inp.names)
-               .filter(F.col("field").isin(*resolve.LIST_FIELDS))
-               .groupBy("snapshot_id", "policy").agg(F.count(F.lit(1)).alias("n_unresolved")))
-    counts = t.groupBy("snapshot_id", "policy").agg(
+    return Inputs(spark, tables_dir).table_rows.groupBy("snapshot_id", "policy").agg(
         F.count_if(F.col("node_type") == sections.SECTION).alias("n_sections"),
         F.count_if(F.col("node_type") == sections.RULE).alias("n_rules"),
         F.count_if(F.col("row_class") == "disabled").alias("n_disabled"),
         F.count_if(F.col("row_class") == "inline_parent").alias("n_inline_parents"),
+        F.coalesce(F.sum("n_unresolved"), F.lit(0)).alias("n_unresolved"),
         F.max(F.when(F.col("depth") > 0, 1).otherwise(0)).cast("int").alias("max_depth"))
-    return counts.join(missing, ["snapshot_id", "policy"], "left").select(
-        "snapshot_id", "policy", "n_sections", "n_rules", "n_disabled", "n_inline_parents",
-        F.coalesce("n_unresolved", F.lit(0)).cast("bigint").alias("n_unresolved"), "max_depth")
 
 
 # Reference fields as the rule's JSON keys, for reports of unresolved UIDs.
