@@ -21,19 +21,21 @@ LONG = 50
 
 
 def _runs(text: bytes) -> tuple[list[bytes], list[tuple[bytes, int, int]]]:
-    """The sentences of a text, which joined give it back, and the shortest run from each.
+    """The sentences of a text, which joined give it back, and the shortest runs from and to each.
 
-    A run is (hash, first sentence, sentence after the last). Its hash ignores
-    white space and the case of A-Z.
+    Runs to a sentence reach the end of a passage, where those from its last
+    sentences would go on into other text. A run is (hash, first sentence,
+    sentence after the last); they come in the order of the text. Its hash
+    ignores white space and the case of A-Z.
     """
     cuts = [0, *(m.end() for m in _END.finditer(text))]
     if cuts[-1] < len(text):
         cuts.append(len(text))
     parts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
     words = [part.lower().split() for part in parts]
-    sizes = [len(found) for found in words]
-    hashes = [xxhash.xxh3_128_digest(b" ".join(found)) for found in words]
-    runs, stop, n = [], 0, 0
+    sizes = [len(own) for own in words]
+    hashes = [xxhash.xxh3_128_digest(b" ".join(own)) for own in words]
+    found, stop, n = set(), 0, 0
     for first, size in enumerate(sizes):
         if stop < first + 1:
             stop, n = first + 1, size
@@ -43,9 +45,22 @@ def _runs(text: bytes) -> tuple[list[bytes], list[tuple[bytes, int, int]]]:
         if n < MIN_WORDS or stop - first < MIN_SENTENCES and n < LONG:
             break  # the text ends before a run does
         if size:
-            runs.append((xxhash.xxh3_128_digest(b"".join(hashes[first:stop])), first, stop))
+            found.add((first, stop))
         n -= size
-    return parts, runs
+    first, n = 0, 0
+    for stop, size in enumerate(sizes, 1):
+        n += size
+        while (left := n - sizes[first]) >= LONG or left >= MIN_WORDS and stop - first > MIN_SENTENCES:
+            n = left
+            first += 1
+        if n >= LONG or n >= MIN_WORDS and stop - first >= MIN_SENTENCES:
+            start = first
+            while start and not sizes[start]:
+                start -= 1
+            if sizes[start]:
+                found.add((start, stop))
+    return parts, [(xxhash.xxh3_128_digest(b"".join(hashes[first:stop])), first, stop)
+                   for first, stop in sorted(found)]
 
 
 def dedup_spans(docs: DataFrame) -> DataFrame:

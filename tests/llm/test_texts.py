@@ -240,6 +240,21 @@ def test_repeated_passages(spark, nothing):
     assert span_dedup.dedup_spans(nothing).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(40, 12, 12), (12, 12, 40), (60, 3), (3, 60), (9, 9, 9, 9), (30, 1, 1, 1)])
+def test_repeated_passages_go_to_their_last_sentence(spark, sizes):
+    sentence = lambda name, n: " ".join(f"{name}{i}" for i in range(n)) + ". "
+    passage = "".join(sentence(f"shared{k}x", n) for k, n in enumerate(sizes))
+    own = [sentence(f"own{k}x", 8) for k in range(6)]
+    rows = [(1, own[0] + passage + own[1]), (2, own[2] + passage + own[3]), (3, own[4] + passage),
+            (4, passage + own[5] + passage)]
+    got = collected(span_dedup.dedup_spans(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    n = len(sizes)
+    assert got == [(1, rows[0][1], n + 2, 0), (2, own[2] + own[3], n + 2, n), (3, own[4], n + 1, n),
+                   (4, own[5], 2 * n + 1, 2 * n)]
+    alone = spark.createDataFrame([(1, passage + own[0] + passage)], "doc_id bigint, text string")
+    assert collected(span_dedup.dedup_spans(alone)) == [(1, passage + own[0], 2 * n + 1, n)]
+
+
 def test_surrogates_keep_type_and_identity(spark, nothing):
     # Invented people and numbers.
     texts = [(1, "Mail jo.doe1@mail.example.org or JO.DOE1@mail.example.org, call +1 (456) 555-2186."),
