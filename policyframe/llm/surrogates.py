@@ -17,6 +17,7 @@ ENDINGS = {"latin": {"male": "o", "female": "a"}, "cyrillic": {"male": "ов", "
 
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 _TITLE = "(?:" + "|".join(MALE + FEMALE) + r")\.? "
+_NAMED_SECRET = r"(?i:password|passwd|token|secret|api_key) ?[=:] ?[\"']?"
 # One alternative per type of entity. Each starts where no longer word or number does.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -24,12 +25,12 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|(?<=[\d][ .-]?)\d{1,4}[ .-])"
              r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]?\d)",
-    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?:password|passwd|token|secret|api_key) ?[=:] ?[\"']?[\w/+-]{8,})",
+    "secret": rf"(?<!\w)(?:AKIA[0-9A-Z]{{16}}|{_NAMED_SECRET}[\w/+-]{{8,}})",
     "person": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(PATTERNS.values())
 # What of a secret stays: its name and the sign after it.
-_LABEL = r"^(?:AKIA|(?:password|passwd|token|secret|api_key) ?[=:] ?[\"']?)"
+_LABEL = rf"^(?:AKIA|{_NAMED_SECRET})"
 
 
 def _kind(mention: Column) -> Column:

@@ -279,6 +279,15 @@ def test_surrogates_keep_type_and_identity(spark, nothing):
     assert surrogates.replace_personal_data(nothing, "k").count() == 0
 
 
+@pytest.mark.parametrize("label", ["token = \"", "TOKEN = \"", "Password: ", "API_KEY=", "Secret='"])
+def test_secrets_go_whatever_the_case_of_their_label(spark, label):
+    # Invented secrets.
+    docs = spark.createDataFrame([(1, f"SET {label}9233A8EC77B01D4F NOW")], "doc_id bigint, text string")
+    row = surrogates.replace_personal_data(docs, "k").first()
+    new = re.fullmatch(rf"SET {re.escape(label)}(\d{{4}}[A-Z]\d[A-Z]{{2}}\d{{2}}[A-Z]\d{{2}}[A-Z]\d[A-Z]) NOW", row.text)
+    assert new and new[1] != "9233A8EC77B01D4F" and row.n_entities == 1
+
+
 def test_taken_surrogates_are_tried_again(spark, monkeypatch):
     # The first number gives everybody the same surrogate, and the second one's is a real value.
     from pyspark.sql import functions as F
