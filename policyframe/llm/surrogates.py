@@ -18,13 +18,23 @@ ENDINGS = {"latin": {"male": "o", "female": "a"}, "cyrillic": {"male": "ов", "
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 _TITLE = "(?:" + "|".join(MALE + FEMALE) + r")\.? "
 _NAMED_SECRET = r"(?i:password|passwd|token|secret|api_key) ?[=:] ?[\"']?"
+_CARD = r"\d(?:[ -]?\d){12,18}(?![\w-]?\d)"
+_GROUPS = r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
+_PHONES = [
+    r"(?:\+?1[ .-]?)?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    rf"(?:\+\d{{1,3}}[ .-]?|1[ .-])?\(\d{{1,4}}\)[ .-]?{_GROUPS}",
+    rf"\+\d{{1,3}}[ .-]?\d{{1,4}}[ .-]{_GROUPS}",
+    r"\+\d{1,3}[ .-]?\d{7,12}",
+    # Without + or brackets: three groups or more, or two of which the first starts with 0.
+    rf"(?!{_CARD})\d{{1,5}}[ .-]\d{{1,4}}[ .-]{_GROUPS}",
+    r"0\d{1,4}[ -]\d{6,8}",
+]
 # One alternative per type of entity. Each starts where no longer word or number does.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|(?<=[\d][ .-]?)\d{1,4}[ .-])"
-             r"\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]?\d)",
+    "phone": rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\d)",
+    "card": rf"(?<![\w-]){_CARD}",
     "secret": rf"(?<!\w)(?:AKIA[0-9A-Z]{{16}}|{_NAMED_SECRET}[\w/+-]{{8,}})",
     "person": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?",
 }

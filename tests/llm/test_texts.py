@@ -288,6 +288,24 @@ def test_secrets_go_whatever_the_case_of_their_label(spark, label):
     assert new and new[1] != "9233A8EC77B01D4F" and row.n_entities == 1
 
 
+def test_phone_numbers_go_as_a_whole(spark):
+    # Invented numbers.
+    phones = ["+1 (743) 555-3824", "+14155552671", "+1 4155552671", "+1-415-555-2671", "+49 30 12345678",
+              "743-555-3824", "843-555-3824", "743.555.3824", "1-743-555-3824", "(743) 555-3824", "01 23 45 67 89",
+              "020 7946 0958", "030 12345678"]
+    plain = ["2024-01-15", "2010-2015", "3.14159265", "1234-1245", "+100000", "12345678"]
+    docs = spark.createDataFrame(list(enumerate(f"Call {x} now" for x in phones + plain)), "doc_id bigint, text string")
+    got = [r.text[5:-4] for r in surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    shape = lambda text: re.sub(r"\d", "0", text)
+    groups = lambda text: re.findall(r"\d+", text)
+    for old, new in zip(phones, got):
+        assert shape(new) == shape(old) and new != old
+        assert all(a != b for a, b in zip(groups(old), groups(new)) if len(a) > 2), (old, new)
+    assert re.sub(r"\D", "", got[5]) == re.sub(r"\D", "", got[7])
+    assert got[5][4:] != got[6][4:]
+    assert got[len(phones):] == plain
+
+
 def test_taken_surrogates_are_tried_again(spark, monkeypatch):
     # The first number gives everybody the same surrogate, and the second one's is a real value.
     from pyspark.sql import functions as F
