@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -98,7 +99,9 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, order: int
     n_words, size = _size(docs if corpus is None else corpus)
     if corpus is not None:
         size += _size(docs)[1]
-    parts, n_batches = shuffle_partitions(spark), max(1, -(-size // BATCH_BYTES))
+    # Each order above 2 adds an n-gram per word: ranges and batches shrink, so that a task holds no more.
+    extra = max(order, 2) / 2
+    parts, n_batches = math.ceil(shuffle_partitions(spark) * extra), max(1, math.ceil(size * extra / BATCH_BYTES))
 
     def dealt(df: DataFrame) -> DataFrame:
         return df.select("doc_id", "text").withColumn(

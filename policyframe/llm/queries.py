@@ -58,8 +58,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely each document is under a bigram model of all documents."""
-    return score_documents(_table(spark, tables_dir, "documents"))
+    """How likely each document is under a trigram model of all documents."""
+    return score_documents(_table(spark, tables_dir, "documents"), order=3)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

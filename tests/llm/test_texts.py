@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from policyframe.llm import backoff, decontaminate, line_dedup, packing, quality, simhash, span_dedup
-from policyframe.llm import surrogates
+from policyframe.llm import queries, surrogates
 
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -226,6 +226,13 @@ def test_backoff_scores_by_another_corpus(spark):
     assert got == pytest.approx({0: math.log(3 / 6 * 2 / 3), 1: math.log(2 / 6 * 0.4 * 3 / 6), 2: math.log(1 / 6)})
 
 
+def test_scores_depend_on_two_words_before(spark, tmp_path):
+    rows = list(enumerate(["a b c", "a b c", "x b d", "x b d"]))
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert [r.log_prob for r in got] == pytest.approx([math.log(2 / 12)] * 4)
+
+
 def test_repeated_passages(spark, nothing):
     passage = "".join(f"Sentence {i} of the shared passage has these nine words. " for i in range(6))
     own = lambda i: "".join(f"Only text {i} has sentence {n} with words like w{i * 7 + n}. " for n in range(5))
