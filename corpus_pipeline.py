@@ -15,9 +15,17 @@ from policyframe.llm.quality import learn, score_quality
 from policyframe.llm.simhash import near_duplicates
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids of ``dropped``; rows without id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, stored so that it stays the same.
+
+    Ids don't tell rows apart where they are null or repeated.
+    """
+    return kept(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but for those of ``dropped``, without their numbers."""
+    return rows.join(dropped.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,14 +43,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs, shingle=3, distance=2).where("doc_id != component_id"))
+    """Keeps one document of each near-duplicate group: the one with the smallest id, if any has one."""
+    rows = _numbered(docs)
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle=3, distance=2)
+    return _without(rows, groups.where("doc_id._row != component_id._row").select("doc_id._row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more repeats passages of ``benchmark``."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark).where(contaminated()))
+    rows = _numbered(docs)
+    found = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return _without(rows, found.where(contaminated()).select(F.col("doc_id").alias("_row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
