@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyframe.llm.alignment import align, count_links
 from policyframe.llm.backoff import score_documents
+from policyframe.llm.cosine_links import near_duplicate_vectors
 from policyframe.llm.decontaminate import contaminated, find_contamination
 from policyframe.llm.line_dedup import dedup_lines, file_batches
 from policyframe.llm.neighbours import nearest
@@ -73,6 +75,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other vectors each one nearly repeats, and which of a group stays."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common the aligned pairs are.
+
+    Uses ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` of the folder ``TOKENIZER_DIR``.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                    os.path.join(folder, "piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", groups).drop("groups"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is good, by a model that saw two thirds of the labels."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
