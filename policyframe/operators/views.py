@@ -99,14 +99,19 @@ def _with_maps(df: DataFrame) -> DataFrame:
         F.try_element_at(F.col("_m"), F.lit("additional-properties")), "map<string,string>"))
 
 
+def preset_kind(preset: str) -> str | None:
+    """The kind of object a preset shows; None for ``unused``."""
+    if preset not in PRESETS:
+        raise ValueError(f"unknown preset {preset!r}; choose one of {', '.join(PRESETS)}")
+    return PRESETS[preset][0]
+
+
 def preset_view(objects: DataFrame, preset: str, unused: DataFrame | None = None) -> DataFrame:
     """An object report with one of the ten named column sets.
 
     ``unused`` supplies the objects of the ``unused`` preset.
     """
-    if preset not in PRESETS:
-        raise ValueError(f"unknown preset {preset!r}; choose one of {', '.join(PRESETS)}")
-    kind, fields = PRESETS[preset]
+    kind, fields = preset_kind(preset), PRESETS[preset][1]
     if kind is None:
         if unused is None:
             raise ValueError("the unused preset needs the unused objects")

@@ -18,6 +18,7 @@ from policyframe.operators import catalog, membership, report, views
 from policyframe.operators.objects import listed, normalise_kind, search_objects
 from policyframe.operators.tree import TREE_KEY
 from policyframe.plans.inputs import Inputs
+from policyframe.plans.object_jobs import report_of
 from policyframe.session import job_dir
 from policyframe.sinks import csv as csv_sink
 from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots
@@ -81,7 +82,7 @@ def export_objects_csv(spark: SparkSession, tables_dir: str, kind: str = "host",
                        out_dir: str | None = None) -> DataFrame:
     """Writes the object report of ``kind`` as one CSV per snapshot; returns records."""
     path = output_dir(spark, f"export_objects_csv_{kind}", tables_dir, out_dir)
-    rep = views.object_report(Inputs(spark, tables_dir).objects, kind)
+    rep = report_of(Inputs(spark, tables_dir), kind)
     text = as_text(rep.select(*views.REPORT_COLUMNS, "offset", "pos"), OBJECT_TEXT_COLUMNS)
     csv_sink.write_partitioned_csv(text.drop("offset", "pos"), path, ["snapshot_id"], ["uid"])
     back = csv_sink.read_partitioned_csv(spark, path, OBJECT_TEXT_COLUMNS, ["snapshot_id"])

@@ -67,7 +67,7 @@ def admin_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gateway_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gateways and clusters per snapshot by platform, version and trust state."""
-    return fleet.gateway_versions(Inputs(spark, tables_dir).objects)
+    return fleet.gateway_versions(Inputs(spark, tables_dir).objects_of("simple-gateway", "simple-cluster"))
 
 
 def approx_distinct_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def objects_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rules_per_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each gateway or cluster, the rules installed on it directly, per layer."""
     inp = Inputs(spark, tables_dir)
-    return fleet.rules_per_target(inp.objects, inp.nodes)
+    return fleet.rules_per_target(inp.objects_of("simple-gateway", "simple-cluster"), inp.nodes)
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

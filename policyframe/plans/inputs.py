@@ -50,7 +50,11 @@ class Inputs:
 
     @cached_property
     def objects(self) -> DataFrame:
-        return self.keep(obj.ingest_object_pages(self.table("object_responses")))
+        return obj.ingest_object_pages(self.table("object_responses"))  # has written its rows
+
+    def objects_of(self, *kinds: str) -> DataFrame:
+        """The objects of some kinds, without reading the listings of others."""
+        return obj.ingest_object_pages(obj.of_kinds(self.table("object_responses"), kinds))
 
     @cached_property
     def packages(self) -> DataFrame:

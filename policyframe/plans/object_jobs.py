@@ -18,7 +18,7 @@ def ingest_object_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def objects_of_kind(spark: SparkSession, tables_dir: str, kind: str = "host") -> DataFrame:
     """All objects of one kind across every snapshot."""
-    return objects.objects_of_kind(Inputs(spark, tables_dir).objects, kind).select(
+    return objects.objects_of_kind(Inputs(spark, tables_dir).objects_of(objects.normalise_kind(kind)), kind).select(
         "snapshot_id", "uid", "name", "type")
 
 
@@ -38,7 +38,7 @@ def services_by_protocol(spark: SparkSession, tables_dir: str,
                          protocols=("tcp", "udp", "icmp", "icmp6", "sctp", "other", "dce-rpc",
                                     "rpc", "gtp", "citrix-tcp", "compound-tcp")) -> DataFrame:
     """Services of the chosen protocols across snapshots."""
-    return objects.services_by_protocol(Inputs(spark, tables_dir).objects, protocols)
+    return objects.services_by_protocol(Inputs(spark, tables_dir).objects_of("service"), protocols)
 
 
 def select_fields(spark: SparkSession, tables_dir: str,
@@ -50,10 +50,10 @@ def select_fields(spark: SparkSession, tables_dir: str,
 def preset_view(spark: SparkSession, tables_dir: str, preset: str = "hosts") -> DataFrame:
     """An object report with one of the ten named column sets."""
     inp = Inputs(spark, tables_dir)
-    unused = None
     if preset == "unused":
         unused = membership.unused_objects(inp.objects, inp.nodes, inp.dictionary, inp.packages)
-    return views.preset_view(inp.objects, preset, unused)
+        return views.preset_view(inp.objects, preset, unused)
+    return views.preset_view(inp.objects_of(views.preset_kind(preset)), preset)
 
 
 def audit_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,12 +63,12 @@ def audit_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed network's subnet and prefix length, IPv4 preferred."""
-    return objects.network_address(Inputs(spark, tables_dir).objects)
+    return objects.network_address(Inputs(spark, tables_dir).objects_of("network"))
 
 
 def updatable_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updatable objects with feed fields from the top level or additional properties."""
-    return objects.updatable_content(Inputs(spark, tables_dir).objects)
+    return objects.updatable_content(Inputs(spark, tables_dir).objects_of("updatable-object"))
 
 
 def name_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,22 +76,28 @@ def name_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objects.name_lists(Inputs(spark, tables_dir).objects)
 
 
+def report_of(inp: Inputs, kind: str) -> DataFrame:
+    """The common report of one kind; only groups need the names of all other objects."""
+    kind = objects.normalise_kind(kind)
+    return views.object_report(inp.objects if kind == "group" else inp.objects_of(kind), kind)
+
+
 def object_report(spark: SparkSession, tables_dir: str, kind: str = "host") -> DataFrame:
     """The common report fields of every listed object of ``kind``."""
-    return views.object_report(Inputs(spark, tables_dir).objects, kind).select(
+    return report_of(Inputs(spark, tables_dir), kind).select(
         *views.REPORT_COLUMNS)
 
 
 def render_cells(spark: SparkSession, tables_dir: str, kind: str = "group") -> DataFrame:
     """The object report as CSV text cells."""
-    rep = views.object_report(Inputs(spark, tables_dir).objects, kind)
+    rep = report_of(Inputs(spark, tables_dir), kind)
     return views.render_cells(rep, ["snapshot_id", "uid", "name", "groups", "tags", "members",
                                     "mask_length"])
 
 
 def preview(spark: SparkSession, tables_dir: str, kind: str = "host", n: int = 100) -> DataFrame:
     """A bounded console preview of the object report of ``kind``."""
-    return views.preview(views.object_report(Inputs(spark, tables_dir).objects, kind), n)
+    return views.preview(report_of(Inputs(spark, tables_dir), kind), n)
 
 
 def discover_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +140,7 @@ def object_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts of one snapshot sharing an IPv4 address."""
-    return membership.duplicate_addresses(Inputs(spark, tables_dir).objects)
+    return membership.duplicate_addresses(Inputs(spark, tables_dir).objects_of("host"))
 
 
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +150,7 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def service_port_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services that share snapshot, protocol and port under different names."""
-    return objects.service_port_conflicts(Inputs(spark, tables_dir).objects)
+    return objects.service_port_conflicts(Inputs(spark, tables_dir).objects_of("service"))
 
 
 def host_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,14 +35,14 @@ def package_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def package_install_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which packages install on which gateway or cluster, per snapshot."""
     inp = Inputs(spark, tables_dir)
-    targets = listed(inp.objects).where("kind in ('simple-gateway', 'simple-cluster')")
+    targets = listed(inp.objects_of("simple-gateway", "simple-cluster"))
     return pk.install_matrix(inp.packages, targets)
 
 
 def gateway_install_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the package each gateway and cluster runs is known, meant for it and up to date."""
     inp = Inputs(spark, tables_dir, dictionaries=False)
-    targets = listed(inp.objects).where("kind in ('simple-gateway', 'simple-cluster')")
+    targets = listed(inp.objects_of("simple-gateway", "simple-cluster"))
     # A policy changes with the rules of its own layer and of the inline layers it shows.
     changes = inp.nodes.groupBy("snapshot_id", "layer").agg(
         F.max(instant(F.col("rule.meta-info.last-modify-time.iso-8601"))).alias("modified_at"))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policyframe import schemas
-from policyframe.sources.responses import one_copy_per_request, page_offset
+from policyframe.session import checkpoint_dir
+from policyframe.sources.responses import newest_order, one_copy_per_request, page_offset, sized
 
 # Listing command → object kind. Services are listed per protocol with
 # ``show-services-<protocol>``.
@@ -68,16 +69,26 @@ OBJECT_SCHEMA = ("snapshot_id STRING, kind STRING, protocol STRING, uid STRING,
                  "type STRING, offset BIGINT, pos INT, doc STRING")
 
 
+def of_kinds(responses: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """The responses that list or look up objects of ``kinds``; the scan skips all others."""
+    commands = [command for mapping in (LISTING_KINDS, LOOKUP_KINDS)
+                for command, kind in mapping.items() if kind in kinds]
+    wanted = F.col("command").isin(*commands)
+    return responses.where(wanted | F.col("command").startswith("show-services-") if "service" in kinds else wanted)
+
+
 def object_pages(responses: DataFrame) -> DataFrame:
     """200 listing pages, one copy per request, with their objects as JSON texts."""
-    listing = responses.filter((F.col("status") == 200) & listing_kind().isNotNull())
-    parsed = listing.select(
+    listing = responses.filter((F.col("status") == 200) & listing_kind().isNotNull()).select(
         "snapshot_id", "command", "req_name", page_offset().alias("req_offset"),
-        "fetched_at", "response_id",
-        F.from_json("body", schemas.LISTING_PAGE).alias("page"))
-    parsed = parsed.filter(F.col("page.objects").isNotNull())
+        "fetched_at", "response_id", "body")
+
+    def parse(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumn("page", F.from_json("body", schemas.LISTING_PAGE)).drop("body")
+        return parsed.filter(F.col("page.objects").isNotNull())
+
     return one_copy_per_request(
-        parsed, ["snapshot_id", "command", "req_name", "req_offset"], ["page"])
+        listing, ["snapshot_id", "command", "req_name", "req_offset"], parse, ["page"])
 
 
 def ingest_object_pages(responses: DataFrame) -> DataFrame:
@@ -85,26 +96,23 @@ def ingest_object_pages(responses: DataFrame) -> DataFrame:
 
     ``offset`` and ``pos`` locate the object in its listing (page offset and
     0-based index); an object listed twice keeps its first place. ``doc`` is
-    the object's JSON text.
+    the object's JSON text. The objects are written once as they are read; which
+    ones to leave out is found from their uids and places.
     """
+    checkpoint_dir(responses.sparkSession)
     pages = object_pages(responses)
     listed = pages.select(
-        "snapshot_id", "command", F.col("req_offset").alias("offset"),
+        "snapshot_id", "command", "req_name", F.col("req_offset").alias("offset"),
         F.posexplode("page.objects").alias("pos", "doc"))
+    listed = listed.withColumn("id", F.from_json("doc", schemas.IDENTITY)).where("id.uid is not null")
     listed = listed.select(
         "snapshot_id", listing_kind().alias("kind"), service_protocol().alias("protocol"),
-        "offset", "pos", "doc", "command",
-        F.from_json("doc", schemas.IDENTITY).alias("id"))
-    listed = listed.select(
-        "snapshot_id", "kind", "protocol", F.col("id.uid").alias("uid"),
-        F.col("id.name").alias("name"), F.col("id.type").alias("type"),
-        "offset", "pos", "doc", "command").filter(F.col("uid").isNotNull())
-    # An object listed twice keeps its first place: a per-key min_by, combined
-    # map-side, so a uid repeated on many pages never gathers in one task.
-    kept = ["kind", "protocol", "name", "type", "offset", "pos", "doc"]
-    listed = (listed.groupBy("snapshot_id", "uid")
-              .agg(F.min_by(F.struct(*kept), F.struct("offset", "pos", "command")).alias("_k"))
-              .select("snapshot_id", "uid", *[F.col(f"_k.{c}").alias(c) for c in kept]))
+        "id.uid", "id.name", "id.type", "offset", "pos", "doc",
+        F.struct("offset", "pos", "command", "req_name").alias("place")).checkpoint()
+    places = listed.groupBy("snapshot_id", "uid").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("place").alias("_first")).where("_n > 1").drop("_n")
+    listed = (listed.join(sized(places), ["snapshot_id", "uid"], "left")
+              .where("_first is null or place = _first"))
 
     lookups = responses.filter(
         (F.col("status") == 200) & F.col("command").isin(*LOOKUP_KINDS))
@@ -114,16 +122,12 @@ def ingest_object_pages(responses: DataFrame) -> DataFrame:
         F.from_json("body", schemas.IDENTITY).alias("id"),
         F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("int").alias("pos"),
         F.col("body").alias("doc"), "fetched_at", "response_id")
-    lookups = lookups.select(
-        "snapshot_id", "kind", "protocol", F.col("id.uid").alias("uid"),
-        F.col("id.name").alias("name"), F.col("id.type").alias("type"),
-        "offset", "pos", "doc", "fetched_at", "response_id").filter(F.col("uid").isNotNull())
-    lookups = one_copy_per_request(
-        lookups, ["snapshot_id", "uid"],
-        ["kind", "protocol", "name", "type", "offset", "pos", "doc"])
+    kept = ["kind", "protocol", "name", "type", "offset", "pos", "doc"]
+    lookups = lookups.where("id.uid is not null").select("*", "id.*").groupBy("snapshot_id", "uid").agg(
+        F.max_by(F.struct(*kept), newest_order()).alias("_newest")).select("snapshot_id", "uid", "_newest.*")
     lookups = lookups.join(listed.select("snapshot_id", "uid"), ["snapshot_id", "uid"],
-                           "left_anti")
-    return listed.unionByName(lookups.select(*OBJECT_COLUMNS)).select(*OBJECT_COLUMNS)
+                           "left_anti").checkpoint()
+    return listed.select(*OBJECT_COLUMNS).unionByName(lookups.select(*OBJECT_COLUMNS))
 
 
 def with_fields(objects: DataFrame) -> DataFrame:

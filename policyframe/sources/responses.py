@@ -9,10 +9,13 @@ then ``response_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyframe import schemas
+from policyframe.session import checkpoint_dir
 
 RESPONSE_TABLES = ("object_responses", "rulebase_responses", "package_responses")
 
@@ -22,6 +25,9 @@ LOOKUP_COMMANDS = (
     "show-simple-cluster", "show-package",
 )
 
+# Up to this many short rows (some ten megabytes) are broadcast.
+BROADCAST_ROWS = 100_000
+
 REQUEST_COLUMNS = ("snapshot_id", "command", "req_name", "req_offset")
 
 
@@ -42,14 +48,30 @@ def newest_order() -> Column:
     )
 
 
-def one_copy_per_request(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Keeps the newest copy of each request.
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` written once and counted: broadcast where that is safe, else joined by key."""
+    checkpoint_dir(df.sparkSession)
+    written = df.checkpoint()
+    return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written
+
+
+def one_copy_per_request(responses: DataFrame, keys: list[str], parse: Callable[[DataFrame], DataFrame],
+                         columns: list[str]) -> DataFrame:
+    """The newest copy of each request that ``parse`` keeps, as ``keys`` and ``columns``.
 
-    An aggregation rather than a window: partial aggregation drops repeated
-    copies before the shuffle, and no request group is ever buffered.
+    ``parse`` adds the columns and drops answers it can't use. Most requests are
+    stored once. Which ones aren't is found from the keys alone, without reading
+    a body; only the bodies of those are shuffled to be compared, by an
+    aggregation that never buffers a request's copies. All others are parsed
+    where they are read.
     """
-    kept = F.max_by(F.struct(*[F.col(c) for c in columns]), newest_order())
-    return df.groupBy(*keys).agg(kept.alias("_kept")).select(*keys, "_kept.*")
+    same = [F.col(c).eqNullSafe(F.col(f"_again_{c}")) for c in keys]
+    again = sized(responses.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                  .select(*[F.col(c).alias(f"_again_{c}") for c in keys]))
+    once = parse(responses.join(again, same, "left_anti")).select(*keys, *columns)
+    newest = F.max_by(F.struct(*columns), newest_order()).alias("_newest")
+    several = parse(responses.join(again, same, "left_semi")).groupBy(*keys).agg(newest)
+    return once.unionByName(several.select(*keys, "_newest.*"))
 
 
 def all_responses(spark: SparkSession, tables_dir: str,

@@ -25,18 +25,22 @@ def rulebase_pages(responses: DataFrame, dictionaries: bool | tuple[str, ...] =
     ``layer_uid`` (the body's uid), ``offset`` and the parsed ``page``.
     """
     ok = responses.filter(
-        (F.col("status") == 200) & (F.col("command") == "show-access-rulebase"))
-    parsed = ok.select(
+        (F.col("status") == 200) & (F.col("command") == "show-access-rulebase")).select(
         "snapshot_id", F.col("req_name").alias("layer"), page_offset().alias("offset"),
-        "fetched_at", "response_id", F.from_json("body", schemas.RULEBASE_PAGE).alias("page"))
-    parsed = parsed.filter(F.col("page.rulebase").isNotNull()
-                           | F.col("page.objects-dictionary").isNotNull())
-    if not dictionaries:
-        parsed = parsed.withColumn("page", F.col("page").dropFields("`objects-dictionary`"))
-    elif dictionaries is not True:
+        "fetched_at", "response_id", "body")
+
+    def parse(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumn("page", F.from_json("body", schemas.RULEBASE_PAGE)).drop("body")
+        parsed = parsed.filter(F.col("page.rulebase").isNotNull()
+                               | F.col("page.objects-dictionary").isNotNull())
+        if not dictionaries:
+            return parsed.withColumn("page", F.col("page").dropFields("`objects-dictionary`"))
+        if dictionaries is True:
+            return parsed
         named = F.filter("page.objects-dictionary", lambda d: F.get_json_object(d, "$.name").isin(*dictionaries))
-        parsed = parsed.withColumn("page", F.col("page").withField("`objects-dictionary`", named))
-    pages = one_copy_per_request(parsed, ["snapshot_id", "layer", "offset"], ["page"])
+        return parsed.withColumn("page", F.col("page").withField("`objects-dictionary`", named))
+
+    pages = one_copy_per_request(ok, ["snapshot_id", "layer", "offset"], parse, ["page"])
     return pages.select("snapshot_id", "layer", F.col("page.uid").alias("layer_uid"),
                         "offset", "page")
 
