@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policyframe.operators import catalog
 from policyframe.plans.inputs import Inputs
+from policyframe.sinks.tables import report_dir, write_table
 
 
 def catalog_of(inp: Inputs) -> DataFrame:
     return catalog.object_catalog(inp.catalog_items)
 
 
-def object_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per snapshot and policy, one row per object uid its pages carry, first seen kept."""
-    return catalog_of(Inputs(spark, tables_dir)).select(*catalog.CATALOG_COLUMNS)
+def object_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per snapshot and policy, one row per object uid its pages carry, first seen kept.
+
+    Writes them to ``all_objects``, and to ``types`` one dataset of JSON lines per object
+    type. As JSON leaves out what is null, each of these has only its populated columns,
+    though all are written in one pass.
+    """
+    path = report_dir(spark, "object_catalog", out_dir)
+    policy = ["snapshot_id", "policy"]
+    rows = catalog_of(Inputs(spark, tables_dir)).select(*catalog.CATALOG_COLUMNS)
+    written = write_table(rows, f"{path}/all_objects", policy, ["seq"])
+    (written.repartitionByRange(*policy, "type", "seq").withColumn("object_type", F.col("type"))
+     .write.mode("overwrite").partitionBy(*policy, "object_type").json(f"{path}/types"))
+    return written
 
 
 def object_types(spark: SparkSession, tables_dir: str) -> DataFrame:

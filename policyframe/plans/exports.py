@@ -19,11 +19,12 @@ from policyframe.operators.objects import listed, normalise_kind, search_objects
 from policyframe.operators.tree import TREE_KEY
 from policyframe.plans.inputs import Inputs
 from policyframe.plans.object_jobs import report_of
+from policyframe.plans.policy_jobs import incomplete_layers
 from policyframe.session import job_dir
 from policyframe.sinks import csv as csv_sink
 from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots
 from policyframe.sources import objects as obj
-from policyframe.sources.responses import page_coverage, read_table
+from policyframe.sources.responses import all_responses, read_table, sized
 
 POLICY_COLUMNS = ["position", "nr", "row_class", "rule_uid", "rule_name", "enabled", "source",
                   "destination", "service", "action", "section_size"]
@@ -153,33 +154,35 @@ def export_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = No
                       F.col("n_columns").cast("int"))
 
 
+def digests(responses: DataFrame, keys: list[str], out: str = "fingerprint") -> DataFrame:
+    """Per ``keys``, an order-free digest of the responses' ids and times.
+
+    Built from per-row hashes with sums and xors, so it is combined map-side and
+    a policy with very many pages never gathers its response list in one task.
+    """
+    wide = F.xxhash64("response_id", "fetched_at").cast("decimal(38,0)")
+    narrow = F.hash("response_id", "fetched_at")
+    return responses.groupBy(*keys).agg(
+        F.concat_ws(":", *[c.cast("string") for c in (F.count(F.lit(1)), F.sum(wide), F.bit_xor(narrow))]).alias(out))
+
+
 def policy_fingerprints(inp: Inputs) -> DataFrame:
     """Per snapshot and policy, a digest of every stored response its export reads:
     the rulebase responses of its layer occurrences and the snapshot's package responses."""
-    rb = read_table(inp.spark, inp.tables_dir, "rulebase_responses").select(
+    rb = inp.table("rulebase_responses").select(
         "snapshot_id", F.col("req_name").alias("layer"), "response_id", "fetched_at")
     layers = inp.occurrences.select(*TREE_KEY, "layer").distinct()
     used = layers.join(rb, ["snapshot_id", "layer"]).select(*TREE_KEY, "response_id",
                                                               "fetched_at")
-    pk = read_table(inp.spark, inp.tables_dir, "package_responses").select(
+    pk = inp.table("package_responses").select(
         "snapshot_id", "response_id", "fetched_at")
     pk_used = inp.policies.select(*TREE_KEY).distinct().join(pk, "snapshot_id")
-    both = used.unionByName(pk_used).distinct()
-    # An order-free digest built from per-row hashes with sums and xors, so it
-    # is combined map-side and a policy with very many pages never gathers its
-    # response list in one task.
-    wide = F.xxhash64("response_id", "fetched_at").cast("decimal(38,0)")
-    narrow = F.hash("response_id", "fetched_at")
-    digest = both.groupBy(*TREE_KEY).agg(F.count(F.lit(1)).alias("_n"),
-                                          F.sum(wide).alias("_s"),
-                                          F.bit_xor(narrow).alias("_x"))
-    return digest.select(*TREE_KEY, F.concat_ws(":", *[F.col(c).cast("string")
-                                                       for c in ("_n", "_s", "_x")])
-                         .alias("fingerprint"))
+    return digests(used.unionByName(pk_used).distinct(), TREE_KEY)
 
 
 MANIFEST_SCHEMA = ("snapshot_id STRING, policy STRING, fingerprint STRING, records BIGINT, "
                    "export_run INT, run INT")
+SOURCES_SCHEMA = "snapshot_id STRING, responses STRING, run INT"
 
 
 def incremental_policy_export(spark: SparkSession, tables_dir: str,
@@ -191,17 +194,26 @@ def incremental_policy_export(spark: SparkSession, tables_dir: str,
     each policy's current export, its record count and the digest of the
     responses it used). A run commits by appending its manifest partition;
     a run stopped before that is simply done again by the next one.
+    ``sources/run=<k>`` holds a digest of all responses of each snapshot. It is
+    compared first, without reading a body: only snapshots with new or removed
+    responses are parsed, and none at all when nothing changed.
     """
     base = output_dir(spark, "incremental_policy_export", tables_dir, out_dir)
-    inp = Inputs(spark, tables_dir)
     manifests = read_if_exists(spark, f"{base}/manifest", MANIFEST_SCHEMA)
-    if manifests is not None:
-        last = manifests.agg(F.max("run")).first()[0]
-        prev = manifests.filter(F.col("run") == last).drop("run")
-        run = last + 1
-    else:
-        prev = spark.createDataFrame([], MANIFEST_SCHEMA).drop("run")
-        run = 1
+    sources = read_if_exists(spark, f"{base}/sources", SOURCES_SCHEMA)
+    last = manifests.agg(F.max("run")).first()[0] if manifests is not None else 0
+    prev = (manifests.filter(F.col("run") == last) if last else spark.createDataFrame([], MANIFEST_SCHEMA)).drop("run")
+    stored = all_responses(spark, tables_dir, ("snapshot_id", "response_id", "fetched_at"),
+                           ("rulebase_responses", "package_responses"))
+    now = digests(stored.distinct(), ["snapshot_id"], "responses")
+    known = (sources.filter(F.col("run") == last) if sources is not None
+             else spark.createDataFrame([], SOURCES_SCHEMA)).select("snapshot_id", F.col("responses").alias("before"))
+    touched = sized(now.join(known, "snapshot_id", "full").where("not responses <=> before").select("snapshot_id"))
+    if last and touched.isEmpty():
+        return prev.select(*TREE_KEY, "records", F.lit(False).alias("written"))
+
+    run = last + 1
+    inp = Inputs(spark, tables_dir, snapshots=touched)
     cur = policy_fingerprints(inp)
     changed = cur.join(prev.select(*TREE_KEY, "fingerprint"), [*TREE_KEY, "fingerprint"],
                        "left_anti")
@@ -210,10 +222,12 @@ def incremental_policy_export(spark: SparkSession, tables_dir: str,
     fresh = changed.join(counts, TREE_KEY, "left").select(
         *TREE_KEY, "fingerprint", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.lit(run).alias("export_run"))
-    kept = prev.join(cur.select(*TREE_KEY, "fingerprint"), [*TREE_KEY, "fingerprint"],
+    untouched = prev.join(touched, "snapshot_id", "left_anti").select(*prev.columns)
+    same = prev.join(cur.select(*TREE_KEY, "fingerprint"), [*TREE_KEY, "fingerprint"],
                      "left_semi")
-    manifest = kept.unionByName(fresh).withColumn("run", F.lit(run))
+    manifest = untouched.unionByName(same).unionByName(fresh).withColumn("run", F.lit(run))
     manifest.write.mode("append").partitionBy("run").parquet(f"{base}/manifest")
+    now.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{base}/sources")
     done = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/manifest").filter(F.col("run") == run)
     return done.select(*TREE_KEY, "records", (F.col("export_run") == run).alias("written"))
 
@@ -250,15 +264,7 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def incomplete_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layers of each policy, inline ones included, whose stored pages don't cover the whole layer."""
-    return _incomplete(Inputs(spark, tables_dir))
-
-
-def _incomplete(inp: Inputs) -> DataFrame:
-    coverage = page_coverage(inp.spark, inp.tables_dir).where(
-        "command = 'show-access-rulebase' and status in ('failed', 'incomplete')")
-    layers = inp.occurrences.select(*TREE_KEY, "layer").distinct()
-    return layers.join(coverage.withColumnRenamed("req_name", "layer"), ["snapshot_id", "layer"]).select(
-        *TREE_KEY, "layer", "status", "n_items", "total")
+    return incomplete_layers(Inputs(spark, tables_dir))
 
 
 def full_policy_export(spark: SparkSession, tables_dir: str, text: str | None = None,
@@ -277,7 +283,7 @@ def full_policy_export(spark: SparkSession, tables_dir: str, text: str | None =
     # The position orders the file but is no column of it.
     csv_sink.write_partitioned_csv(cells, f"{path}/policies", TREE_KEY, ["position"], leave_out=["position"],
                                    headers={name: header for header, name in report.POLICY_HEADERS})
-    _incomplete(inp).write.mode("overwrite").parquet(f"{path}/missing_pages")
+    incomplete_layers(inp).write.mode("overwrite").parquet(f"{path}/missing_pages")
     return cells.withColumnsRenamed({"install_on": "policy_target", "rule_uid": "rule_id"})
 
 

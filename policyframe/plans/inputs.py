@@ -29,14 +29,18 @@ class Inputs:
     """Lazily built tables over the responses stored under ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, max_depth: int = 1,
-                 dictionaries: bool | tuple[str, ...] = True):
+                 dictionaries: bool | tuple[str, ...] = True, objects_dir: str | None = None,
+                 snapshots: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_depth = max_depth
+        self.objects_dir = objects_dir  # an objects table to read instead of the stored responses
+        self.only = snapshots  # (snapshot_id) of those to read, if not all
         self.dictionaries = dictionaries  # False for jobs that only read rules, or the item names a job needs
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        rows = read_table(self.spark, self.tables_dir, name)
+        return rows if self.only is None else rows.join(self.only, "snapshot_id", "left_semi")
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Writes ``df`` once to the checkpoint folder and returns the written table."""
@@ -50,10 +54,14 @@ class Inputs:
 
     @cached_property
     def objects(self) -> DataFrame:
+        if self.objects_dir:
+            return obj.stored_objects(self.spark, self.objects_dir)
         return obj.ingest_object_pages(self.table("object_responses"))  # has written its rows
 
     def objects_of(self, *kinds: str) -> DataFrame:
         """The objects of some kinds, without reading the listings of others."""
+        if self.objects_dir:
+            return self.objects.where(F.col("kind").isin(*kinds))
         return obj.ingest_object_pages(obj.of_kinds(self.table("object_responses"), kinds))
 
     @cached_property

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from policyframe.operators import exposure, membership, objects, sections, views
 from policyframe.plans.inputs import Inputs
+from policyframe.sinks.tables import report_dir, write_table
 from policyframe.sources import rulebase as rb
 from policyframe.sources.objects import ingest_object_pages as ingest
+from policyframe.sources.responses import set_aside
 
 
-def ingest_object_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per listed or looked-up object per snapshot, with its JSON text."""
-    return Inputs(spark, tables_dir).objects
+def ingest_object_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed row per listed or looked-up object per snapshot, with its JSON text.
+
+    Writes them to ``objects``, a table partitioned by snapshot and kind that reports can
+    read as ``objects_dir``, and responses without a usable answer to ``set_aside``.
+    """
+    path = report_dir(spark, "ingest_object_pages", out_dir)
+    inp = Inputs(spark, tables_dir)
+    set_aside(inp.table("object_responses")).write.mode("overwrite").parquet(f"{path}/set_aside")
+    return write_table(inp.objects, f"{path}/objects", ["snapshot_id", "kind"], ["uid"])
 
 
 def objects_of_kind(spark: SparkSession, tables_dir: str, kind: str = "host") -> DataFrame:
@@ -82,10 +91,14 @@ def report_of(inp: Inputs, kind: str) -> DataFrame:
     return views.object_report(inp.objects if kind == "group" else inp.objects_of(kind), kind)
 
 
-def object_report(spark: SparkSession, tables_dir: str, kind: str = "host") -> DataFrame:
-    """The common report fields of every listed object of ``kind``."""
-    return report_of(Inputs(spark, tables_dir), kind).select(
-        *views.REPORT_COLUMNS)
+def object_report(spark: SparkSession, tables_dir: str, kind: str = "host", out_dir: str | None = None,
+                  objects_dir: str | None = None) -> DataFrame:
+    """The common report fields of every listed object of ``kind``, written as one folder per snapshot.
+
+    With ``objects_dir`` the objects come from a table that :func:`ingest_object_pages` wrote.
+    """
+    report = report_of(Inputs(spark, tables_dir, objects_dir=objects_dir), kind).select(*views.REPORT_COLUMNS)
+    return write_table(report, report_dir(spark, "object_report", out_dir), ["snapshot_id"], ["uid"])
 
 
 def render_cells(spark: SparkSession, tables_dir: str, kind: str = "group") -> DataFrame:

@@ -14,20 +14,43 @@ from policyframe.operators import dictionary as dic
 from policyframe.operators import graph, import_order, report, resolve, sections, shadowing, tree
 from policyframe.operators.ordering import document_rank
 from policyframe.plans.inputs import Inputs
+from policyframe.sinks.tables import report_dir, write_table
 from policyframe.sources import packages as pk
 from policyframe.sources import rulebase as rb
+from policyframe.sources.responses import page_coverage
 
 KEY = ["snapshot_id", "policy", "position"]
 
 
-def policy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every snapshot and policy, the ordered policy table with names for UIDs."""
-    return report.policy_report(Inputs(spark, tables_dir).table_rows)
+def policy_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every snapshot and policy, the ordered policy table with names for UIDs.
 
+    Writes one table per snapshot and policy to ``policies``, in document order, and to
+    ``missing_pages`` the layers whose stored pages don't cover them, inline ones included.
+    """
+    path = report_dir(spark, "policy_report", out_dir)
+    inp = Inputs(spark, tables_dir)
+    incomplete_layers(inp).write.mode("overwrite").parquet(f"{path}/missing_pages")
+    return write_table(report.policy_report(inp.table_rows), f"{path}/policies", ["snapshot_id", "policy"], ["position"])
+
+
+def incomplete_layers(inp: Inputs) -> DataFrame:
+    """Layers of each policy, inline ones included, whose stored pages don't cover the whole layer."""
+    coverage = page_coverage(inp.spark, inp.tables_dir, ("rulebase_responses",)).where(
+        "command = 'show-access-rulebase' and status in ('failed', 'incomplete')")
+    layers = inp.occurrences.select("snapshot_id", "policy", "layer").distinct()
+    return layers.join(coverage.withColumnRenamed("req_name", "layer"), ["snapshot_id", "layer"]).select(
+        "snapshot_id", "policy", "layer", "status", "n_items", "total")
 
-def ingest_rulebase_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries and dictionary items of every stored rulebase page, told apart by ``part``."""
-    return rb.ingest_rulebase_pages(Inputs(spark, tables_dir).pages)
+
+def ingest_rulebase_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Entries and dictionary items of every stored rulebase page, told apart by ``part``.
+
+    Written as two tables, ``part=entry`` and ``part=dictionary``.
+    """
+    rows = rb.ingest_rulebase_pages(Inputs(spark, tables_dir).pages)
+    return write_table(rows, report_dir(spark, "ingest_rulebase_pages", out_dir), ["part"],
+                       ["snapshot_id", "layer", "offset", "pos"])
 
 
 def flatten_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +259,6 @@ def package_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-
 def zero_hit_rules(spark: SparkSession, tables_dir: str, layer: str | None = None) -> DataFrame:
     """Rules that no gateway has ever matched, of one layer or of all.
 

@@ -6,6 +6,10 @@ fields a report needs are materialised. Nested parts whose shape varies
 keeps each element as its own JSON text, to be read again only where needed.
 """
 
+# A stored API call.
+RESPONSE = ("response_id BIGINT, snapshot_id STRING, command STRING, req_name STRING, "
+            "req_offset BIGINT, req_limit INT, status INT, fetched_at TIMESTAMP, body STRING")
+
 META_INFO = (
     "creator STRING, `last-modifier` STRING, `validation-state` STRING, "
     "`creation-time` STRUCT<`iso-8601`: STRING>, "

@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from policyframe.session import checkpoint_dir
+
+
+def report_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    """``out_dir``, or a new folder for this run of ``job`` among the session's checkpoints."""
+    return out_dir.rstrip("/") if out_dir else f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def write_table(rows: DataFrame, path: str, partition_by: list[str], order: list[str]) -> DataFrame:
+    """Writes ``rows`` as Parquet, one folder per ``partition_by``, and returns the written table.
+
+    Each folder's files are in ``order``, and so are the rows in them. Rows are dealt
+    out by ranges of that order, so a very large folder is written by several tasks.
+    """
+    keys = [F.col(c) for c in (*partition_by, *order)]
+    (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing was committed there yet."""

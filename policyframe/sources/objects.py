@@ -7,7 +7,7 @@ row when no listing of its snapshot already has its uid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyframe import schemas
@@ -69,6 +69,11 @@ OBJECT_SCHEMA = ("snapshot_id STRING, kind STRING, protocol STRING, uid STRING,
                  "type STRING, offset BIGINT, pos INT, doc STRING")
 
 
+def stored_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The objects table at ``path``, partitioned by snapshot and kind."""
+    return spark.read.schema(OBJECT_SCHEMA).parquet(path).select(*OBJECT_COLUMNS)
+
+
 def of_kinds(responses: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """The responses that list or look up objects of ``kinds``; the scan skips all others."""
     commands = [command for mapping in (LISTING_KINDS, LOOKUP_KINDS)

@@ -32,8 +32,9 @@ REQUEST_COLUMNS = ("snapshot_id", "command", "req_name", "req_offset")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table, as Parquet under ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One stored table, as Parquet under ``tables_dir``; responses have a declared schema."""
+    reader = spark.read.schema(schemas.RESPONSE) if name.endswith("_responses") else spark.read
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def page_offset() -> Column:
@@ -74,13 +75,20 @@ def one_copy_per_request(responses: DataFrame, keys: list[str], parse: Callable[
     return once.unionByName(several.select(*keys, "_newest.*"))
 
 
+def set_aside(responses: DataFrame) -> DataFrame:
+    """Responses that failed or whose body isn't a JSON object."""
+    readable = F.coalesce(F.json_object_keys("body").isNotNull(), F.lit(False))
+    return responses.where((F.col("status") != 200) | ~readable)
+
+
 def all_responses(spark: SparkSession, tables_dir: str,
                   columns: tuple[str, ...] = ("response_id", *REQUEST_COLUMNS, "status",
-                                              "fetched_at", "body")) -> DataFrame:
-    """The three response tables as one, with the source table's name in ``table``."""
+                                              "fetched_at", "body"),
+                  tables: tuple[str, ...] = RESPONSE_TABLES) -> DataFrame:
+    """The response tables as one, with the source table's name in ``table``."""
     parts = [
         read_table(spark, tables_dir, t).select(F.lit(t).alias("table"), *columns)
-        for t in RESPONSE_TABLES
+        for t in tables
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -130,14 +138,14 @@ def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("copies") >= 2))
 
 
-def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paged requests of all three tables with their cursors, one row per request.
+def listing_pages(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = RESPONSE_TABLES) -> DataFrame:
+    """Paged requests of the response tables with their cursors, one row per request.
 
     ``ok`` tells whether the request has a 200 answer with cursors, ``failed``
     that it has no 200 answer at all; ``to`` is that of its newest answer with
     cursors and ``total`` the largest any answer gave.
     """
-    resp = (all_responses(spark, tables_dir)
+    resp = (all_responses(spark, tables_dir, tables=tables)
             .filter(~F.col("command").isin(*LOOKUP_COMMANDS))
             .select("snapshot_id", "command", "req_name", page_offset().alias("req_offset"),
                     "status", "fetched_at", "response_id",
@@ -153,7 +161,7 @@ def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter("paged").drop("paged"))
 
 
-def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_coverage(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = RESPONSE_TABLES) -> DataFrame:
     """One status per listing: failed, empty, incomplete or complete.
 
     A listing is complete when its pages, in offset order, start at 0, each
@@ -165,7 +173,7 @@ def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     only form the ordered chain, so the result is the same, and no listing is
     ever gathered into a single task.
     """
-    pages = listing_pages(spark, tables_dir)
+    pages = listing_pages(spark, tables_dir, tables)
     listing = ["snapshot_id", "command", "req_name"]
     good = pages.filter("ok")
     starts = good.select(*listing, F.col("req_offset").alias("next_offset")).withColumn(

@@ -14,15 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policyframe import schemas
 from policyframe.plans.exports import output_dir
 from policyframe.sinks.tables import read_snapshots, replace_snapshots
 from policyframe.sources import objects as obj
 
-RESPONSE_SCHEMA = ("response_id BIGINT, snapshot_id STRING, command STRING, req_name STRING, "
-                   "req_offset BIGINT, req_limit INT, status INT, fetched_at TIMESTAMP, "
-                   "body STRING")
-
-
 def start_ingest(spark: SparkSession, source: str, base: str, max_files: int = 1000,
                  source_root: str | None = None):
     """Starts the stream from the response files at ``source`` (a folder, a file or a
@@ -36,12 +32,12 @@ def start_ingest(spark: SparkSession, source: str, base: str, max_files: int = 1
             return
         batch.write.mode("append").partitionBy("snapshot_id").parquet(store)
         touched = batch.select("snapshot_id").distinct()
-        stored = (spark.read.schema(RESPONSE_SCHEMA).parquet(store)
+        stored = (spark.read.schema(schemas.RESPONSE).parquet(store)
                   .join(touched, "snapshot_id", "left_semi")
                   .dropDuplicates(["response_id"]))
         replace_snapshots(obj.ingest_object_pages(stored), touched, target)
 
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schemas.RESPONSE).option("maxFilesPerTrigger", max_files)
     if source_root:
         reader = reader.option("basePath", source_root)
     stream = reader.parquet(source)
