@@ -31,7 +31,7 @@ _PHONES = [
 ]
 # One alternative per type of entity. Each starts where no longer word or number does.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,30}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\d)",
     "card": rf"(?<![\w-]){_CARD}",
@@ -76,11 +76,11 @@ def _checked(digits: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
-def _named(script: Column, gender: Column, digest: Column, words: Column) -> Column:
-    """As many names as ``words`` says, of the script's syllables; the last has the gender's ending."""
+def _named(script: Column, gender: Column, digest: Column, words: Column, size: int) -> Column:
+    """As many names as ``words`` says, of ``size`` syllables; the last has the gender's ending."""
     def name(table: list[str], ending: Column) -> Column:
         syllable = lambda i: F.element_at(F.array(*map(F.lit, table)), _byte(digest, i) % len(table) + 1)
-        one = lambda i: F.initcap(F.concat(*(syllable(3 * i + k) for k in range(3))))
+        one = lambda i: F.initcap(F.concat(*(syllable(size * i + k) for k in range(size))))
         return F.concat(F.array_join(F.transform(F.sequence(F.lit(1), words), one), " "), ending)
     def of(kind: str) -> Column:
         ends = ENDINGS[kind]
@@ -104,7 +104,7 @@ def _surrogate(key: str, attempt: int) -> Column:
                                             octet(2), octet(3), octet(4)))
             .when(kind == "card", _checked(F.concat(first, F.substring(_shaped(value, digest), 2, 99))))
             .when(kind == "phone", F.concat(first, F.substring(_shaped(value, digest), 2, 99)))
-            .when(kind == "person", _named(person[0], person[1], digest, F.size(F.split(person[2], " "))))
+            .when(kind == "person", _named(person[0], person[1], digest, F.size(F.split(person[2], " ")), 3 + attempt))
             .otherwise(_shaped(value, digest)))
 
 
@@ -125,6 +125,7 @@ def _assigned(values: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and ``fake``, where no two values share a fake and no fake is a value.
 
     Values whose surrogate is taken try again under another number until none is left.
+    Names grow by a syllable each time, so they don't run out.
     """
     open_values, done, attempt = values, None, 0
     while True:

@@ -343,3 +343,13 @@ def test_hash_of_kept_text_is_of_utf8(docs):
     from pyspark.sql import functions as F
     row = line_dedup.dedup_lines([docs.where("doc_id = 8")]).select("text", F.sha2("text", 256).alias("h")).first()
     assert row.h == hashlib.sha256(row.text.encode()).hexdigest()
+
+
+def test_names_do_not_run_out_and_long_hosts_are_read(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = [f"Frau Q{letters[i // 676 % 26]}{letters[i // 26 % 26]}{letters[i % 26]}" for i in range(9000)]
+    texts = [" und ".join(names[i:i + 300]) for i in range(0, 9000, 300)] + ["x@a" + ".a" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert len({name for text in got[:-1] for name in text.split(" und ")}) == 9000
+    assert got[-1].endswith(".a" * 1000) and not got[-1].startswith("x@a.a")
