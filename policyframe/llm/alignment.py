@@ -22,7 +22,10 @@ from policyframe.llm.common import blocks, kept, map_texts, spans
 # A pair of ids is one number; ids of either tokenizer are below 2 ** _BITS.
 _BITS = 20
 # Bytes of word forms whose alignment a task remembers.
-_REMEMBERED = 16 << 20
+_REMEMBERED = 1 << 20
+# New forms that are aligned at once, and bytes of text in a block.
+_NEW_FORMS = 5_000
+_BLOCK_BYTES = 1 << 20
 # Before a single space or newline between other characters, where neither tokenizer joins text.
 _BETWEEN_FORMS = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _NOWHERE = re.compile(r"(?!)")
@@ -79,6 +82,12 @@ class Forms(dict):
         self.size += len(form)
         return code
 
+    def _byte_ids(self, forms: list[str]) -> Iterator[list[int]]:
+        """Ids of the first tokenizer, a few forms at a time: what it returns takes a kilobyte for each."""
+        for start in range(0, len(forms), 1000):
+            for found in self.a.encode_batch_fast(forms[start:start + 1000], add_special_tokens=False):
+                yield found.ids
+
     def _pieces(self, forms: list[str]) -> list[list[int]]:
         """Ids of the second tokenizer, which puts a space before what it encodes."""
         found = self.b.encode([x[x[0] == " ":] for x in forms], num_threads=1)
@@ -88,10 +97,9 @@ class Forms(dict):
         """Aligns the new forms, all at once, as if they were one text."""
         if not self.new:
             return
-        found = self.a.encode_batch_fast(self.new, add_special_tokens=False)
         of_a, of_b, sizes = [], [], []
-        for form, a, b in zip(self.new, found, self._pieces(self.new)):
-            a, text = a.ids, form.encode()
+        for form, a, b in zip(self.new, self._byte_ids(self.new), self._pieces(self.new)):
+            text = form.encode()
             fine = (b"".join([self.bytes_a[i] for i in a]) == text
                     == b"".join([self.bytes_b[i] for i in b]))
             of_a.append(a if fine else [])
@@ -130,6 +138,8 @@ class Forms(dict):
         for text in texts:
             forms = self.split(" " + text.decode()) if text else []
             codes.append(list(map(self.__getitem__, forms)))
+            if len(self.new) > _NEW_FORMS:
+                self._learn()
         self._learn()
         groups = []
         for i, of in enumerate(codes):
@@ -177,7 +187,7 @@ def align(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         forms, block = Forms(byte_bpe, piece_bpe), TaskContext.get().partitionId() << 32
-        for batch, texts in blocks(batches):
+        for batch, texts in blocks(batches, limit=_BLOCK_BYTES):
             pairs, text, numbers, groups = forms.align(texts)
             records, times = np.unique(pairs << _BITS | text, return_counts=True)
             step = np.diff(records >> _BITS, prepend=0)
