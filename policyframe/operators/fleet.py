@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.columns import element_uid
 from policyframe.operators.objects import listed
+from policyframe.operators.ordering import document_rank
 from policyframe.operators.sections import RULE
 from policyframe.sources.objects import with_fields
+from policyframe.sources.responses import sized
 
 
 def servers(snapshots: DataFrame) -> DataFrame:
@@ -238,3 +240,60 @@ def host_address_drift(hosts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return both.where(~F.col("n_address").eqNullSafe(F.col("o_address"))).select(
         "snapshot_id", "previous_snapshot_id", "uid", F.col("n_name").alias("name"),
         F.col("o_address").alias("old_address"), F.col("n_address").alias("new_address"))
+
+
+def object_edits(objects: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The top-level fields that differ between an object and its copy in the snapshot before.
+
+    Only digests of all objects are compared first; the JSON texts of those that differ
+    follow. Values are compared as JSON, whatever the order of keys, white space and
+    escapes. ``meta-info`` is left out, as it only describes the edit.
+    """
+    pairs = consecutive(snapshots)
+    digests = _compare(objects.select("snapshot_id", "uid", F.sha2("doc", 256).alias("digest")), pairs, ["uid"])
+    edited = sized(digests.where("n_digest <> o_digest").select("snapshot_id", "previous_snapshot_id", "uid"))
+    # Parsed texts have their keys sorted and their escapes resolved.
+    fields = F.try_variant_get(F.try_parse_json("doc"), "$", "map<string,variant>")
+    docs = objects.select("snapshot_id", "uid", "name", fields.alias("fields"),
+                          F.get_json_object("doc", "$.meta-info.last-modifier").alias("last_modifier"))
+    value = F.struct(F.to_json("value").alias("json"), F.coalesce(
+        F.when(F.schema_of_variant("value") == "STRING", F.try_variant_get("value", "$", "string")),
+        F.to_json("value")).alias("text"))
+
+    def side(at: str, out: str) -> DataFrame:
+        return edited.join(docs.withColumnRenamed("snapshot_id", at), [at, "uid"]).select(
+            "snapshot_id", "uid", F.explode("fields").alias("field", "value")).where("field <> 'meta-info'").select(
+            "snapshot_id", "uid", "field", value.alias(out))
+
+    keys = ["snapshot_id", "uid", "field"]
+    both = side("snapshot_id", "new").join(side("previous_snapshot_id", "old"), keys, "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    later = edited.join(docs.drop("fields"), ["snapshot_id", "uid"])
+    return both.where("not new.json <=> old.json").join(later, ["snapshot_id", "uid"]).select(
+        *keys, "previous_snapshot_id", "name", change.alias("change"), F.col("old.text").alias("old_value"),
+        F.col("new.text").alias("new_value"), "last_modifier")
+
+
+def rule_hit_trend(rules: DataFrame, hits: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What each rule matched since the server's previous snapshot, ranked within its layer.
+
+    ``rules`` has snapshot_id, layer, ord, rule_uid and rule_name. A gateway's counter that
+    fell was reset and counts from zero. Rules that no gateway counted in both snapshots are
+    left out.
+    """
+    counts = hits.groupBy("snapshot_id", "rule_uid", "target_uid").agg(F.max("hits").alias("hits"))
+    both = _compare(counts, consecutive(snapshots), ["rule_uid", "target_uid"]).where(
+        "n_hits is not null and o_hits is not null")
+    gain = F.when(F.col("n_hits") < F.col("o_hits"), F.col("n_hits")).otherwise(F.col("n_hits") - F.col("o_hits"))
+    gains = both.groupBy("snapshot_id", "previous_snapshot_id", "rule_uid").agg(F.sum(gain).alias("gained"))
+    at = snapshots.select("snapshot_id", F.col("taken_at").cast("timestamp").alias("at"))
+    before = at.select(F.col("snapshot_id").alias("previous_snapshot_id"), F.col("at").alias("before"))
+    days = (F.unix_micros("at") - F.unix_micros("before")) / F.lit(86_400_000_000)
+    rows = (rules.join(gains, ["snapshot_id", "rule_uid"]).join(at, "snapshot_id")
+            .join(before, "previous_snapshot_id").withColumn("days", days).withColumn("less", -F.col("gained")))
+    layer = ["snapshot_id", "layer"]
+    placed = document_rank(rows.drop("at", "before"), layer, ["less", "ord"], "place")
+    ranks = placed.groupBy(*layer, "gained").agg(F.min("place").alias("traffic_rank"))
+    return placed.join(ranks, [*layer, "gained"]).select(
+        *layer, "ord", "previous_snapshot_id", "rule_uid", "rule_name", "gained",
+        F.when(F.col("days") != 0, F.col("gained") / F.col("days")).alias("per_day"), "traffic_rank")

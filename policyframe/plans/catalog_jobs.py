@@ -40,6 +40,11 @@ def populated_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.populated_columns(catalog_of(Inputs(spark, tables_dir)))
 
 
+def type_table_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How wide each column of a policy's tables per object type must be to show its longest line."""
+    return catalog.type_widths(catalog_of(Inputs(spark, tables_dir)))
+
+
 def flatten_access_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access roles' networks, users, machines and remote-access clients as names."""
     return catalog.flatten_access_roles(Inputs(spark, tables_dir).catalog_items)

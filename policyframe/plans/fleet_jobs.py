@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policyframe.operators import address_plan as plan
 from policyframe.operators import fleet
+from policyframe.operators.objects import listed
+from policyframe.operators.sections import RULE, flatten_sections
 from policyframe.plans.inputs import Inputs
 from policyframe.sources import objects as obj
 from policyframe.sources import responses
@@ -129,9 +132,36 @@ def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "n_packages")])
 
 
+def _with_audits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Object responses and snapshots, those of audits included."""
+    read = lambda name: responses.read_table(spark, tables_dir, name)
+    return (read("object_responses").unionByName(read("audit_responses")),
+            read("fw_snapshots").unionByName(read("audit_snapshots")))
+
+
 def host_address_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts whose IPv4 address changed between consecutive snapshots, audit collections included."""
-    read = lambda name: responses.read_table(spark, tables_dir, name)
-    snapshots = read("fw_snapshots").unionByName(read("audit_snapshots"))
-    stored = read("object_responses").unionByName(read("audit_responses")).where("command = 'show-hosts'")
-    return fleet.host_address_drift(obj.ingest_object_pages(stored), snapshots)
+    stored, snapshots = _with_audits(spark, tables_dir)
+    return fleet.host_address_drift(obj.ingest_object_pages(stored.where("command = 'show-hosts'")), snapshots)
+
+
+def object_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields of which objects were edited between consecutive snapshots, and by whom;
+    audit collections included."""
+    stored, snapshots = _with_audits(spark, tables_dir)
+    return fleet.object_edits(obj.ingest_object_pages(stored), snapshots)
+
+
+def address_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which network lies within which and how many hosts each one holds, audit collections included."""
+    stored, _ = _with_audits(spark, tables_dir)
+    found = listed(obj.ingest_object_pages(obj.of_kinds(stored, ("host", "network"))))
+    return plan.address_plan(found.where("kind = 'network'"), found.where("kind = 'host'"))
+
+
+def rule_hit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much traffic each rule matched since the server's previous snapshot."""
+    inp = Inputs(spark, tables_dir, dictionaries=False)
+    rules = flatten_sections(inp.nodes).where(F.col("node_type") == RULE).select(
+        "snapshot_id", "layer", "ord", F.col("uid").alias("rule_uid"), F.col("name").alias("rule_name"))
+    return fleet.rule_hit_trend(rules, inp.table("rule_hits"), inp.snapshots)
