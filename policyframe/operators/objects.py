@@ -73,7 +73,7 @@ def search_objects(objects: DataFrame, text: str | None) -> DataFrame:
             .filter(F.col("matched_in").isNotNull()))
 
 
-def services_by_protocol(objects: DataFrame, protocols) -> DataFrame:
+def services_of(objects: DataFrame, protocols) -> DataFrame:
     """Services listed for the chosen protocols. An empty or unknown choice is an error."""
     chosen = [protocols] if isinstance(protocols, str) else list(protocols or [])
     if not chosen:
@@ -82,8 +82,12 @@ def services_by_protocol(objects: DataFrame, protocols) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown service protocol(s) {unknown}; allowed: "
                          f"{', '.join(SERVICE_PROTOCOLS)}")
-    o = with_fields(objects.filter((F.col("kind") == "service")
-                                   & F.col("protocol").isin(*chosen)))
+    return objects.filter((F.col("kind") == "service") & F.col("protocol").isin(*chosen))
+
+
+def services_by_protocol(objects: DataFrame, protocols) -> DataFrame:
+    """Services of the chosen protocols with their port and session settings."""
+    o = with_fields(services_of(objects, protocols))
     return o.select("snapshot_id", "uid", "protocol", "name", F.col("o.port").alias("port"),
                     F.col("o.match-for-any").alias("match_for_any"),
                     F.col("o.session-timeout").alias("session_timeout"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from policyframe import schemas
 from policyframe.functions.columns import element_names, text_cell
 from policyframe.operators import membership
 from policyframe.operators.objects import (AUDIT_FIELDS, NOT_AVAILABLE, UPDATABLE_FIELDS,
@@ -221,20 +223,24 @@ def preview(report: DataFrame, n: int = 100) -> DataFrame:
                         F.lit(total > n).alias("truncated"))
 
 
-def object_fields(objects: DataFrame, rows: DataFrame, fields) -> DataFrame:
-    """``snapshot_id`` and the chosen fields, as text, of the objects in ``rows(snapshot_id, uid)``.
+def field_columns(found: DataFrame, objects: DataFrame, known: DataFrame, fields) -> tuple[DataFrame, dict[str, Column]]:
+    """``found`` prepared, and the chosen fields as text columns of it, by name and in the order asked.
 
-    ``groups``, ``tags`` and ``members`` are names, one per line. An unknown
-    field is an error that lists the allowed ones.
+    ``groups``, ``tags`` and ``members`` are names, one per line; ``known`` holds the
+    objects that name members given by uid. Any key that one of ``objects`` has may be
+    chosen, for updatable ones also those in ``additional-properties``. An unknown field
+    is an error that lists the allowed ones.
     """
-    allowed = selectable_fields(objects)
+    extra = objects.where("kind = 'updatable-object'").select(
+        F.get_json_object("doc", "$.additional-properties").alias("doc"))
+    declared = StructType.fromDDL(schemas.OBJECT_FIELDS).fieldNames()
+    allowed = list(dict.fromkeys([*selectable_fields(objects.select("doc").unionByName(extra)), *declared]))
     chosen = parse_field_list(fields) or allowed
-    if unknown := [f for f in chosen if f not in allowed and f not in ("groups", "tags", "members")]:
+    if unknown := [f for f in chosen if f not in allowed]:
         raise ValueError(f"unknown field(s) {unknown}; allowed: {', '.join(allowed)}")
-    found = _with_maps(objects.join(rows.select("snapshot_id", "uid").distinct(),
-                                    ["snapshot_id", "uid"], "left_semi"))
+    found = _with_maps(found)
     if "members" in chosen:
-        members = membership.resolve_members(found, known=listed(objects)).select(
+        members = membership.resolve_members(found, known=known).select(
             "snapshot_id", "uid", F.array_join("members", "\n").alias("_members"))
         found = found.join(members, ["snapshot_id", "uid"], "left")
 
@@ -243,6 +249,15 @@ def object_fields(objects: DataFrame, rows: DataFrame, fields) -> DataFrame:
             return F.coalesce("_members", F.lit(""))
         if field in ("groups", "tags"):
             return F.array_join(element_names(F.col(f"o.{field}")), "\n")
-        return report_value(field)
+        if field in (*AUDIT_FIELDS, "subnet", "subnet-mask"):
+            return report_value(field)
+        return F.when(F.col("kind") == "updatable-object", updatable_value(field)).otherwise(report_value(field))
+
+    return found, {f: value(f) for f in chosen}
 
-    return found.select("snapshot_id", *[value(f).alias(f) for f in chosen])
+
+def object_fields(objects: DataFrame, rows: DataFrame, fields) -> DataFrame:
+    """``snapshot_id`` and the chosen fields, as text, of the objects in ``rows(snapshot_id, uid)``."""
+    found = objects.join(rows.select("snapshot_id", "uid").distinct(), ["snapshot_id", "uid"], "left_semi")
+    found, columns = field_columns(found, objects, listed(objects), fields)
+    return found.select("snapshot_id", *[c.alias(f) for f, c in columns.items()])

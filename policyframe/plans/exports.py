@@ -22,7 +22,7 @@ from policyframe.plans.object_jobs import report_of
 from policyframe.plans.policy_jobs import incomplete_layers
 from policyframe.session import job_dir
 from policyframe.sinks import csv as csv_sink
-from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots
+from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots, write_table
 from policyframe.sources import objects as obj
 from policyframe.sources.responses import all_responses, read_table, sized
 
@@ -107,51 +107,46 @@ def column_widths(spark: SparkSession, tables_dir: str, pad: int = 5) -> DataFra
 BUNDLE_KEY = [*TREE_KEY, "dataset"]
 
 
+def _bundle_rows(inp: Inputs) -> DataFrame:
+    """All rows of a bundle with their ``dataset`` and the columns that it shows (``shown``).
+
+    ``at`` is the row's place in the dataset. The catalog is built once.
+    """
+    cols = [c for c in catalog.CATALOG_COLUMNS if c not in TREE_KEY]
+    cat = inp.keep(catalog.object_catalog(inp.catalog_items).select(*catalog.CATALOG_COLUMNS))
+    everything = cat.withColumn("dataset", F.lit("all_objects")).withColumn("shown", F.array(*map(F.lit, cols)))
+    sets = catalog.populated_columns(cat, cols).groupBy(
+        *TREE_KEY, F.coalesce("type", F.lit("untyped")).alias("dataset")).agg(
+        F.array_sort(F.collect_set("column_name")).alias("shown"))
+    typed = cat.withColumn("dataset", F.coalesce("type", F.lit("untyped"))).join(sets, BUNDLE_KEY)
+    policy = report.policy_report(inp.table_rows).withColumn("dataset", F.lit("policy")).withColumn(
+        "shown", F.array(*map(F.lit, POLICY_COLUMNS)))
+    return (policy.withColumn("at", F.col("position").cast("bigint"))
+            .unionByName(everything.unionByName(typed).withColumn("at", F.col("seq")), allowMissingColumns=True))
+
+
 def export_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "csv") -> DataFrame:
     """Writes per snapshot and policy the datasets ``policy``, ``all_objects`` and one per
     object type holding only its populated columns, under ``dataset=<name>`` folders.
 
-    Type datasets are written once per distinct set of populated columns (the
-    driver collects only these column sets, never rows), so every folder
-    holds exactly its own columns.
+    CSV files are written in one pass, each with its own columns. A Parquet writer has one
+    schema, so ``fmt="parquet"`` takes a pass per distinct set of columns (only these sets
+    are collected, never rows).
     """
     path = output_dir(spark, "export_bundle", tables_dir, out_dir)
     inp = Inputs(spark, tables_dir)
-    cat = catalog.object_catalog(inp.catalog_items).select(*catalog.CATALOG_COLUMNS)
-    cat = cat.persist()
-    pol = report.policy_report(inp.table_rows).withColumn("dataset", F.lit("policy"))
-    allo = cat.withColumn("dataset", F.lit("all_objects"))
-
-    def write(df: DataFrame, mode: str) -> None:
-        if fmt == "csv":
-            df = as_text(df, [c for c in df.columns if c not in BUNDLE_KEY])
-        df.repartition(*BUNDLE_KEY).write.mode(mode).partitionBy(*BUNDLE_KEY).format(fmt).save(path)
-
-    write(pol, "overwrite")
-    write(allo, "append")
-    cols = [c for c in catalog.CATALOG_COLUMNS if c not in TREE_KEY]
-    pop = catalog.populated_columns(cat, cols)
-    cat = cat.withColumn("dataset", F.coalesce(F.col("type"), F.lit("untyped")))
-    sigs = (pop.withColumn("dataset", F.coalesce(F.col("type"), F.lit("untyped")))
-            .groupBy(*BUNDLE_KEY).agg(F.array_sort(F.collect_list("column_name")).alias("sig")))
-    typed = cat.join(sigs, BUNDLE_KEY)
-    written = [pol.groupBy(*BUNDLE_KEY).agg(F.count(F.lit(1)).alias("records"))
-               .withColumn("n_columns", F.lit(len(POLICY_COLUMNS))),
-               allo.groupBy(*BUNDLE_KEY).agg(F.count(F.lit(1)).alias("records"))
-               .withColumn("n_columns", F.lit(len(cols)))]
-    for row in sigs.select("sig").distinct().collect():
-        sig = list(row["sig"])
-        part = typed.filter(F.col("sig") == F.array(*[F.lit(c) for c in sig]))
-        order = [c for c in cols if c in sig]
-        write(part.select(*TREE_KEY, "dataset", *order), "append")
-        written.append(part.groupBy(*BUNDLE_KEY).agg(F.count(F.lit(1)).alias("records"))
-                       .withColumn("n_columns", F.lit(len(order))))
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out.select(*BUNDLE_KEY, F.col("records").cast("bigint"),
-                      F.col("n_columns").cast("int"))
+    rows = inp.keep(_bundle_rows(inp))
+    if fmt == "csv":
+        text = as_text(rows, [c for c in rows.columns if c not in (*BUNDLE_KEY, "shown", "at")])
+        csv_sink.write_partitioned_csv(text, path, BUNDLE_KEY, ["at"], leave_out=["at"], shown="shown")
+    else:
+        for i, row in enumerate(rows.select("shown").distinct().collect()):
+            part = rows.where(F.col("shown") == F.array(*map(F.lit, row.shown)))
+            (part.select(*BUNDLE_KEY, *[c for c in rows.columns if c in row.shown]).repartition(*BUNDLE_KEY)
+             .write.mode("append" if i else "overwrite").partitionBy(*BUNDLE_KEY).format(fmt).save(path))
+    return rows.groupBy(*BUNDLE_KEY).agg(F.count(F.lit(1)).alias("records"),
+                                         F.size(F.first("shown")).cast("int").alias("n_columns"))
 
 
 def digests(responses: DataFrame, keys: list[str], out: str = "fingerprint") -> DataFrame:
@@ -289,11 +284,11 @@ def full_policy_export(spark: SparkSession, tables_dir: str, text: str | None =
 
 def filtered_object_export(spark: SparkSession, tables_dir: str, kind: str = "unused-objects",
                            text: str | None = None, fields="name,uid,comments",
-                           out_dir: str | None = None) -> DataFrame:
-    """Writes one kind of object, or the unused ones, with chosen fields, as one CSV per snapshot.
+                           out_dir: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Writes one kind of object, or the unused ones, with chosen fields, as one dataset per snapshot.
 
     With ``text`` only objects whose name, tags or comments hold it are kept.
-    Returns the written rows.
+    ``fmt`` is ``csv`` or ``parquet``. Returns the written rows.
     """
     path = output_dir(spark, f"filtered_object_export_{kind}", tables_dir, out_dir)
     inp = Inputs(spark, tables_dir)
@@ -304,6 +299,16 @@ def filtered_object_export(spark: SparkSession, tables_dir: str, kind: str = "un
     if text:
         rows = rows.join(search_objects(inp.objects, text), ["snapshot_id", "uid"], "left_semi")
     cells = inp.keep(views.object_fields(inp.objects, rows, fields))
-    order = [c for c in cells.columns if c != "snapshot_id"]
-    csv_sink.write_partitioned_csv(cells, path, ["snapshot_id"], order)
+    write_report(cells, path, fmt)
     return cells
+
+
+def write_report(cells: DataFrame, path: str, fmt: str) -> None:
+    """Writes text cells as ``csv`` or ``parquet``, one folder per snapshot, in the order of the columns."""
+    order = [c for c in cells.columns if c != "snapshot_id"]
+    if fmt == "csv":
+        csv_sink.write_partitioned_csv(cells, path, ["snapshot_id"], order)
+    elif fmt == "parquet":
+        write_table(cells, path, ["snapshot_id"], order)
+    else:
+        raise ValueError(f"unknown format {fmt!r}; choose csv or parquet")

@@ -47,13 +47,27 @@ def test_column_widths(spark, tables):
 def test_bundle_type_datasets_hold_only_populated_columns(spark, tables, tmp_path):
     folder = golden(tables)
     out = {r["dataset"]: (r["records"], r["n_columns"])
-           for r in exports.export_bundle(spark, folder, str(tmp_path / "b")).collect()}
+           for r in exports.export_bundle(spark, folder, str(tmp_path / "b"), fmt="parquet").collect()}
     assert out["policy"][0] == 9 and out["all_objects"][0] == 8
     assert out["host"][0] == 2
     host = spark.read.parquet(str(tmp_path / "b/snapshot_id=s1/policy=Edge/dataset=host"))
     assert "creator" not in host.columns and "name" in host.columns
 
 
+def test_bundle_files_have_their_own_columns(spark, tables, tmp_path):
+    folder, out = golden(tables), str(tmp_path / "b")
+    counts = {r.dataset: (r.records, r.n_columns) for r in exports.export_bundle(spark, folder, out).collect()}
+    assert counts == {r.dataset: (r.records, r.n_columns)
+                      for r in exports.export_bundle(spark, folder, f"{out}2", fmt="parquet").collect()}
+    for dataset, (records, n_columns) in counts.items():
+        place = f"snapshot_id=s1/policy=Edge/dataset={dataset}"
+        written = spark.read.options(**csv_sink.READ_OPTIONS).csv(f"{out}/{place}")
+        typed = spark.read.parquet(f"{out}2/{place}")
+        assert written.columns == typed.columns and len(written.columns) == n_columns
+        cells = exports.as_text(typed, typed.columns)
+        assert written.count() == records and written.na.fill("").exceptAll(cells).isEmpty()
+
+
 def test_incremental_export_rewrites_only_changes(spark, tables, tmp_path):
     folder = golden(tables)
     out = str(tmp_path / "inc")
