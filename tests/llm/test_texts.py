@@ -313,6 +313,19 @@ def test_phone_numbers_go_as_a_whole(spark):
     assert got[len(phones):] == plain
 
 
+def test_one_person_stays_one_and_look_alikes_stay(spark):
+    # Invented people and numbers; only the first number has the checksum of a card.
+    texts = ["Mr Carl Dorn came. Later Carl Dorn and Mr Dorn's dog met Dr. Eva Klee, Frau Dr. Klee and Dornach.",
+             "Carl Dorn has no title here.", "4337 1665 9846 4399, 4337 1665 9846 4398 and " + "1 " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    people, plain, numbers = surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()
+    carl, dorn, eva, klee = re.fullmatch(
+        r"Mr (\w+o) (\w+o) came\. Later \1 \2 and Mr \2's dog met Dr\. (\w+e) (\w+a), Frau Dr\. \4 and Dornach\.", people.text).groups()
+    assert len({carl, dorn, eva, klee, "Carl", "Dorn", "Eva", "Klee"}) == 8 and people.n_entities == 8
+    assert plain.text == texts[1] and numbers.n_entities == 1
+    assert numbers.text[19:] == texts[2][19:] and numbers.text[:19] != texts[2][:19]
+
+
 def test_taken_surrogates_are_tried_again(spark, monkeypatch):
     # The first number gives everybody the same surrogate, and the second one's is a real value.
     from pyspark.sql import functions as F
