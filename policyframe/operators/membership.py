@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from policyframe.operators import graph
 from policyframe.operators.objects import listed
 from policyframe.operators.resolve import LIST_FIELDS
 from policyframe.operators.sections import RULE
+from policyframe.session import checkpoint_dir
 from policyframe.sources.objects import with_fields
 
 def _empty():
@@ -114,14 +117,17 @@ def rule_references(nodes: DataFrame) -> DataFrame:
 
 def dictionary_references(dictionary: DataFrame) -> DataFrame:
     """UIDs named by dictionary items: exclusion groups' include and except, access
-    roles' networks, users, machines and remote-access clients, group members."""
+    roles' networks, users, machines and remote-access clients, group members.
+
+    ``holder`` is the group's own uid for members, else null."""
     v = F.try_parse_json("doc")
     paths = ["$.include", "$.except", "$.networks", "$.users", "$.machines",
              "$.remote-access-client", "$.members"]
     uids = F.flatten(F.array(*[union_uids(F.col("_v"), p) for p in paths]))
     return (dictionary.filter(F.col("type").isin("group-with-exclusion", "access-role", "group"))
             .withColumn("_v", v)
-            .select("snapshot_id", F.explode(uids).alias("ref"))
+            .select("snapshot_id", F.when(F.col("type") == "group", F.col("uid")).alias("holder"),
+                    F.explode(uids).alias("ref"))
             .filter(F.col("ref").isNotNull()))
 
 
@@ -132,23 +138,58 @@ def package_references(packages: DataFrame) -> DataFrame:
             .filter(F.col("ref").isNotNull()))
 
 
+def uses(objects: DataFrame, nodes: DataFrame, dictionary: DataFrame, packages: DataFrame) -> DataFrame:
+    """Each direct use of an object (``snapshot_id``, ``uid``), with the group that holds it as ``holder``.
+
+    Uses without a holder are those by the eight lists of every stored rule (disabled and
+    inline included), exclusion groups, access roles and package targets.
+    """
+    nobody = F.lit(None).cast("string").alias("holder")
+    return (rule_references(nodes).select("snapshot_id", nobody, "ref")
+            .union(member_elements(objects).select("snapshot_id", "group_uid", "member_uid"))
+            .union(dictionary_references(dictionary))
+            .union(package_references(packages).select("snapshot_id", nobody, "ref"))
+            .withColumnRenamed("ref", "uid"))
+
+
+def _removable(objects: DataFrame) -> DataFrame:
+    """Listed hosts, networks, groups and services."""
+    return listed(objects).filter(F.col("kind").isin("host", "network", "group", "service")).select(
+        "snapshot_id", "uid", "name", "kind")
+
+
 def unused_objects(objects: DataFrame, nodes: DataFrame, dictionary: DataFrame,
                    packages: DataFrame) -> DataFrame:
     """Listed hosts, networks, groups and services that nothing in their snapshot names.
 
-    Uses: the eight lists of every stored rule (disabled and inline included),
-    group members, exclusion groups, access roles and package targets. Only
-    direct references count; a ``groups`` back-pointer is not a use.
+    Only the direct references of :func:`uses` count; a ``groups`` back-pointer is not a use.
     """
-    members = member_elements(objects).select("snapshot_id", F.col("member_uid").alias("ref"))
-    used = (rule_references(nodes).select("snapshot_id", "ref")
-            .unionByName(members)
-            .unionByName(dictionary_references(dictionary))
-            .unionByName(package_references(packages))
-            .withColumnRenamed("ref", "uid"))
-    cands = listed(objects).filter(F.col("kind").isin("host", "network", "group", "service"))
-    return (cands.select("snapshot_id", "uid", "name", "kind")
-            .join(used, ["snapshot_id", "uid"], "left_anti"))
+    return _removable(objects).join(uses(objects, nodes, dictionary, packages), ["snapshot_id", "uid"], "left_anti")
+
+
+def cleanup_plan(objects: DataFrame, nodes: DataFrame, dictionary: DataFrame, packages: DataFrame) -> DataFrame:
+    """Objects that can be deleted, in stages: the unused ones, then what only deleted groups held.
+
+    An object follows its last holder by one stage, so each round only looks at what the
+    groups deleted in the round before held. Groups in a circle hold each other for good.
+    """
+    checkpoint_dir(objects.sparkSession)
+    key = ["snapshot_id", "uid"]
+    used = uses(objects, nodes, dictionary, packages).where("uid is not null").distinct().checkpoint()
+    held = used.groupBy(*key).agg(F.count("holder").alias("n_holders"),
+                                  F.count_if(F.col("holder").isNull()).alias("n_fixed"))
+    candidates = _removable(objects).join(held, key, "left").where("coalesce(n_fixed, 0) = 0").select(
+        *key, "name", "kind", F.coalesce("n_holders", F.lit(0)).alias("n_holders")).checkpoint()
+    stages = [candidates.where("n_holders = 0").withColumn("stage", F.lit(0))]
+    released = []
+    while not stages[-1].isEmpty():
+        deleted = stages[-1].where("kind = 'group'").select("snapshot_id", F.col("uid").alias("holder"))
+        released.append(used.join(deleted, ["snapshot_id", "holder"]).groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n")).checkpoint())
+        so_far = reduce(DataFrame.union, released).join(released[-1].select(*key), key, "left_semi")
+        stages.append(candidates.join(so_far.groupBy(*key).agg(F.sum("n").alias("n")), key).where("n = n_holders")
+                      .drop("n").withColumn("stage", F.lit(len(stages))).checkpoint())
+    return reduce(DataFrame.unionByName, stages).select(*key, "stage", "name", "kind", "n_holders")
 
 
 def object_rule_usage(objects: DataFrame, nodes: DataFrame, occurrences: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyframe.operators import exposure, membership, objects, sections, views
+from policyframe.operators import exposure, membership, merging, objects, sections, views
 from policyframe.plans.inputs import Inputs
 from policyframe.sinks.tables import report_dir, write_table
 from policyframe.sources import rulebase as rb
 from policyframe.sources.objects import ingest_object_pages as ingest
+from policyframe.sources.objects import of_kinds
 from policyframe.sources.responses import set_aside
 
 
@@ -145,6 +146,12 @@ def unused_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return membership.unused_objects(inp.objects, inp.nodes, rb.dictionary(inp.pages), inp.packages)
 
 
+def object_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that can be deleted from a server: unused objects first, then what only they used."""
+    inp = Inputs(spark, tables_dir)
+    return membership.cleanup_plan(inp.objects, inp.nodes, rb.dictionary(inp.pages), inp.packages)
+
+
 def object_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every object, the rules and policies that refer to it directly."""
     inp = Inputs(spark, tables_dir, dictionaries=False)
@@ -177,3 +184,12 @@ def host_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
         "snapshot_id", "uid", "name", F.get_json_object("doc", "$.ipv4-address").alias("ipv4_address"))
     known = inp.keep(exposure.definitions(found, rb.dictionary(pages)))
     return exposure.host_exposure(hosts, known, sections.layer_nodes(rb.entries(pages)))
+
+
+def duplicate_host_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every list to edit so that hosts sharing an address become one host; audit collections included."""
+    inp = Inputs(spark, tables_dir)
+    audit = inp.table("audit_responses")
+    found = objects.listed(ingest(of_kinds(inp.table("object_responses").unionByName(audit), ("host", "group"))))
+    pages = inp.keep(rb.rulebase_pages(inp.table("rulebase_responses").unionByName(audit)))
+    return merging.host_merge(found, sections.layer_nodes(rb.entries(pages)), rb.dictionary(pages))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policyframe.functions.columns import instant
 from policyframe.operators import dictionary as dic
-from policyframe.operators import graph, import_order, report, resolve, sections, shadowing, tree
+from policyframe.operators import graph, import_order, merging, report, resolve, sections, shadowing, tree
 from policyframe.operators.ordering import document_rank
 from policyframe.plans.inputs import Inputs
 from policyframe.sinks.tables import report_dir, write_table
@@ -286,6 +286,11 @@ def rule_shadowing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shadowing.shadowed_rules(sections.layer_nodes(inp.entries), rb.dictionary(inp.pages))
 
 
+def rule_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that could be one rule, as they differ only in source, destination or service."""
+    return merging.merge_candidates(sections.layer_nodes(Inputs(spark, tables_dir, dictionaries=False).entries))
+
+
 def policy_import_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All objects a policy needs on another server, each in a stage after those it refers to."""
     inp = Inputs(spark, tables_dir)
