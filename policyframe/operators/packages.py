@@ -120,3 +120,25 @@ def install_status(targets: DataFrame, installs: DataFrame, packages: DataFrame,
               .otherwise("current"))
     return rows.select("snapshot_id", "target_uid", "target_name", "package_uid", "package_name",
                        installed_at.alias("installed_at"), status.alias("status"))
+
+
+def pending_changes(status: DataFrame, packages: DataFrame, policies: DataFrame, items: DataFrame) -> DataFrame:
+    """Items changed since each gateway or cluster of ``status`` installed the package it runs.
+
+    ``items`` are the rules and objects of each policy with their last change; those without
+    a time are never pending. Without an installation time, all others are. An item that
+    several of a package's policies hold is one row: the copy modified last, then by name.
+    """
+    layers = with_fields(packages).select("snapshot_id", F.col("uid").alias("package_uid"),
+                                          F.explode("p.access-layers.uid").alias("layer_uid"))
+    held = layers.join(policies.select("snapshot_id", "policy", "layer_uid"), ["snapshot_id", "layer_uid"])
+    installed = (status.where(~F.col("status").isin("unreported", "not installed", "unknown package"))
+                 .join(held, ["snapshot_id", "package_uid"])
+                 .select("snapshot_id", "policy", "target_uid", "installed_at").distinct())
+    changed = items.where("modified_at is not null and item_uid is not null")
+    pending = changed.join(installed, ["snapshot_id", "policy"]).where(
+        "installed_at is null or modified_at > installed_at")
+    latest = F.min(F.struct((-F.unix_micros("modified_at")).alias("age"), F.col("name").isNull().alias("unnamed"),
+                            "name", "last_modifier", "modified_at"))
+    return pending.groupBy("snapshot_id", "target_uid", "item_kind", "item_uid").agg(latest.alias("i")).select(
+        "snapshot_id", "target_uid", "item_kind", "item_uid", "i.name", "i.modified_at", "i.last_modifier")
