@@ -18,15 +18,17 @@ def object_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Per snapshot and policy, one row per object uid its pages carry, first seen kept.
 
     Writes them to ``all_objects``, and to ``types`` one dataset of JSON lines per object
-    type. As JSON leaves out what is null, each of these has only its populated columns,
-    though all are written in one pass.
+    type, which holds the objects of all policies in their order. As JSON leaves out what is
+    null, each of these has only its populated columns, though all are written in one pass.
     """
     path = report_dir(spark, "object_catalog", out_dir)
     policy = ["snapshot_id", "policy"]
     rows = catalog_of(Inputs(spark, tables_dir)).select(*catalog.CATALOG_COLUMNS)
     written = write_table(rows, f"{path}/all_objects", policy, ["seq"])
-    (written.repartitionByRange(*policy, "type", "seq").withColumn("object_type", F.col("type"))
-     .write.mode("overwrite").partitionBy(*policy, "object_type").json(f"{path}/types"))
+    # A folder per policy and type would hold some thirty objects: the files would take longer than the rows.
+    place = ["object_type", *policy, "seq"]
+    (written.withColumn("object_type", F.col("type")).repartitionByRange(*place).sortWithinPartitions(*place)
+     .write.mode("overwrite").partitionBy("object_type").json(f"{path}/types"))
     return written
 
 

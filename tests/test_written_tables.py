@@ -81,10 +81,23 @@ def test_rulebase_tables(spark, tables, tmp_path):
 def test_type_datasets_hold_only_populated_columns(spark, tables, tmp_path):
     written = catalog_jobs.object_catalog(spark, golden(tables), out_dir=str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "all_objects")).count() == written.count() == 8
-    folder = tmp_path / "types" / "snapshot_id=s1" / "policy=Edge" / "object_type=host"
+    folder = tmp_path / "types" / "object_type=host"
     lines = [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
-    assert {x["name"] for x in lines} == {"alpha", "beta"}
-    assert set().union(*lines) == {"uid", "seq", "name", "type", "members", "tags", "groups"}
+    assert {(x["snapshot_id"], x["policy"], x["name"]) for x in lines} == {("s1", "Edge", "alpha"), ("s1", "Edge", "beta")}
+    assert set().union(*lines) == {"snapshot_id", "policy", "uid", "seq", "name", "type", "members", "tags", "groups"}
+
+
+def test_type_datasets_do_not_grow_in_number_with_policies(spark, tables, tmp_path):
+    folder = golden(tables)
+    for table in ("rulebase_responses", "package_responses"):
+        (spark.read.parquet(f"{folder}/{table}.parquet").crossJoin(spark.range(1, 6)).selectExpr(
+            "* except (id, snapshot_id, response_id)", "concat('t', id) as snapshot_id", "1000 * id + response_id as response_id")
+         .write.mode("append").parquet(f"{folder}/{table}.parquet"))
+    written = catalog_jobs.object_catalog(spark, folder, out_dir=str(tmp_path / "out"))
+    types = {r.type for r in written.collect()}
+    assert written.count() == 6 * 8
+    assert len([*(tmp_path / "out" / "types").glob("**/object_type=*")]) == len(types)
+    assert spark.read.json(str(tmp_path / "out" / "types")).count() == 6 * 8
 
 
 def test_unchanged_policies_are_not_parsed_again(spark, tables, tmp_path, monkeypatch):
