@@ -20,7 +20,7 @@ from policyframe.operators.tree import TREE_KEY
 from policyframe.plans.inputs import Inputs
 from policyframe.plans.object_jobs import report_of
 from policyframe.plans.policy_jobs import incomplete_layers
-from policyframe.session import job_dir
+from policyframe.session import checkpoint_dir, job_dir
 from policyframe.sinks import csv as csv_sink
 from policyframe.sinks.tables import read_if_exists, read_snapshots, replace_snapshots, write_table
 from policyframe.sources import objects as obj
@@ -46,11 +46,16 @@ def as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _round_trip(written: DataFrame, expected: DataFrame) -> None:
-    """Fails when the cells read back differ from the cells that were written."""
-    cols = expected.columns
-    back = written.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
-    exp = expected.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
-    if not back.exceptAll(exp).isEmpty() or not exp.exceptAll(back).isEmpty():
+    """Fails when the cells read back differ from the cells that were written.
+
+    Rows are compared by SHA-256 digest, so that only 32 bytes of each reach the shuffle.
+    """
+    def digested(rows: DataFrame, times: int) -> DataFrame:
+        cells = F.to_json(F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in expected.columns]))
+        return rows.select(F.unhex(F.sha2(cells, 256)).alias("row"), F.lit(times).alias("times"))
+
+    both = digested(written, 1).union(digested(expected, -1))
+    if not both.groupBy("row").agg(F.sum("times").alias("times")).where("times != 0").isEmpty():
         raise RuntimeError("CSV round trip changed some cells")
 
 
@@ -61,7 +66,11 @@ def policy_text(inp: Inputs) -> DataFrame:
 
 def write_policy_csv(text: DataFrame, path: str) -> DataFrame:
     """Writes one CSV folder per snapshot and policy, checks the round trip and returns
-    the records per policy read back from the files."""
+    the records per policy read back from the files.
+
+    The cells are written and then compared, so they are kept rather than built twice."""
+    checkpoint_dir(text.sparkSession)
+    text = text.checkpoint()
     # Positions are numbers written as text: shorter ones come first.
     csv_sink.write_partitioned_csv(text, path, TREE_KEY, [F.length("position"), "position"])
     back = csv_sink.read_partitioned_csv(text.sparkSession, path, POLICY_COLUMNS, TREE_KEY)

@@ -4,8 +4,10 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from policyframe.operators.tree import TREE_KEY
 from policyframe.plans import exports, object_jobs, policy_jobs
 from policyframe.sinks import csv as csv_sink
 from tests.conftest import scale_dir
@@ -36,6 +38,29 @@ def test_export_policy_csv_counts(spark, tables, tmp_path):
     assert [(r["policy"], r["records"]) for r in out] == [("Edge", 9)]
 
 
+def test_policy_csv_builds_each_row_once(spark, tmp_path):
+    columns, built = [*TREE_KEY, *exports.POLICY_COLUMNS], spark.sparkContext.accumulator(0)
+    schema = ", ".join(f"{c} string" for c in columns)
+
+    def counted(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    cells = [("s1", "Edge", str(i), *["x"] * (len(columns) - 3)) for i in range(1, 13)]
+    text = spark.createDataFrame(cells, schema).mapInArrow(counted, schema)
+    assert [tuple(r) for r in exports.write_policy_csv(text, str(tmp_path)).collect()] == [("s1", "Edge", 12)]
+    assert built.value == 12
+
+
+def test_round_trip_finds_changed_and_repeated_rows(spark):
+    one, two = (spark.createDataFrame(x, "a string, b string") for x in ([("x", None)], [("x", "")] * 2))
+    exports._round_trip(one, two.limit(1))
+    for other in (two, spark.createDataFrame([("", "x")], one.schema), one.limit(0)):
+        with pytest.raises(RuntimeError):
+            exports._round_trip(one, other)
+
+
 def test_column_widths(spark, tables):
     folder = golden(tables)
     rows = {r["column_name"]: r["width"] for r in exports.column_widths(spark, folder).collect()}
