@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from policyframe.operators.ordering import document_rank
 from policyframe.operators.sections import RULE
 from policyframe.sources import packages as pk
+from policyframe.sources.responses import sized
 
 TREE_KEY = ["snapshot_id", "policy"]
 
@@ -40,12 +41,16 @@ def expand(roots: DataFrame, nodes: DataFrame, max_depth: int = 1) -> tuple[Data
     until ``max_depth`` stops it. Each level is one join on (snapshot, layer
     uid), so the loop runs ``max_depth`` times whatever the data.
 
+    Policies and the rules that call a layer are few beside the nodes: they are counted, and
+    broadcast where that is safe, which spares the nodes a shuffle per level.
+
     Returns ``(tree, occurrences)``. ``tree`` has the node columns plus
     policy, path, depth, numbers (rule numbers from the root down) and
     parent_path. ``occurrences`` has one row per expanded layer occurrence:
     snapshot_id, policy, layer, occ (the parent's path; ``[]`` for the root).
     """
-    base = roots.select("snapshot_id", "policy", "layer").join(nodes, ["snapshot_id", "layer"])
+    roots = sized(roots.select("snapshot_id", "policy", "layer"))
+    base = roots.join(nodes, ["snapshot_id", "layer"])
     level = base.select(
         *TREE_KEY, *[c for c in nodes.columns if c != "snapshot_id"],
         F.col("key").alias("path"), F.lit(0).alias("depth"),
@@ -58,10 +63,10 @@ def expand(roots: DataFrame, nodes: DataFrame, max_depth: int = 1) -> tuple[Data
     layer_index = nodes.select("snapshot_id", "layer", "layer_uid").distinct()
     child = nodes.select(*[F.col(c).alias(f"c_{c}") for c in nodes.columns])
     for depth in range(max_depth):
-        parents = level.filter(
+        parents = sized(level.filter(
             (F.col("node_type") == RULE) & F.col("rule.inline-layer").isNotNull()
         ).select(*TREE_KEY, F.col("rule.inline-layer").alias("child_uid"),
-                 F.col("path").alias("p_path"), F.col("numbers").alias("p_numbers"))
+                 F.col("path").alias("p_path"), F.col("numbers").alias("p_numbers")))
         occ = (parents.join(layer_index.withColumnRenamed("layer_uid", "child_uid"),
                             ["snapshot_id", "child_uid"])
                .select(*TREE_KEY, "layer", F.col("p_path").alias("occ")))

@@ -218,9 +218,9 @@ def incremental_policy_export(spark: SparkSession, tables_dir: str,
 
     run = last + 1
     inp = Inputs(spark, tables_dir, snapshots=touched)
-    cur = policy_fingerprints(inp)
-    changed = cur.join(prev.select(*TREE_KEY, "fingerprint"), [*TREE_KEY, "fingerprint"],
-                       "left_anti")
+    cur = inp.keep(policy_fingerprints(inp))
+    changed = sized(cur.join(prev.select(*TREE_KEY, "fingerprint"), [*TREE_KEY, "fingerprint"],
+                             "left_anti"))
     text = policy_text(inp).join(changed.select(*TREE_KEY), TREE_KEY, "left_semi")
     counts = write_policy_csv(text, f"{base}/exports/run={run}")
     fresh = changed.join(counts, TREE_KEY, "left").select(

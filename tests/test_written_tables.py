@@ -4,6 +4,7 @@ import json
 import os
 
 from policyframe.plans import catalog_jobs, exports, object_jobs, policy_jobs
+from policyframe.plans.inputs import Inputs
 from policyframe.sources import objects as obj
 from policyframe.sources import rulebase as rb
 from policyframe.sources.responses import read_table
@@ -100,6 +101,13 @@ def test_type_datasets_do_not_grow_in_number_with_policies(spark, tables, tmp_pa
     assert spark.read.json(str(tmp_path / "out" / "types")).count() == 6 * 8
 
 
+def test_expanding_policies_does_not_shuffle_their_nodes(spark, tables):
+    rows, occurrences = Inputs(spark, golden(tables)).expanded
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows.count() == len(EXPECTED) and occurrences.count() == 3
+
+
 def test_unchanged_policies_are_not_parsed_again(spark, tables, tmp_path, monkeypatch):
     folder, out = golden(tables), str(tmp_path / "out")
     first = exports.incremental_policy_export(spark, folder, out_dir=out).collect()
