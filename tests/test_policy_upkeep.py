@@ -268,3 +268,11 @@ def test_install_status(spark, tables):
     got = {r.target_uid: r.status for r in package_jobs.gateway_install_status(spark, folder).collect()}
     assert got == {"new": "current", "old": "outdated", "undated": "outdated", "tie": "current", "wrong": "wrong target",
                    "unknown": "unknown package", "none": "not installed", "silent": "unreported"}
+
+
+def test_references_parse_an_object_once(spark):
+    items = spark.createDataFrame([("a", "group", '{"members": ["b", {"uid": "c", "name": "n"}], "tags": ["any"]}')],
+                                  "uid string, type string, doc string")
+    found = import_order.with_references(items)
+    assert found._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+    assert [[tuple(x) for x in r.refs] for r in found.collect()] == [[("b", None, None), ("c", "n", None)]]
