@@ -32,6 +32,22 @@ def cells_as_text(cells):
     return [tuple("" if v is None else str(v) for v in c) for c in cells]
 
 
+def test_small_files_are_written_without_starting_processes(spark, tmp_path):
+    # Made-up keys with characters that folder names can't hold.
+    keys = ["a/b", "x=1 %", "[q]{r}^", "ü:*?", "it's", "", None, ".", "#\\\""]
+    df = spark.createDataFrame([(k, str(n), "ü") for k in keys for n in range(2)], "g string, n string, a string")
+    path = str(tmp_path / "csv")
+    csv_sink.write_partitioned_csv(df, path, ["g"], ["n"])
+    csv_sink.write_partitioned_csv(df, path, ["g"], ["n"])  # takes the place of the first
+    df.select("g", "a").write.partitionBy("g").text(str(tmp_path / "spark"))
+    assert sorted(os.listdir(path)) == sorted(os.listdir(tmp_path / "spark"))
+    # Spark's own writer leaves a checksum file beside each file.
+    assert len(glob.glob(f"{path}/g=*/*")) == 8 and not glob.glob(f"{path}/g=*/.*.crc")
+    back = csv_sink.read_partitioned_csv(spark, path, ["n", "a"], ["g"])
+    assert (sorted((r.g or "", r.n, r.a) for r in back.collect())
+            == sorted((k or "", str(n), "ü") for k in keys for n in range(2)))
+
+
 def test_export_policy_csv_counts(spark, tables, tmp_path):
     folder = golden(tables)
     out = exports.export_policy_csv(spark, folder, str(tmp_path / "out")).collect()
