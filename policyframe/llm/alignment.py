@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -21,10 +22,11 @@ from policyframe.llm.common import blocks, kept, map_texts, spans
 
 # A pair of ids is one number; ids of either tokenizer are below 2 ** _BITS.
 _BITS = 20
-# Bytes of word forms whose alignment a task remembers.
-_REMEMBERED = 1 << 20
-# New forms that are aligned at once, and bytes of text in a block.
+# Characters of word forms whose alignment a Python worker remembers.
+_REMEMBERED = 3 << 19
+# New forms that are aligned at once, those encoded as one text, and bytes of text in a block.
 _NEW_FORMS = 5_000
+_ENCODED_FORMS = 500
 _BLOCK_BYTES = 1 << 20
 # Before a single space or newline between other characters, where neither tokenizer joins text.
 _BETWEEN_FORMS = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -65,6 +67,8 @@ class Forms(dict):
         apart = not any("▁" in piece.lstrip("▁") or "\n" in piece for piece in pieces)
         self.split = (_BETWEEN_FORMS if apart else _NOWHERE).split
         self.sizes = [np.array([len(x) for x in of]) for of in (self.bytes_a, self.bytes_b)]
+        self.spelt = [f"{i}{mark}" for mark in ",|;" for i in range(max(map(len, self.sizes)))]
+        self.widths = np.array([len(x) for x in self.spelt])
         self._forget()
 
     def _forget(self) -> None:
@@ -82,52 +86,50 @@ class Forms(dict):
         self.size += len(form)
         return code
 
-    def _byte_ids(self, forms: list[str]) -> Iterator[list[int]]:
-        """Ids of the first tokenizer, a few forms at a time: what it returns takes a kilobyte for each."""
-        for start in range(0, len(forms), 1000):
-            for found in self.a.encode_batch_fast(forms[start:start + 1000], add_special_tokens=False):
-                yield found.ids
-
-    def _pieces(self, forms: list[str]) -> list[list[int]]:
-        """Ids of the second tokenizer, which puts a space before what it encodes."""
-        found = self.b.encode([x[x[0] == " ":] for x in forms], num_threads=1)
-        return [ids[x[0] != " ":] for x, ids in zip(forms, found)]
+    def _tokens(self, forms: list[str]) -> tuple[list[int], list[int], list[int]]:
+        """Ids of either tokenizer for ``forms`` in a row, and the bytes of each form.
+
+        They are encoded as one text if that falls into the same forms, else by halves.
+        A form that the tokens don't spell has neither ids nor bytes.
+        """
+        text = "".join(forms)
+        if len(forms) == 1 or self.split(text) == forms:
+            a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            # The second tokenizer puts a space before what it encodes.
+            b = self.b.encode(text[text[0] == " ":])[text[0] != " ":]
+            if (b"".join([self.bytes_a[i] for i in a]) == text.encode()
+                    == b"".join([self.bytes_b[i] for i in b])):
+                return a, b, [len(form.encode()) for form in forms]
+            if len(forms) == 1:
+                return [], [], [0]
+        half = len(forms) // 2
+        return tuple(x + y for x, y in zip(self._tokens(forms[:half]), self._tokens(forms[half:])))
 
     def _learn(self) -> None:
         """Aligns the new forms, all at once, as if they were one text."""
         if not self.new:
             return
-        of_a, of_b, sizes = [], [], []
-        for form, a, b in zip(self.new, self._byte_ids(self.new), self._pieces(self.new)):
-            text = form.encode()
-            fine = (b"".join([self.bytes_a[i] for i in a]) == text
-                    == b"".join([self.bytes_b[i] for i in b]))
-            of_a.append(a if fine else [])
-            of_b.append(b if fine else [])
-            sizes.append(len(text) if fine else 0)
-        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (of_a, of_b))
+        found = [self._tokens(self.new[i:i + _ENCODED_FORMS]) for i in range(0, len(self.new), _ENCODED_FORMS)]
+        a, b, sizes = (np.fromiter(chain.from_iterable(x), np.int64) for x in zip(*found))
         end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         ends = np.union1d(end_a, end_b)  # between two ends lies one token of each
         at_a, at_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
-        joint = np.flatnonzero((end_a[at_a] == ends) & (end_b[at_b] == ends))
+        joint = ends[(end_a[at_a] == ends) & (end_b[at_b] == ends)]
         stops = np.cumsum(sizes)
-        last = np.searchsorted(ends, stops, "right")
-        groups = np.searchsorted(ends[joint], stops, "right")
+        last, groups, n_a, n_b = (np.searchsorted(x, stops, "right") for x in (ends, joint, end_a, end_b))
         first = np.append(0, last[:-1])
         self.facts = np.append(self.facts, np.stack((
-            len(self.pairs) + first, last - first, np.diff(groups, prepend=0),
-            [len(x) for x in of_a], [len(x) for x in of_b]), 1), 0)
+            len(self.pairs) + first, last - first, *(np.diff(x, prepend=0) for x in (groups, n_a, n_b))), 1), 0)
         self.pairs = np.append(self.pairs, a[at_a] << _BITS | b[at_b])
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        i = j = 0
-        spelt = []
-        for x, y in zip((at_a[joint] + 1).tolist(), (at_b[joint] + 1).tolist()):
-            spelt.append(f"{','.join(names_a[i:x])}|{','.join(names_b[j:y])}")
-            i, j = x, y
-        start = 0
-        for stop, size in zip(groups.tolist(), sizes):
-            self.groups.append(";".join(spelt[start:stop]) if size else None)
-            start = stop
+        # The ids of each group, first those of A; the mark after an id tells whether more follow.
+        of_a, of_b = np.searchsorted(joint, end_a), np.searchsorted(joint, end_b)
+        order = np.argsort(np.append(2 * of_a, 2 * of_b + 1), kind="stable")
+        n = len(self.spelt) // 3
+        names = np.append(a + n * (joint[of_a] == end_a), b + 2 * n * (joint[of_b] == end_b))[order]
+        text = "".join([self.spelt[i] for i in names.tolist()])
+        ends = np.append(0, np.cumsum(self.widths[names]))[n_a + n_b].tolist()
+        for start, stop, size in zip([0, *ends], ends, sizes.tolist()):
+            self.groups.append(text[start:stop - 1] if size else None)
         self.new = []
 
     def align(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
@@ -155,6 +157,12 @@ class Forms(dict):
         return (self.pairs[np.repeat(facts[:, 0], n) + spans(n)], np.repeat(text, n), numbers, groups)
 
 
+@cache
+def _forms(byte_bpe: str, piece_bpe: str) -> Forms:
+    """What a Python worker loads and learns once, for all tasks that it runs."""
+    return Forms(byte_bpe, piece_bpe)
+
+
 def _packed(**columns: np.ndarray) -> bytes:
     sink = pa.BufferOutputStream()
     batch = pa.record_batch(columns)
@@ -186,7 +194,7 @@ def align(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        forms, block = Forms(byte_bpe, piece_bpe), TaskContext.get().partitionId() << 32
+        forms, block = _forms(byte_bpe, piece_bpe), TaskContext.get().partitionId() << 32
         for batch, texts in blocks(batches, limit=_BLOCK_BYTES):
             pairs, text, numbers, groups = forms.align(texts)
             records, times = np.unique(pairs << _BITS | text, return_counts=True)

@@ -160,3 +160,20 @@ def test_alignment(spark):
         assert got[i].count_sum == sum(count[pair] for pair in links)
         assert got[i].n_best == sum(count[pair] == best[pair[0]] for pair in links)
     assert alignment.count_links(alignment.align(docs.limit(0), *paths)).count() == 0
+
+
+def test_alignment_encodes_many_words_at_once():
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    assert alignment._forms(*paths) is alignment._forms(*paths)
+    forms, encoded = alignment.Forms(*paths), []
+
+    class Counted:  # stands for the second tokenizer
+        def encode(self, text, **options):
+            encoded.extend([text] if isinstance(text, str) else text)
+            return encode(text, **options)
+
+    encode, forms.b = forms.b.encode, Counted()
+    text = " ".join(f"w{i}" for i in range(2000))
+    _, _, numbers, _ = forms.align([text.encode()])
+    assert numbers[0, 0] >= 2000 and len(encoded) < 10
